@@ -18,13 +18,15 @@ def file_stream(
 ) -> DataFrame:
     """Parquet files arriving at ``path`` as a stream.
 
-    ``path`` is a folder that files land in, or a single Parquet file, which is
-    then read as the one file of its folder that matches its name.
+    ``path`` is a folder that files land in, at any depth, or a single Parquet
+    file, which is then read as the one file of its folder that matches its name.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_directory(spark, path):
-        return reader.parquet(path)
+        # Files may land in sub-folders, one per delivery; the schema is explicit,
+        # so no partition columns are inferred from folder names.
+        return reader.option("recursiveFileLookup", "true").parquet(path)
     folder, _, name = path.rstrip("/").rpartition("/")
     return reader.option("pathGlobFilter", name).parquet(folder)
