@@ -1,0 +1,20 @@
+"""Keep every core busy when an input arrives in fewer partitions than cores.
+
+A table stored as one large file can arrive as one or two partitions; parsing
+it or fitting on it would then use one or two cores.  Such an input is spread
+round-robin over the session's default parallelism.  An input that already has
+at least that many partitions, as any large table does, is left as it is, so
+this costs no shuffle at scale.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df``, repartitioned round-robin if it has fewer partitions than cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

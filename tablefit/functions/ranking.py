@@ -8,6 +8,9 @@ every group to a single task.  Instead the rank is split in two:
   count N, so there are at most sqrt(2N) of them: about 1.4 million for 10^12
   rows.  That table alone goes through an unpartitioned window.
 * the position among groups of equal size, from a window partitioned by size.
+
+The group table is written once to the checkpoint folder, so the two uses of
+it do not compute the source twice.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablefit.session import checkpointed
+
 
 def rank_by_size(
     groups: DataFrame,
@@ -23,7 +28,12 @@ def rank_by_size(
     tie_break: list[Column],
     rank_col: str = "rank",
 ) -> DataFrame:
-    """Add ``rank_col``: position by ``size`` descending, then by ``tie_break``."""
+    """Add ``rank_col``: position by ``size`` descending, then by ``tie_break``.
+
+    The groups are read twice, so they are checkpointed first: the source is
+    aggregated once and both reads see the same rows.
+    """
+    groups = checkpointed(groups)
     ties = groups.groupBy(size).agg(F.count(F.lit(1)).alias("_ties"))
     bigger = Window.orderBy(F.col(size).desc()).rowsBetween(Window.unboundedPreceding, -1)
     ahead = ties.select(size, F.coalesce(F.sum("_ties").over(bigger), F.lit(0)).alias("_ahead"))

@@ -4,7 +4,8 @@ Both chains share the feature stages of :mod:`tablefit.operators.features` and
 are fitted on training rows only, so no validation row changes a fitted value.
 Training rows are persisted (memory, spilling to disk) for the passes the
 scaler and the learners make, and released after the fit; a lost executor
-recomputes its part from the source.
+recomputes its part from the source.  Training rows that arrive in fewer
+partitions than the cluster has cores are spread first, so every core learns.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablefit.functions.columns import label_text
+from tablefit.functions.partitioning import spread
 from tablefit.operators.features import (
     continuous_assembler,
     continuous_scaler,
@@ -103,7 +105,7 @@ def fit_forest_chain(
     categorical: list[str] = CATEGORICAL,
 ) -> FittedChain:
     """Fit assembler, scaler, the four indexers and the forest on training rows."""
-    cached = train.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = spread(train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         _check_training(cached)
         vocabularies = learn_vocabularies(cached, categorical)
@@ -135,7 +137,7 @@ def fit_linear_chain(
     """Fit the least-squares chain: scaled continuous slots plus one indicator
     per label of each input, the label with the largest index left to the
     intercept.  No penalty; solved through the normal equations."""
-    cached = train.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = spread(train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         _check_training(cached)
         vocabularies = learn_vocabularies(cached, categorical)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -41,3 +41,17 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
 def table_path(sf_dir: str, name: str) -> str:
     """Path of a stored table inside a data folder."""
     return f"{sf_dir.rstrip('/')}/{name}.parquet"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared checkpoint folder.
+
+    For a result that a plan reads twice: both reads then see the same rows and
+    the source is not computed again, and the written copy survives the loss of
+    an executor.
+    """
+    spark = df.sparkSession
+    folder = shared_dir(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)

@@ -8,9 +8,10 @@ quoted empty field is the empty string.
 
 Parsing is a narrow projection of built-in regular-expression functions, so it
 runs inside whole-stage code generation with no shuffle and no Python worker:
-one pattern checks the record's shape, one splits it into fields and one per
-numeric column checks the number's text.  Lines are judged independently, so the
-job scales with the number of lines and any partitioning of them.
+a line without quotes splits on its commas, a quoted line is split and checked
+by a field pattern, and each number field is checked against the pattern of its
+type on its own short text.  Lines are judged independently,
+so the job scales with the number of lines and any partitioning of them.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablefit.functions.partitioning import spread
 from tablefit.schema import EXPORT_HEADER, LISTING_FIELDS
 
 # One field: a quoted field with doubled quotes inside, an unquoted field that
@@ -58,7 +60,7 @@ def typed_record_pattern(fields: list[tuple[str, T.DataType]]) -> str:
 
 def without_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, r'\r\z', '')
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - F.lit(1))).otherwise(line)
 
 
 def _text_value(raw: Column) -> Column:
@@ -74,9 +76,11 @@ def _text_value(raw: Column) -> Column:
 def _number_value(raw: Column, data_type: T.DataType) -> Column:
     """A number field whose text already matched its pattern; quotes dropped.
 
-    An empty field, bare or quoted, becomes null.
+    An empty field, bare or quoted, becomes null without reaching the cast, so
+    the cast only sees text that reads as a number (a failed cast is costly).
     """
-    return F.btrim(raw, F.lit('"')).try_cast(data_type)
+    unquoted = F.when(raw.startswith('"'), F.btrim(raw, F.lit('"'))).otherwise(raw)
+    return F.when((raw != F.lit("")) & (raw != F.lit('""')), unquoted.try_cast(data_type))
 
 
 def _value(raw: Column, data_type: T.DataType) -> Column:
@@ -138,37 +142,42 @@ def parse_export_lines(
     or leaves a quote open, is a ``field_count`` reject; a line whose field does
     not parse as its type is a ``bad_value`` reject naming the first such column.
     """
-    text = without_cr(F.col("line"))
-    split = lines.select(
-        "file",
-        "line_no",
-        "line",
-        text.alias("_text"),
-        text.rlike(record_pattern(len(fields))).alias("_shaped"),
-        text.rlike(typed_record_pattern(fields)).alias("_typed"),
-        F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_TOKEN), 1).alias("_raw"),
+    text = F.col("_text")
+    stripped = spread(lines).select("file", "line_no", "line", without_cr(F.col("line")).alias("_text"))
+    typed = text.rlike(typed_record_pattern(fields))
+    # A line whose fields all read as their types has the right shape; only the
+    # others need the shape test.  A line without quotes splits on every comma.
+    shaped = F.when(typed, F.lit(True)).otherwise(text.rlike(record_pattern(len(fields))))
+    raw = F.when(~text.contains('"'), F.split(text, ",", -1)).otherwise(
+        F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_TOKEN), 1)
     )
-    values = [
-        F.when(F.col("_typed"), _value(F.col("_raw").getItem(i), t)).alias(n)
-        for i, (n, t) in enumerate(fields)
-    ]
-    typed = split.select("file", "line_no", "line", "_text", "_shaped", "_typed", "_raw", *values)
+    # The costly per-line results come out of a one-row generator.  Filters on
+    # what is derived from them, such as the row kind or a later null test,
+    # then stay above it instead of being pushed down with the patterns inlined
+    # into every condition, so each line is matched once.
+    verdict = F.inline(F.array(F.struct(typed.alias("_typed"), shaped.alias("_shaped"), raw.alias("_raw"))))
+    checked = stripped.select("file", "line_no", "line", "_text", verdict)
+    values = [_value(F.col("_raw").getItem(i), t) for i, (_, t) in enumerate(fields)]
     # A count that matches its pattern can still overflow its type.
-    overflow = [
-        F.col(n).isNull() & (F.col("_raw").getItem(i) != F.lit("")) & (F.col("_raw").getItem(i) != F.lit('""'))
-        for i, (n, t) in enumerate(fields)
-        if isinstance(t, T.IntegerType)
-    ]
     good = F.col("_typed")
-    for o in overflow:
-        good = good & ~o
+    for i, (_, t) in enumerate(fields):
+        if isinstance(t, T.IntegerType):
+            good = good & (values[i].isNotNull() | (F.col("_raw").getItem(i).isin("", '""')))
     kind = (
-        F.when(F.col("_text") == F.lit(header), F.lit("header"))
-        .when(F.col("_text") == F.lit(""), F.lit("blank"))
+        F.when(text == F.lit(header), F.lit("header"))
+        .when(text == F.lit(""), F.lit("blank"))
         .when(good, F.lit("row"))
         .otherwise(F.lit("reject"))
     )
-    judged = typed.select("file", "line_no", "line", "_shaped", "_raw", kind.alias("kind"), *[n for n, _ in fields])
+    judged = checked.select(
+        "file",
+        "line_no",
+        "line",
+        "_shaped",
+        "_raw",
+        kind.alias("kind"),
+        *[F.when(F.col("_typed"), v).alias(name) for v, (name, _) in zip(values, fields)],
+    )
     return ParsedLines(judged, list(fields))
 
 
@@ -178,7 +187,8 @@ def header_report(lines: DataFrame, header: str = EXPORT_HEADER) -> DataFrame:
     One aggregation with map-side partial results; a file's lines never need to
     meet in one task.
     """
-    text = without_cr(F.col("line"))
+    text = F.col("_text")
+    lines = lines.select("file", "line_no", "line", without_cr(F.col("line")).alias("_text"))
     return lines.groupBy("file").agg(
         F.coalesce(F.bool_or((F.col("line_no") == 1) & (text == F.lit(header))), F.lit(False)).alias(
             "header_ok"
