@@ -5,6 +5,9 @@ it or fitting on it would then use one or two cores.  Such an input is spread
 round-robin over the session's default parallelism.  An input that already has
 at least that many partitions, as any large table does, is left as it is, so
 this costs no shuffle at scale.
+
+Apply it to a scan: finding the partition count of a plan that already holds a
+shuffle makes adaptive execution run that shuffle early.
 """
 
 from __future__ import annotations

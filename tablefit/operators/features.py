@@ -108,6 +108,8 @@ def learn_vocabularies(
     # A bounded fetch: one label past the limit of every input is enough to
     # tell that some input is too wide.
     rows = counts.limit(len(categorical) * max_labels + 1).collect()
+    if not rows:
+        raise ValueError("no training rows: every row was incomplete or on the validation side")
     found: dict[str, list[tuple[int, str]]] = {c: [] for c in categorical}
     for r in rows:
         found[r["column"]].append((r["n"], r["label"]))

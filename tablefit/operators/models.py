@@ -4,8 +4,9 @@ Both chains share the feature stages of :mod:`tablefit.operators.features` and
 are fitted on training rows only, so no validation row changes a fitted value.
 Training rows are persisted (memory, spilling to disk) for the passes the
 scaler and the learners make, and released after the fit; a lost executor
-recomputes its part from the source.  Training rows that arrive in fewer
-partitions than the cluster has cores are spread first, so every core learns.
+recomputes its part from the source.  The learners use as many cores as the
+training rows have partitions; callers spread a small source first (see
+:func:`tablefit.functions.partitioning.spread`).
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablefit.functions.columns import label_text
-from tablefit.functions.partitioning import spread
 from tablefit.operators.features import (
     continuous_assembler,
     continuous_scaler,
@@ -93,11 +93,6 @@ class FittedChain:
         return [s for s in self.model.stages if s.__class__.__name__ == "StringIndexerModel"]
 
 
-def _check_training(train: DataFrame) -> None:
-    if train.isEmpty():
-        raise ValueError("no training rows: every row was incomplete or on the validation side")
-
-
 def fit_forest_chain(
     train: DataFrame,
     settings: ForestSettings = ForestSettings(),
@@ -105,9 +100,8 @@ def fit_forest_chain(
     categorical: list[str] = CATEGORICAL,
 ) -> FittedChain:
     """Fit assembler, scaler, the four indexers and the forest on training rows."""
-    cached = spread(train).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _check_training(cached)
         vocabularies = learn_vocabularies(cached, categorical)
         too_wide = [c for c, labels in vocabularies.items() if len(labels) > settings.max_bins]
         if too_wide:
@@ -137,9 +131,8 @@ def fit_linear_chain(
     """Fit the least-squares chain: scaled continuous slots plus one indicator
     per label of each input, the label with the largest index left to the
     intercept.  No penalty; solved through the normal equations."""
-    cached = spread(train).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _check_training(cached)
         vocabularies = learn_vocabularies(cached, categorical)
         index_cols = [f"{c}_index" for c in categorical]
         onehot_cols = [f"{c}_indicators" for c in categorical]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablefit.functions.columns import has_rooms
+from tablefit.functions.partitioning import spread
 from tablefit.operators import evaluate, features, models, prepare, profile, requests, store
 from tablefit.operators.evaluate import as_array
 from tablefit.operators.models import FEATURE_SOURCES, FittedChain
@@ -48,6 +49,12 @@ def _listings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tables.read_listings(spark, sf_dir)
 
 
+def _model_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Listings for fitting and scoring, spread over all cores if the table
+    arrives in fewer partitions than that."""
+    return spread(tables.read_listings(spark, sf_dir))
+
+
 def _lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tables.read_export_lines(spark, sf_dir)
 
@@ -205,7 +212,7 @@ def _feature_chain(train: DataFrame, handle_invalid: str = "keep") -> FittedChai
 
 
 def _featurised(spark: SparkSession, sf_dir: str) -> DataFrame:
-    flagged = prepare.train_validation_split(prepare.complete_cases(_listings(spark, sf_dir)))
+    flagged = prepare.train_validation_split(prepare.complete_cases(_model_listings(spark, sf_dir)))
     chain = _feature_chain(flagged.where(F.col("is_training")))
     return chain.model.transform(flagged)
 
@@ -251,7 +258,7 @@ def constant_baseline_rmse(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _fitted(spark: SparkSession, sf_dir: str):
-    complete = prepare.complete_cases(_listings(spark, sf_dir))
+    complete = prepare.complete_cases(_model_listings(spark, sf_dir))
     train, validation = prepare.split(complete)
     return models.fit_forest_chain(train), train, validation, complete
 
@@ -289,13 +296,12 @@ def validation_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def residual_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     chain, _, validation, _ = _fitted(spark, sf_dir)
-    scored = chain.score(validation).select(KEY, LABEL, PREDICTION).persist()
-    return evaluate.residual_outliers(scored)
+    return evaluate.residual_outliers(chain.score(validation).select(KEY, LABEL, PREDICTION))
 
 
 def validation_error_by_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Held-out error per state; the state comes along from the listings row."""
-    complete = prepare.complete_cases(_listings(spark, sf_dir), extra=["state"])
+    complete = prepare.complete_cases(_model_listings(spark, sf_dir), extra=["state"])
     train, validation = prepare.split(complete)
     chain = models.fit_forest_chain(train)
     return evaluate.error_by_group(chain.score(validation), "state")
@@ -309,13 +315,13 @@ def suggest_listing_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def linear_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
-    chain = models.fit_linear_chain(_training(spark, sf_dir))
+    chain = models.fit_linear_chain(prepare.training_rows(_model_listings(spark, sf_dir)))
     return spark.createDataFrame(models.linear_terms(chain), "term STRING, coefficient DOUBLE")
 
 
 def compare_regressors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Constant mean, least squares and forest on the same held-out rows."""
-    complete = prepare.complete_cases(_listings(spark, sf_dir))
+    complete = prepare.complete_cases(_model_listings(spark, sf_dir))
     train, validation = prepare.split(complete)
     forest = models.fit_forest_chain(train)
     linear = models.fit_linear_chain(train)
