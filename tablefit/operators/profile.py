@@ -203,12 +203,13 @@ def approx_price_quantiles(
     listings: DataFrame,
     key: str = "state",
     quantiles: tuple[float, ...] = (0.25, 0.5, 0.75, 0.9),
-    accuracy: int = 10_000,
+    accuracy: int = 1_000,
 ) -> DataFrame:
     """Approximate price quantiles per group, with the exact count they cover.
 
     Each group keeps a Greenwald-Khanna sketch whose rank error is at most
-    ``n / accuracy``; returned values are prices of the group.  Null and NaN
+    ``n / accuracy`` (a tenth of the 1% a report needs), in memory that grows
+    with ``accuracy``, not with the group; returned values are prices of the group.  Null and NaN
     prices are left out; a group without prices gets null quantiles.
     """
     price = F.when(usable_number("price"), F.col("price"))
@@ -250,3 +251,35 @@ def sql_view_summary(listings: DataFrame, view: str = "listings") -> DataFrame:
     listings.createOrReplaceTempView(view)
     return listings.sparkSession.sql(summary_sql(view))
 
+
+
+def state_spelling_variants(listings: DataFrame, key: str = "state") -> DataFrame:
+    """States stored in another spelling than their trimmed upper-case form.
+
+    One row per stored value that differs from its canonical form (such as
+    ``ca`` or ``CA `` for ``CA``): the canonical form, the variant, its rows,
+    and whether the canonical form is a two-letter code.  Such variants split a
+    state's rows across groups of the per-state summary.
+    """
+    canonical = F.upper(F.trim(F.col(key)))
+    return (
+        listings.where(F.col(key).isNotNull() & (F.col(key) != canonical))
+        .groupBy(canonical.alias("canonical"), F.col(key).alias("variant"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select("canonical", "variant", "n", F.col("canonical").rlike(r"\A[A-Z]{2}\z").alias("is_code"))
+    )
+
+
+def price_per_bedroom_mismatch(listings: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Rows whose exported price per bedroom disagrees with price / bedrooms.
+
+    Checked where price and bedrooms are finite and bedrooms is above 0; the
+    export writes Infinity or NaN for studios, which are not checked.  A
+    difference above ``tolerance`` dollars is reported with the expected value.
+    """
+    expected = F.col("price") / F.col("bedrooms")
+    checked = listings.where(finite("price") & finite("bedrooms") & (F.col("bedrooms") > 0))
+    gap = F.abs(F.col("price_per_bedroom") - expected)
+    return checked.where(F.col("price_per_bedroom").isNull() | F.isnan("price_per_bedroom") | (gap > F.lit(tolerance))).select(
+        "id", "price", "bedrooms", "price_per_bedroom", expected.alias("expected")
+    )

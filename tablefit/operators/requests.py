@@ -188,3 +188,25 @@ def numeric_drift(train: DataFrame, requests: DataFrame, continuous: list[str] =
         "column", "train_mean", "train_stddev", "request_rows", "request_mean", "request_stddev"
     )
 
+
+
+def request_lateness(requests: DataFrame, late_after_hours: float = 1.0) -> DataFrame:
+    """Per day sent (session time zone): deliveries, requests, redeliveries,
+    late deliveries and the longest delay in hours.
+
+    A delivery is late when it arrives more than ``late_after_hours`` after it
+    was sent.  The longest delay bounds how long a stream must wait for
+    stragglers; the redeliveries are what it must drop.
+    """
+    delay_hours = (F.unix_micros("received_at") - F.unix_micros("sent_at")) / F.lit(3_600_000_000.0)
+    return (
+        requests.groupBy(F.to_date("sent_at").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("deliveries"),
+            F.count_distinct("request_id").alias("requests"),
+            F.count_if(delay_hours > F.lit(late_after_hours)).alias("late_deliveries"),
+            F.max(delay_hours).alias("max_delay_hours"),
+        )
+        .select("day", "deliveries", "requests", (F.col("deliveries") - F.col("requests")).alias("redeliveries"),
+                "late_deliveries", "max_delay_hours")
+    )

@@ -177,6 +177,14 @@ def approx_distinct_ids_by_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profile.approx_distinct_ids_by_state(_listings(spark, sf_dir))
 
 
+def state_spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return profile.state_spelling_variants(_listings(spark, sf_dir))
+
+
+def price_per_bedroom_mismatch(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return profile.price_per_bedroom_mismatch(_listings(spark, sf_dir))
+
+
 # -- preparation and features -------------------------------------------------
 
 
@@ -407,6 +415,10 @@ def distinct_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     return requests.distinct_requests(_requests(spark, sf_dir))
 
 
+def request_lateness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return requests.request_lateness(_requests(spark, sf_dir))
+
+
 def unseen_request_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
     vocabulary = features.vocabulary_table(_training(spark, sf_dir))
     return requests.unseen_request_labels(_requests(spark, sf_dir), vocabulary)

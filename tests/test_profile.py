@@ -180,3 +180,20 @@ def test_approx_distinct_within_five_percent(spark):
     got = {r["state"]: (r["rows"], r["approx_ids"]) for r in profile.approx_distinct_ids_by_state(_listings(spark, rows)).collect()}
     assert got[None] == (1, 1)
     assert got["S"][0] == 6000 and abs(got["S"][1] - 3000) <= 150
+
+
+def test_state_spelling_variants(spark):
+    df = _listings(spark, [{"id": str(i), "state": s} for i, s in enumerate(["CA", "ca", "CA ", "ca", "California", None, "NY"])])
+    got = {(r["canonical"], r["variant"]): (r["n"], r["is_code"]) for r in profile.state_spelling_variants(df).collect()}
+    assert got == {("CA", "ca"): (2, True), ("CA", "CA "): (1, True), ("CALIFORNIA", "California"): (1, False)}
+
+
+def test_price_per_bedroom_mismatch(spark):
+    df = _listings(spark, [
+        {"id": "ok", "price": 100.0, "bedrooms": 3.0, "price_per_bedroom": 33.333333333333336},
+        {"id": "off", "price": 100.0, "bedrooms": 2.0, "price_per_bedroom": 45.0},
+        {"id": "studio", "price": 100.0, "bedrooms": 0.0, "price_per_bedroom": float("inf")},
+        {"id": "lost", "price": 100.0, "bedrooms": 2.0, "price_per_bedroom": None},
+    ])
+    got = {r["id"]: r["expected"] for r in profile.price_per_bedroom_mismatch(df).collect()}
+    assert got == {"off": 50.0, "lost": 50.0}

@@ -142,3 +142,12 @@ def test_ingest_stopped_before_commit_leaves_nothing_visible(spark, sf01):
     assert paths.rows(spark) is None
     ingest.ingest_exports(spark, lines, paths)
     assert paths.rows(spark).count() == parse_export_lines(lines).rows().count()
+
+
+def test_request_lateness_per_day(spark):
+    df = spark.createDataFrame([
+        _request(1, 1), _request(1, 1), _request(2, 90), _request(3, 60 * 50), _request(3, 60 * 51),
+    ], REQUEST_SCHEMA)
+    r = requests.request_lateness(df).first()
+    assert (r["deliveries"], r["requests"], r["redeliveries"], r["late_deliveries"]) == (5, 3, 2, 3)
+    assert r["max_delay_hours"] == pytest.approx(51.0)
