@@ -469,7 +469,7 @@ def score_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     scoring.score_request_stream(
         spark, chain, table_path(sf_dir, "price_requests"), f"{out}/predictions", f"{out}/rejects", f"{out}/progress"
     )
-    return scoring.read_output(spark, f"{out}/predictions")
+    return scoring.read_scored(spark, f"{out}/predictions")
 
 
 def serve_price_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -483,7 +483,7 @@ def serve_price_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
         f"{out}/rejects",
         f"{out}/progress",
     )
-    return scoring.read_output(spark, f"{out}/predictions")
+    return scoring.read_served(spark, f"{out}/predictions")
 
 
 def stream_group_price_summary(spark: SparkSession, sf_dir: str) -> DataFrame:

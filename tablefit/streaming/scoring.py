@@ -1,11 +1,11 @@
 """Score price requests as they arrive, with Structured Streaming.
 
 Both jobs read new request files under an explicit schema and process each
-micro-batch with ``foreachBatch``.  A batch writes its predictions and rejects
-into folders named by its batch id, replacing whatever an interrupted attempt
-of the same batch left there; the checkpoint records which batches finished.
-A restart therefore resumes at the first unfinished batch and ends with every
-delivery written exactly once.
+micro-batch with ``foreachBatch``.  A batch appends its predictions and rejects
+as one committed attempt (see :mod:`tablefit.streaming.outputs`); the checkpoint
+records which batches finished.  A restart therefore resumes at the first
+unfinished batch and ends with every delivery written exactly once, and nothing
+written before is overwritten or deleted.
 
 * :func:`score_request_stream` is stateless: every scorable delivery is scored.
 * :func:`serve_request_stream` answers each request once, from its earliest
@@ -18,38 +18,62 @@ delivery written exactly once.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablefit.operators.models import FittedChain
 from tablefit.operators.requests import distinct_requests, judge_requests
 from tablefit.operators.store import bind_to_signature, load_chain
 from tablefit.schema import PREDICTION, REQUEST_SCHEMA
+from tablefit.streaming.outputs import BatchOutput
 from tablefit.streaming.sources import file_stream
 
-BATCH = "batch"
 
+def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
-def _batch_path(root: str, batch_id: int) -> str:
-    return f"{root}/{BATCH}={batch_id}"
 
+_ID = ("request_id", T.LongType())
+_SENT = ("sent_at", T.TimestampType())
+_RECEIVED = ("received_at", T.TimestampType())
+_PRED = (PREDICTION, T.DoubleType())
+_WHY = [("reason", T.StringType()), ("column", T.StringType())]
 
-def read_output(spark: SparkSession, root: str) -> DataFrame:
-    """Everything the stream wrote to ``root``, without the batch column."""
-    return spark.read.parquet(root).drop(BATCH)
+SCORED = _schema(_ID, _RECEIVED, _PRED)
+SCORED_REJECTS = _schema(_ID, _RECEIVED, *_WHY)
+SERVED = _schema(_ID, _SENT, _RECEIVED, _PRED)
+SERVED_REJECTS = _schema(_ID, _SENT, _RECEIVED, *_WHY)
 
 
-def _write_decisions(judged: DataFrame, chain: FittedChain, keep: list[str], out: str, rejects: str, batch_id: int) -> None:
+def read_scored(spark: SparkSession, root: str) -> DataFrame:
+    """Predictions written by :func:`score_request_stream`."""
+    return BatchOutput(root, SCORED).read_all(spark)
+
+
+def read_scored_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Rejects written by :func:`score_request_stream`."""
+    return BatchOutput(root, SCORED_REJECTS).read_all(spark)
+
+
+def read_served(spark: SparkSession, root: str) -> DataFrame:
+    """Predictions written by :func:`serve_request_stream`."""
+    return BatchOutput(root, SERVED).read_all(spark)
+
+
+def read_served_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Rejects written by :func:`serve_request_stream`."""
+    return BatchOutput(root, SERVED_REJECTS).read_all(spark)
+
+
+def _write_decisions(
+    judged: DataFrame, chain: FittedChain, out: BatchOutput, rejects: BatchOutput, batch_id: int
+) -> None:
     judged = judged.persist()
     try:
-        judged.where(F.col("reason").isNotNull()).select(*keep, "reason", "column").write.mode(
-            "overwrite"
-        ).parquet(_batch_path(rejects, batch_id))
+        rejects.write(judged.where(F.col("reason").isNotNull()), batch_id)
         good = judged.where(F.col("reason").isNull()).drop("reason", "column")
-        chain.model.transform(good).select(*keep, PREDICTION).write.mode("overwrite").parquet(
-            _batch_path(out, batch_id)
-        )
+        out.write(chain.model.transform(good), batch_id)
     finally:
         judged.unpersist()
 
@@ -69,10 +93,10 @@ def score_request_stream(
     unscorable deliveries to ``rejects`` with reason and first failing input.
     """
     stream = file_stream(spark, source, REQUEST_SCHEMA, max_files_per_trigger)
+    predictions, set_aside = BatchOutput(out, SCORED), BatchOutput(rejects, SCORED_REJECTS)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        judged = judge_requests(batch, chain.vocabularies)
-        _write_decisions(judged, chain, ["request_id", "received_at"], out, rejects, batch_id)
+        _write_decisions(judge_requests(batch, chain.vocabularies), chain, predictions, set_aside, batch_id)
 
     query = (
         stream.writeStream.foreachBatch(each_batch)
@@ -83,20 +107,6 @@ def score_request_stream(
     query.awaitTermination()
 
 
-def _decided(spark: SparkSession, roots: list[str], batch_id: int, low, high) -> DataFrame | None:
-    seen = None
-    for root in roots:
-        try:
-            part = spark.read.parquet(root)
-        except AnalysisException:
-            continue
-        part = part.where(
-            (F.col(BATCH) < batch_id) & F.col("sent_at").between(F.lit(low), F.lit(high))
-        ).select("request_id")
-        seen = part if seen is None else seen.unionByName(part)
-    return seen
-
-
 def serve_request_stream(
     spark: SparkSession,
     model_path: str,
@@ -116,17 +126,22 @@ def serve_request_stream(
     chain = loaded.chain
     inputs = loaded.input_types()
     stream = file_stream(spark, source, REQUEST_SCHEMA, max_files_per_trigger)
+    predictions, set_aside = BatchOutput(out, SERVED), BatchOutput(rejects, SERVED_REJECTS)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         firsts = distinct_requests(bind_to_signature(batch, inputs)).persist()
         try:
-            bounds = firsts.agg(F.min("sent_at"), F.max("sent_at")).first()
-            if bounds[0] is None:
+            low, high = firsts.agg(F.min("sent_at"), F.max("sent_at")).first()
+            if low is None:
                 return
-            seen = _decided(spark, [out, rejects], batch_id, bounds[0], bounds[1])
-            fresh = firsts if seen is None else firsts.join(seen, "request_id", "left_anti")
-            judged = judge_requests(fresh, chain.vocabularies)
-            _write_decisions(judged, chain, ["request_id", "sent_at", "received_at"], out, rejects, batch_id)
+            fresh = firsts
+            # Copies of a request share sent_at, so an earlier decision for a
+            # request of this batch lies in the batch's sent_at range.
+            for earlier in (predictions.read(spark, batch_id), set_aside.read(spark, batch_id)):
+                if earlier is not None:
+                    seen = earlier.where(F.col("sent_at").between(F.lit(low), F.lit(high))).select("request_id")
+                    fresh = fresh.join(seen, "request_id", "left_anti")
+            _write_decisions(judge_requests(fresh, chain.vocabularies), chain, predictions, set_aside, batch_id)
         finally:
             firsts.unpersist()
 

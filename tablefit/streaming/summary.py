@@ -1,8 +1,9 @@
 """Keep the per-state price summary current while listing rows arrive.
 
 A streaming aggregation keeps running count, sum and maximum per state in the
-checkpointed state store; each micro-batch writes the complete, current summary
-as a snapshot named by its batch id.  The latest snapshot is the answer, and a
+checkpointed state store; each micro-batch appends the complete, current
+summary as that batch's committed snapshot (see
+:mod:`tablefit.streaming.outputs`).  The latest snapshot is the answer, and a
 restart resumes from the checkpoint without counting any row twice.
 """
 
@@ -13,9 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablefit.schema import LISTING_SCHEMA
+from tablefit.streaming.outputs import BatchOutput
 from tablefit.streaming.sources import file_stream
 
-BATCH = "batch"
+SUMMARY = T.StructType(
+    [
+        T.StructField("state", T.StringType()),
+        T.StructField("n", T.LongType()),
+        T.StructField("avg_price", T.DecimalType(12, 2)),
+        T.StructField("max_price", T.DoubleType()),
+    ]
+)
 
 
 def summarise_listing_stream(
@@ -34,10 +43,13 @@ def summarise_listing_stream(
         F.max("price").alias("max_price"),
     )
 
+    output = BatchOutput(snapshots, SUMMARY)
+
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            key, "n", F.col("_mean").try_cast(T.DecimalType(12, 2)).alias("avg_price"), "max_price"
-        ).write.mode("overwrite").parquet(f"{snapshots}/{BATCH}={batch_id}")
+        summary = batch.select(
+            F.col(key).alias("state"), "n", F.col("_mean").try_cast(T.DecimalType(12, 2)).alias("avg_price"), "max_price"
+        )
+        output.write(summary, batch_id)
 
     query = (
         running.writeStream.outputMode("complete")
@@ -51,6 +63,4 @@ def summarise_listing_stream(
 
 def latest_summary(spark: SparkSession, snapshots: str) -> DataFrame:
     """The most recent complete summary the stream wrote."""
-    all_snapshots = spark.read.parquet(snapshots)
-    last = all_snapshots.agg(F.max(BATCH)).first()[0]
-    return all_snapshots.where(F.col(BATCH) == F.lit(last)).drop(BATCH)
+    return BatchOutput(snapshots, SUMMARY).latest(spark)

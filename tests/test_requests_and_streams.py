@@ -71,10 +71,10 @@ def test_stream_scoring_equals_batch_across_a_restart(spark, sf01, chain):
     scoring.score_request_stream(spark, chain, landing, f"{root}/out", f"{root}/rej", f"{root}/cp", 1)
     spark.createDataFrame(ordered[half:], REQUEST_SCHEMA).repartition(3).write.parquet(f"{landing}/b")
     scoring.score_request_stream(spark, chain, landing, f"{root}/out", f"{root}/rej", f"{root}/cp", 1)
-    streamed = sorted((r["request_id"], r["received_at"], r[PREDICTION]) for r in scoring.read_output(spark, f"{root}/out").collect())
+    streamed = sorted((r["request_id"], r["received_at"], r[PREDICTION]) for r in scoring.read_scored(spark, f"{root}/out").collect())
     batch = sorted((r["request_id"], r["received_at"], r[PREDICTION]) for r in requests.score_requests(chain, deliveries).collect())
     assert streamed == batch
-    rejected = scoring.read_output(spark, f"{root}/rej").count()
+    rejected = scoring.read_scored_rejects(spark, f"{root}/rej").count()
     assert rejected + len(streamed) == len(ordered)
 
 
@@ -89,14 +89,14 @@ def test_served_stream_answers_each_request_once_from_its_earliest_delivery(spar
     for i, chunk in enumerate([ordered[:third], ordered[third:2 * third], ordered[2 * third:]]):
         spark.createDataFrame(chunk, REQUEST_SCHEMA).repartition(2).write.parquet(f"{landing}/p{i}")
         scoring.serve_request_stream(spark, model_path, landing, f"{root}/out", f"{root}/rej", f"{root}/cp", 2)
-    served = scoring.read_output(spark, f"{root}/out")
+    served = scoring.read_served(spark, f"{root}/out")
     assert served.count() == served.select("request_id").distinct().count()
     firsts = requests.distinct_requests(deliveries)
     expected = requests.score_requests(chain, firsts).join(firsts.select("request_id", "sent_at"), "request_id")
     want = sorted((r["request_id"], r["sent_at"], r["received_at"], r[PREDICTION]) for r in expected.collect())
     got = sorted((r["request_id"], r["sent_at"], r["received_at"], r[PREDICTION]) for r in served.collect())
     assert got == want
-    decided = served.count() + scoring.read_output(spark, f"{root}/rej").count()
+    decided = served.count() + scoring.read_served_rejects(spark, f"{root}/rej").count()
     assert decided == firsts.count()
 
 
