@@ -151,3 +151,30 @@ def test_request_lateness_per_day(spark):
     r = requests.request_lateness(df).first()
     assert (r["deliveries"], r["requests"], r["redeliveries"], r["late_deliveries"]) == (5, 3, 2, 3)
     assert r["max_delay_hours"] == pytest.approx(51.0)
+
+
+def test_batch_output_reads_one_committed_attempt_per_batch(spark):
+    from pyspark.sql import types as T
+
+    from tablefit.streaming.outputs import BatchOutput
+
+    schema = T.StructType([T.StructField("k", T.LongType())])
+    out = BatchOutput(new_run_dir(spark, "test-batch-output"), schema)
+    assert out.read(spark) is None
+    out.write(spark.createDataFrame([(1,), (2,)], schema), 0)
+    # The same batch run again after a stop, with the same input.
+    out.write(spark.createDataFrame([(1,), (2,)], schema), 0)
+    out.write(spark.createDataFrame([(3,)], schema), 1)
+    # An attempt that stopped before its commit record is never read.
+    spark.createDataFrame([(9,)], schema).write.parquet(f"{out.root}/batch=2/attempt=astopped")
+    assert sorted(r["k"] for r in out.read_all(spark).collect()) == [1, 2, 3]
+    assert sorted(r["k"] for r in out.read(spark, 1).collect()) == [1, 2]
+    assert [r["k"] for r in out.latest(spark).collect()] == [3]
+
+
+def test_price_service_predicts_as_batch_scoring(spark, sf01):
+    from tablefit.plans import queries
+
+    batch = {r["request_id"]: r[PREDICTION] for r in queries.score_saved_model(spark, sf01).collect()}
+    served = {r["request_id"]: r[PREDICTION] for r in queries.serve_price_stream(spark, sf01).collect()}
+    assert served == batch and len(batch) > 0
