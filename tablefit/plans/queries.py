@@ -110,78 +110,97 @@ def profile_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def cast_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Listings with the two flag columns as booleans, in place."""
     return profile.cast_flags(_listings(spark, sf_dir))
 
 
 def range_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Listings with a plausible price (50 to 750) and some bathrooms."""
     return profile.range_filter(_listings(spark, sf_dir))
 
 
 def row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Listings rows before and after the profiling range filter."""
     return profile.row_counts(_listings(spark, sf_dir))
 
 
 def describe_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count, mean, deviation, min and max of five columns over filtered listings."""
     return profile.describe_columns(_listings(spark, sf_dir))
 
 
 def group_price_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per state: rows, mean price as decimal(12,2) and highest price."""
     return profile.group_price_summary(_listings(spark, sf_dir))
 
 
 def order_groups_by_size(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The per-state summary ranked by size, then state, null last."""
     return profile.order_groups_by_size(_listings(spark, sf_dir))
 
 
 def preview_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first 20 filtered listings by id, then every other column."""
     return profile.preview_rows(_listings(spark, sf_dir))
 
 
 def sql_view(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The per-state summary answered through SQL text over a session view."""
     return profile.sql_view_summary(_listings(spark, sf_dir), "listings")
 
 
 def column_null_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows, nulls and NaN values of every listings column."""
     return profile.column_null_counts(_listings(spark, sf_dir))
 
 
 def category_frequencies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows per value of each categorical column and of state."""
     return profile.category_frequencies(_listings(spark, sf_dir))
 
 
 def state_price_describe(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per state over filtered listings: rows, mean, deviation, min and max price."""
     return profile.state_price_describe(_listings(spark, sf_dir))
 
 
 def top_states(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten states with most listings rows."""
     return profile.top_states(_listings(spark, sf_dir))
 
 
 def price_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Listings per 50-dollar price bucket."""
     return profile.price_histogram(_listings(spark, sf_dir))
 
 
 def distinct_listing_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each distinct listings row once."""
     return profile.distinct_listing_rows(_listings(spark, sf_dir))
 
 
 def conflicting_listing_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ids with more than one distinct row: copies, versions, price range."""
     return profile.conflicting_listing_ids(_listings(spark, sf_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Approximate price quartiles and 90th percentile per state."""
     return profile.approx_price_quantiles(_listings(spark, sf_dir))
 
 
 def approx_distinct_ids_by_state(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows and an estimate of distinct ids per state."""
     return profile.approx_distinct_ids_by_state(_listings(spark, sf_dir))
 
 
 def state_spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """State values stored in another spelling than their canonical form."""
     return profile.state_spelling_variants(_listings(spark, sf_dir))
 
 
 def price_per_bedroom_mismatch(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Listings whose exported price per bedroom disagrees with the price."""
     return profile.price_per_bedroom_mismatch(_listings(spark, sf_dir))
 
 
@@ -189,18 +208,22 @@ def price_per_bedroom_mismatch(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def select_model_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Listing id, the model's inputs in slot order and the price label."""
     return prepare.select_model_columns(_listings(spark, sf_dir))
 
 
 def complete_cases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Model columns of listings with no null model column."""
     return prepare.complete_cases(_listings(spark, sf_dir))
 
 
 def train_validation_split(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Complete rows flagged by the keyed 70/30 split."""
     return prepare.train_validation_split(prepare.complete_cases(_listings(spark, sf_dir)))
 
 
 def assemble_continuous(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The seven continuous inputs of each complete row as one array."""
     return features.continuous_array(prepare.complete_cases(_listings(spark, sf_dir)))
 
 
@@ -226,14 +249,17 @@ def _featurised(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def scale_continuous(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Continuous inputs divided by their training deviation, all complete rows."""
     return _featurised(spark, sf_dir).select(KEY, "is_training", as_array(SCALED).alias(SCALED))
 
 
 def index_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Category indexes by training frequency for all complete rows."""
     return _featurised(spark, sf_dir).select(KEY, "is_training", *INDEX_COLUMNS)
 
 
 def assemble_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The eleven-slot model input of all complete rows."""
     return _featurised(spark, sf_dir).select(KEY, "is_training", as_array(FEATURES).alias(FEATURES))
 
 
@@ -242,10 +268,12 @@ def _training(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def scaler_statistics(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Training deviation of each continuous slot."""
     return features.scaler_statistics(_training(spark, sf_dir))
 
 
 def category_vocabulary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each categorical input's training labels with index and count."""
     return features.vocabulary_table(_training(spark, sf_dir))
 
 
@@ -259,6 +287,7 @@ def linear_price_by_bedrooms(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def constant_baseline_rmse(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Held-out error of predicting the mean training price."""
     return prepare.constant_baseline(prepare.complete_cases(_listings(spark, sf_dir)))
 
 
@@ -272,37 +301,44 @@ def _fitted(spark: SparkSession, sf_dir: str):
 
 
 def fit_model_chain(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fitted forest chain's predictions for its training rows."""
     chain, train, _, _ = _fitted(spark, sf_dir)
     return chain.model.transform(train).select(KEY, as_array(FEATURES).alias(FEATURES), LABEL, PREDICTION)
 
 
 def random_forest_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Depth, node and leaf counts of each tree of the fitted forest."""
     chain, _, _, _ = _fitted(spark, sf_dir)
     return spark.createDataFrame(models.forest_trees(chain), "tree INT, depth INT, nodes INT, leaves INT")
 
 
 def forest_feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each feature slot's share of the forest's variance reduction."""
     chain, _, _, _ = _fitted(spark, sf_dir)
     rows = [(i, FEATURE_SOURCES[i], v) for i, v in enumerate(models.feature_importances(chain))]
     return spark.createDataFrame(rows, "position INT, feature STRING, importance DOUBLE")
 
 
 def score_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Held-out rows with known labels, with features and prediction."""
     chain, _, validation, _ = _fitted(spark, sf_dir)
     return chain.score(validation).select(KEY, as_array(FEATURES).alias(FEATURES), LABEL, PREDICTION)
 
 
 def filter_scored(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Scored held-out rows with bedrooms and bathrooms, for display."""
     chain, _, validation, _ = _fitted(spark, sf_dir)
     return chain.score(validation).where(has_rooms()).select(KEY, "bedrooms", "bathrooms", LABEL, PREDICTION)
 
 
 def validation_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The forest's held-out RMSE, MAE and R squared."""
     chain, _, validation, _ = _fitted(spark, sf_dir)
     return evaluate.regression_metrics(chain.score(validation))
 
 
 def residual_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Held-out listings priced far from the forest's prediction."""
     chain, _, validation, _ = _fitted(spark, sf_dir)
     return evaluate.residual_outliers(chain.score(validation).select(KEY, LABEL, PREDICTION))
 
@@ -316,6 +352,7 @@ def validation_error_by_state(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def suggest_listing_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A suggested nightly price for every complete listing, written to a table."""
     chain, _, _, complete = _fitted(spark, sf_dir)
     path = new_run_dir(spark, "price-suggestions")
     chain.score(complete).select(KEY, LABEL, PREDICTION).write.parquet(path)
@@ -323,6 +360,7 @@ def suggest_listing_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def linear_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Coefficients of the least-squares price model."""
     chain = models.fit_linear_chain(prepare.training_rows(_model_listings(spark, sf_dir)))
     return spark.createDataFrame(models.linear_terms(chain), "term STRING, coefficient DOUBLE")
 
@@ -355,11 +393,13 @@ def _saved(spark: SparkSession, sf_dir: str) -> tuple[FittedChain, str]:
 
 
 def model_signature(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The saved model's input fields and appended columns, read from storage."""
     _, path = _saved(spark, sf_dir)
     return spark.read.parquet(f"{path}/{store.SIGNATURE}")
 
 
 def save_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stages of the saved forest chain, read back from storage."""
     _, path = _saved(spark, sf_dir)
     loaded = store.load_chain(spark, path)
     return spark.createDataFrame(
@@ -397,40 +437,48 @@ def _scored_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def score_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every scorable request delivery scored; rejects written aside."""
     return _scored_requests(spark, sf_dir)
 
 
 def extract_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One prediction per request, read by name and written to a table."""
     path = new_run_dir(spark, "request-predictions")
     requests.prediction_table(_scored_requests(spark, sf_dir)).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def request_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Request deliveries the model cannot score, with reason and input."""
     vocabularies = features.learn_vocabularies(_training(spark, sf_dir))
     return requests.request_rejects(_requests(spark, sf_dir), vocabularies)
 
 
 def distinct_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row per request, from its earliest delivery."""
     return requests.distinct_requests(_requests(spark, sf_dir))
 
 
 def request_lateness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per day sent: deliveries, requests, redeliveries and lateness."""
     return requests.request_lateness(_requests(spark, sf_dir))
 
 
 def unseen_request_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Request labels the model never saw, with how often they arrive."""
     vocabulary = features.vocabulary_table(_training(spark, sf_dir))
     return requests.unseen_request_labels(_requests(spark, sf_dir), vocabulary)
 
 
 def category_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Share of each label in training rows against requests."""
     return requests.category_drift(
         _training(spark, sf_dir), requests.distinct_requests(_requests(spark, sf_dir))
     )
 
 
 def numeric_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Mean and spread of each continuous input, training rows against requests."""
     return requests.numeric_drift(
         _training(spark, sf_dir), requests.distinct_requests(_requests(spark, sf_dir))
     )
@@ -440,11 +488,13 @@ def numeric_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def train_price_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train and save the forest from the export; held-out predictions."""
     trained = jobs.train_forest_from_export(spark, _lines(spark, sf_dir), new_run_dir(spark, "price-forest"))
     return trained.validation_scores
 
 
 def train_linear_price_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train and save the least-squares model from the export; held-out predictions."""
     trained = jobs.train_linear_from_export(spark, _lines(spark, sf_dir), new_run_dir(spark, "price-linear"))
     return trained.validation_scores
 
@@ -464,6 +514,7 @@ def score_saved_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def score_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Request deliveries scored as a stream with no state across rows."""
     chain, _, _, _ = _fitted(spark, sf_dir)
     out = new_run_dir(spark, "request-stream")
     scoring.score_request_stream(
@@ -473,6 +524,7 @@ def score_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def serve_price_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The price service: each request answered once as deliveries stream in."""
     trained = jobs.train_forest_from_export(spark, _lines(spark, sf_dir), new_run_dir(spark, "price-forest"))
     out = new_run_dir(spark, "price-service")
     scoring.serve_request_stream(
@@ -487,6 +539,7 @@ def serve_price_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_group_price_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The per-state summary kept current over a stream of listings."""
     out = new_run_dir(spark, "state-summary")
     summary.summarise_listing_stream(spark, table_path(sf_dir, "listings"), f"{out}/snapshots", f"{out}/progress")
     return summary.latest_summary(spark, f"{out}/snapshots")
