@@ -79,8 +79,7 @@ def _number_value(raw: Column, data_type: T.DataType) -> Column:
     An empty field, bare or quoted, becomes null without reaching the cast, so
     the cast only sees text that reads as a number (a failed cast is costly).
     """
-    unquoted = F.when(raw.startswith('"'), F.btrim(raw, F.lit('"'))).otherwise(raw)
-    return F.when((raw != F.lit("")) & (raw != F.lit('""')), unquoted.try_cast(data_type))
+    return F.when(F.length(raw) > F.lit(0), F.btrim(raw, F.lit('"')).try_cast(data_type))
 
 
 def _value(raw: Column, data_type: T.DataType) -> Column:
@@ -176,7 +175,8 @@ def parse_export_lines(
         "_shaped",
         "_raw",
         kind.alias("kind"),
-        *[F.when(F.col("_typed"), v).alias(name) for v, (name, _) in zip(values, fields)],
+        # Values are read only through rows(), which keeps lines of kind row.
+        *[v.alias(name) for v, (name, _) in zip(values, fields)],
     )
     return ParsedLines(judged, list(fields))
 
