@@ -224,3 +224,44 @@ def test_trees_have_bounded_depth(spark, fitted):
 
 def test_continuous_order_is_slot_order():
     assert CONTINUOUS[0] == "bathrooms" and CONTINUOUS[-1] == "review_scores_rating"
+
+
+def test_split_is_disjoint_and_complete(spark, sf01):
+    complete = prepare.complete_cases(read_listings(spark, sf01))
+    train, validation = prepare.split(complete)
+    assert train.count() + validation.count() == complete.count()
+    assert train.select("id").intersect(validation.select("id")).count() == 0
+
+
+def test_fitted_values_ignore_validation_rows(spark):
+    rows = [_complete_row(i) for i in range(300)]
+    complete = prepare.complete_cases(_rows(spark, rows))
+    train, validation = prepare.split(complete)
+    # Extra made-up validation rows with values no training row has.
+    import hashlib
+
+    def validates(i):
+        return int(hashlib.md5(f"42:{i}".encode()).hexdigest()[:8], 16) % 10000 >= 7000
+
+    odd = [_complete_row(i, room_type="Castle", extra_people=1e6) for i in range(1000, 1200) if validates(i)]
+    assert odd
+    more = prepare.split(prepare.complete_cases(_rows(spark, rows + odd)))[0]
+    a, b = models.fit_forest_chain(train), models.fit_forest_chain(more)
+    assert a.vocabularies == b.vocabularies
+    # Equal up to the order of floating-point sums across partitions.
+    assert a.model.stages[1].std.toArray().tolist() == pytest.approx(b.model.stages[1].std.toArray().tolist(), rel=1e-12)
+
+
+def test_scaler_gives_zero_for_constant_column_and_single_row(spark):
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+
+    for values in ([(4.0,), (4.0,), (4.0,)], [(7.0,)]):
+        df = VectorAssembler(inputCols=["x"], outputCol="u").transform(spark.createDataFrame(values, "x double"))
+        model = StandardScaler(inputCol="u", outputCol="s", withMean=False, withStd=True).fit(df)
+        assert {r["s"][0] for r in model.transform(df).select(as_array("s").alias("s")).collect()} == {0.0}
+
+
+def test_unseen_label_fails_by_default(spark):
+    model = features.indexer_models({"room_type": ["B", "A"]})[0]
+    with pytest.raises(Exception, match="(?i)unseen|invalid"):
+        model.transform(spark.createDataFrame([("Z",)], "room_type string")).collect()
