@@ -11,7 +11,7 @@ vocab AS (
          CAST(row_number() OVER (PARTITION BY "column" ORDER BY count(*) DESC, label) - 1 AS INTEGER) AS index
   FROM labels WHERE label IS NOT NULL GROUP BY "column", label
 ),
-judged AS (
+assessed AS (
   SELECT r.*,
          CASE WHEN (bedrooms IS NULL OR isnan(bedrooms)) THEN 'bedrooms' WHEN (bathrooms IS NULL OR isnan(bathrooms)) THEN 'bathrooms' WHEN room_type IS NULL THEN 'room_type' WHEN (host_is_superhost IS NULL OR isnan(host_is_superhost)) THEN 'host_is_superhost' WHEN cancellation_policy IS NULL THEN 'cancellation_policy' WHEN (security_deposit IS NULL OR isnan(security_deposit)) THEN 'security_deposit' WHEN (cleaning_fee IS NULL OR isnan(cleaning_fee)) THEN 'cleaning_fee' WHEN (extra_people IS NULL OR isnan(extra_people)) THEN 'extra_people' WHEN (number_of_reviews IS NULL OR isnan(number_of_reviews)) THEN 'number_of_reviews' WHEN (review_scores_rating IS NULL OR isnan(review_scores_rating)) THEN 'review_scores_rating' WHEN (instant_bookable IS NULL OR isnan(instant_bookable)) THEN 'instant_bookable' END AS first_missing,
          CASE WHEN room_type NOT IN (SELECT label FROM vocab WHERE "column" = 'room_type') THEN 'room_type' WHEN CAST(host_is_superhost AS VARCHAR) NOT IN (SELECT label FROM vocab WHERE "column" = 'host_is_superhost') THEN 'host_is_superhost' WHEN cancellation_policy NOT IN (SELECT label FROM vocab WHERE "column" = 'cancellation_policy') THEN 'cancellation_policy' WHEN CAST(instant_bookable AS VARCHAR) NOT IN (SELECT label FROM vocab WHERE "column" = 'instant_bookable') THEN 'instant_bookable' END AS first_unseen
@@ -20,5 +20,5 @@ judged AS (
 SELECT request_id, received_at,
        CASE WHEN first_missing IS NOT NULL THEN 'missing' ELSE 'unseen' END AS reason,
        coalesce(first_missing, first_unseen) AS "column"
-FROM judged
+FROM assessed
 WHERE first_missing IS NOT NULL OR first_unseen IS NOT NULL

@@ -60,7 +60,7 @@ def _checks(df: DataFrame, vocabularies: dict[str, list[str]], inputs: list[str]
     return missing, unseen
 
 
-def judge_requests(
+def assess_requests(
     requests: DataFrame, vocabularies: dict[str, list[str]], inputs: list[str] = REQUEST_INPUTS
 ) -> DataFrame:
     """Every delivery with ``reason`` and ``column``; both null when scorable."""
@@ -76,14 +76,14 @@ def request_rejects(
     requests: DataFrame, vocabularies: dict[str, list[str]], inputs: list[str] = REQUEST_INPUTS
 ) -> DataFrame:
     """Deliveries that cannot be scored: id, arrival, reason and first failing input."""
-    judged = judge_requests(requests, vocabularies, inputs)
-    return judged.where(F.col("reason").isNotNull()).select("request_id", "received_at", "reason", "column")
+    assessed = assess_requests(requests, vocabularies, inputs)
+    return assessed.where(F.col("reason").isNotNull()).select("request_id", "received_at", "reason", "column")
 
 
 def scorable(requests: DataFrame, vocabularies: dict[str, list[str]], inputs: list[str] = REQUEST_INPUTS) -> DataFrame:
     """Deliveries with every input present and every label known."""
-    judged = judge_requests(requests, vocabularies, inputs)
-    return judged.where(F.col("reason").isNull()).drop("reason", "column")
+    assessed = assess_requests(requests, vocabularies, inputs)
+    return assessed.where(F.col("reason").isNull()).drop("reason", "column")
 
 
 def score_requests(chain: FittedChain, requests: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from tablefit.functions.columns import has_rooms
 from tablefit.operators import profile
 from tablefit.operators.models import FittedChain, ForestSettings, fit_forest_chain, fit_linear_chain
 from tablefit.operators.prepare import complete_cases, split
-from tablefit.operators.requests import distinct_requests, judge_requests
+from tablefit.operators.requests import distinct_requests, assess_requests
 from tablefit.operators.store import bind_to_signature, load_chain, save_chain
 from tablefit.schema import KEY, LABEL, LISTING_COLUMNS, PREDICTION
 from tablefit.sources.csv_lines import parse_export_lines
@@ -115,14 +115,14 @@ def score_saved_model(
     """
     loaded = load_chain(spark, model_path)
     bound = bind_to_signature(requests, loaded.input_types())
-    judged = judge_requests(distinct_requests(bound), loaded.chain.vocabularies)
-    judged = judged.persist()
+    assessed = assess_requests(distinct_requests(bound), loaded.chain.vocabularies)
+    assessed = assessed.persist()
     try:
-        judged.where(F.col("reason").isNotNull()).select(
+        assessed.where(F.col("reason").isNotNull()).select(
             "request_id", "received_at", "reason", "column"
         ).write.parquet(rejects_path)
-        good = judged.where(F.col("reason").isNull()).drop("reason", "column")
+        good = assessed.where(F.col("reason").isNull()).drop("reason", "column")
         loaded.chain.model.transform(good).select("request_id", PREDICTION).write.parquet(predictions_path)
     finally:
-        judged.unpersist()
+        assessed.unpersist()
     return ScoredRequests(spark.read.parquet(predictions_path), spark.read.parquet(rejects_path))

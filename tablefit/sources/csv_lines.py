@@ -10,7 +10,7 @@ Parsing is a narrow projection of built-in regular-expression functions, so it
 runs inside whole-stage code generation with no shuffle and no Python worker:
 a line without quotes splits on its commas, a quoted line is split and checked
 by a field pattern, and each number field is checked against the pattern of its
-type on its own short text.  Lines are judged independently,
+type on its own short text.  Lines are checked independently,
 so the job scales with the number of lines and any partitioning of them.
 """
 
@@ -90,25 +90,25 @@ def _value(raw: Column, data_type: T.DataType) -> Column:
 
 @dataclass(frozen=True)
 class ParsedLines:
-    """Every export line judged: its kind and its typed fields.
+    """Every export line assessed: its kind and its typed fields.
 
     ``kind`` is ``header``, ``blank``, ``row`` or ``reject``.
     """
 
-    judged: DataFrame
+    assessed: DataFrame
     fields: list[tuple[str, T.DataType]]
 
     def rows(self) -> DataFrame:
         """Good data lines as listing rows, keyed by file and line number."""
         names = [n for n, _ in self.fields]
-        return self.judged.where(F.col("kind") == "row").select("file", "line_no", *names)
+        return self.assessed.where(F.col("kind") == "row").select("file", "line_no", *names)
 
     def rejects(self) -> DataFrame:
         """Data lines that give no row, with the reason and the first bad column.
 
         The per-column checks run only over rejected lines.
         """
-        bad = self.judged.where(F.col("kind") == "reject")
+        bad = self.assessed.where(F.col("kind") == "reject")
         checks = []
         for i, (name, data_type) in enumerate(self.fields):
             if isinstance(data_type, T.StringType):
@@ -133,7 +133,7 @@ def parse_export_lines(
     fields: list[tuple[str, T.DataType]] = LISTING_FIELDS,
     header: str = EXPORT_HEADER,
 ) -> ParsedLines:
-    """Judge every line of the exports under the declared fields.
+    """Assess every line of the exports under the declared fields.
 
     ``lines`` needs ``file``, ``line_no`` and ``line``.  Header lines and lines
     that are empty once a trailing carriage return is dropped are neither rows
@@ -154,8 +154,8 @@ def parse_export_lines(
     # what is derived from them, such as the row kind or a later null test,
     # then stay above it instead of being pushed down with the patterns inlined
     # into every condition, so each line is matched once.
-    verdict = F.inline(F.array(F.struct(typed.alias("_typed"), shaped.alias("_shaped"), raw.alias("_raw"))))
-    checked = stripped.select("file", "line_no", "line", "_text", verdict)
+    outcome = F.inline(F.array(F.struct(typed.alias("_typed"), shaped.alias("_shaped"), raw.alias("_raw"))))
+    checked = stripped.select("file", "line_no", "line", "_text", outcome)
     values = [_value(F.col("_raw").getItem(i), t) for i, (_, t) in enumerate(fields)]
     # A count that matches its pattern can still overflow its type.
     good = F.col("_typed")
@@ -168,7 +168,7 @@ def parse_export_lines(
         .when(good, F.lit("row"))
         .otherwise(F.lit("reject"))
     )
-    judged = checked.select(
+    assessed = checked.select(
         "file",
         "line_no",
         "line",
@@ -178,7 +178,7 @@ def parse_export_lines(
         # Values are read only through rows(), which keeps lines of kind row.
         *[v.alias(name) for v, (name, _) in zip(values, fields)],
     )
-    return ParsedLines(judged, list(fields))
+    return ParsedLines(assessed, list(fields))
 
 
 def header_report(lines: DataFrame, header: str = EXPORT_HEADER) -> DataFrame:

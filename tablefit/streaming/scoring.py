@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablefit.operators.models import FittedChain
-from tablefit.operators.requests import distinct_requests, judge_requests
+from tablefit.operators.requests import distinct_requests, assess_requests
 from tablefit.operators.store import bind_to_signature, load_chain
 from tablefit.schema import PREDICTION, REQUEST_SCHEMA
 from tablefit.streaming.outputs import BatchOutput
@@ -67,15 +67,15 @@ def read_served_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _write_decisions(
-    judged: DataFrame, chain: FittedChain, out: BatchOutput, rejects: BatchOutput, batch_id: int
+    assessed: DataFrame, chain: FittedChain, out: BatchOutput, rejects: BatchOutput, batch_id: int
 ) -> None:
-    judged = judged.persist()
+    assessed = assessed.persist()
     try:
-        rejects.write(judged.where(F.col("reason").isNotNull()), batch_id)
-        good = judged.where(F.col("reason").isNull()).drop("reason", "column")
+        rejects.write(assessed.where(F.col("reason").isNotNull()), batch_id)
+        good = assessed.where(F.col("reason").isNull()).drop("reason", "column")
         out.write(chain.model.transform(good), batch_id)
     finally:
-        judged.unpersist()
+        assessed.unpersist()
 
 
 def score_request_stream(
@@ -96,7 +96,7 @@ def score_request_stream(
     predictions, set_aside = BatchOutput(out, SCORED), BatchOutput(rejects, SCORED_REJECTS)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_decisions(judge_requests(batch, chain.vocabularies), chain, predictions, set_aside, batch_id)
+        _write_decisions(assess_requests(batch, chain.vocabularies), chain, predictions, set_aside, batch_id)
 
     query = (
         stream.writeStream.foreachBatch(each_batch)
@@ -141,7 +141,7 @@ def serve_request_stream(
                 if earlier is not None:
                     seen = earlier.where(F.col("sent_at").between(F.lit(low), F.lit(high))).select("request_id")
                     fresh = fresh.join(seen, "request_id", "left_anti")
-            _write_decisions(judge_requests(fresh, chain.vocabularies), chain, predictions, set_aside, batch_id)
+            _write_decisions(assess_requests(fresh, chain.vocabularies), chain, predictions, set_aside, batch_id)
         finally:
             firsts.unpersist()
 

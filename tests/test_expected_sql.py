@@ -1,24 +1,24 @@
-"""Every query that has reference SQL gives the same rows in Spark and DuckDB."""
+"""Every query that has expected SQL gives the same rows in Spark and DuckDB."""
 
 from __future__ import annotations
 
 import pytest
 
 from tablefit.plans import queries
-from tablefit.reference_sql import reference_sql
+from tablefit.expected_sql import expected_sql
 
 from compare import differences, duckdb_rows
 
-SQL = reference_sql()
+SQL = expected_sql()
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_query_matches_reference_sql(spark, sf01, name):
+def test_query_matches_expected_sql(spark, sf01, name):
     _check(spark, sf01, name)
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_query_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+def test_query_matches_expected_sql_on_odd_rows(spark, odd_dir, name):
     _check(spark, odd_dir, name)
 
 

@@ -44,7 +44,7 @@ def test_distinct_requests_take_the_earliest_delivery(spark):
     assert requests.distinct_requests(df).columns == df.columns
 
 
-def test_judging_names_reason_and_first_failing_input(spark):
+def test_assessing_names_reason_and_first_failing_input(spark):
     vocab = {"room_type": ["Private room"], "host_is_superhost": ["0.0", "1.0"],
              "cancellation_policy": ["flexible"], "instant_bookable": ["0.0"]}
     df = spark.createDataFrame([
