@@ -265,3 +265,12 @@ def test_unseen_label_fails_by_default(spark):
     model = features.indexer_models({"room_type": ["B", "A"]})[0]
     with pytest.raises(Exception, match="(?i)unseen|invalid"):
         model.transform(spark.createDataFrame([("Z",)], "room_type string")).collect()
+
+
+def test_forest_predicts_the_mean_of_its_trees(spark, fitted):
+    chain, _, validation = fitted
+    forest = chain.model.stages[-1]
+    rows = chain.score(validation).select("features", PREDICTION).limit(25).collect()
+    for r in rows:
+        mean = sum(tree.predict(r["features"]) for tree in forest.trees) / len(forest.trees)
+        assert mean == pytest.approx(r[PREDICTION], rel=1e-12)
