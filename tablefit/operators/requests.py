@@ -191,7 +191,7 @@ def numeric_drift(train: DataFrame, requests: DataFrame, continuous: list[str] =
 
 
 def request_lateness(requests: DataFrame, late_after_hours: float = 1.0) -> DataFrame:
-    """Per day sent (session time zone): deliveries, requests, redeliveries,
+    """Per day sent (UTC, whatever the session's time zone): deliveries, requests, redeliveries,
     late deliveries and the longest delay in hours.
 
     A delivery is late when it arrives more than ``late_after_hours`` after it
@@ -200,7 +200,7 @@ def request_lateness(requests: DataFrame, late_after_hours: float = 1.0) -> Data
     """
     delay_hours = (F.unix_micros("received_at") - F.unix_micros("sent_at")) / F.lit(3_600_000_000.0)
     return (
-        requests.groupBy(F.to_date("sent_at").alias("day"))
+        requests.groupBy(F.date_from_unix_date(F.floor(F.unix_micros("sent_at") / F.lit(86_400_000_000))).alias("day"))
         .agg(
             F.count(F.lit(1)).alias("deliveries"),
             F.count_distinct("request_id").alias("requests"),
