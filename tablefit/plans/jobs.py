@@ -81,7 +81,10 @@ def _train_and_save(
     save_chain(spark, chain, model_path)
     scored = chain.score(validation)
     scores = scored.select(KEY, LABEL, PREDICTION)
-    display = scored.where(has_rooms()).select(KEY, "bedrooms", "bathrooms", LABEL, PREDICTION).limit(10)
+    # Ten scored rows with rooms, the same ten on every run (a top-k by id).
+    display = (
+        scored.where(has_rooms()).select(KEY, "bedrooms", "bathrooms", LABEL, PREDICTION).orderBy(KEY, LABEL).limit(10)
+    )
     return TrainedModel(chain, model_path, scores, display)
 
 
