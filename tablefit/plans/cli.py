@@ -21,9 +21,8 @@ from tablefit.sources.tables import conform
 
 def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
     lines = spark.read.parquet(args.lines).select("file", "line_no", "line")
-    report = jobs.profile_export(lines)
-    report.show()
-    print(f"lines set aside: {report.rejects.count()}")
+    set_aside = jobs.profile_export(lines).show()
+    print(f"lines set aside: {set_aside}")
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:

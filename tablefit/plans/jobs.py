@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,13 +20,14 @@ from tablefit.operators.prepare import complete_cases, split
 from tablefit.operators.requests import distinct_requests, assess_requests
 from tablefit.operators.store import bind_to_signature, load_chain, save_chain
 from tablefit.schema import KEY, LABEL, LISTING_COLUMNS, PREDICTION
-from tablefit.sources.csv_lines import parse_export_lines
+from tablefit.sources.csv_lines import ParsedLines, parse_export_lines
 
 
 @dataclass(frozen=True)
 class ExportProfile:
     """What profiling an export produces; every part is a lazy DataFrame."""
 
+    parsed: ParsedLines
     rows: DataFrame
     rejects: DataFrame
     counts: DataFrame
@@ -33,11 +35,22 @@ class ExportProfile:
     preview: DataFrame
     summary: DataFrame
 
-    def show(self) -> None:
-        self.counts.show()
-        self.preview.show()
-        self.description.show()
-        self.summary.orderBy("rank").show()
+    def show(self) -> int:
+        """Print counts, preview, description and the ranked summary; return
+        the number of lines set aside.
+
+        The parsed lines are kept (memory, spilling to disk) for these five
+        actions, so the export is parsed once, and released afterwards.
+        """
+        self.parsed.assessed.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self.counts.show()
+            self.preview.show()
+            self.description.show()
+            self.summary.orderBy("rank").show()
+            return self.rejects.count()
+        finally:
+            self.parsed.assessed.unpersist()
 
 
 def profile_export(lines: DataFrame) -> ExportProfile:
@@ -49,6 +62,7 @@ def profile_export(lines: DataFrame) -> ExportProfile:
     parsed = parse_export_lines(lines)
     rows = profile.cast_flags(parsed.rows().select(*LISTING_COLUMNS))
     return ExportProfile(
+        parsed=parsed,
         rows=rows,
         rejects=parsed.rejects(),
         counts=profile.row_counts(rows),
