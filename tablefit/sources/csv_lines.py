@@ -113,7 +113,7 @@ class ParsedLines:
         for i, (name, data_type) in enumerate(self.fields):
             if isinstance(data_type, T.StringType):
                 continue
-            raw = F.col("_raw").getItem(i)
+            raw = F.get(F.col("_raw"), i)
             shaped = raw.rlike(r'\A' + _typed_field(data_type) + r'\z')
             empty = (raw == F.lit("")) | (raw == F.lit('""'))
             fails = ~shaped | (~empty & _number_value(raw, data_type).isNull())
@@ -156,12 +156,12 @@ def parse_export_lines(
     # into every condition, so each line is matched once.
     outcome = F.inline(F.array(F.struct(typed.alias("_typed"), shaped.alias("_shaped"), raw.alias("_raw"))))
     checked = stripped.select("file", "line_no", "line", "_text", outcome)
-    values = [_value(F.col("_raw").getItem(i), t) for i, (_, t) in enumerate(fields)]
+    values = [_value(F.get(F.col("_raw"), i), t) for i, (_, t) in enumerate(fields)]
     # A count that matches its pattern can still overflow its type.
     good = F.col("_typed")
     for i, (_, t) in enumerate(fields):
         if isinstance(t, T.IntegerType):
-            good = good & (values[i].isNotNull() | (F.col("_raw").getItem(i).isin("", '""')))
+            good = good & (values[i].isNotNull() | (F.get(F.col("_raw"), i).isin("", '""')))
     kind = (
         F.when(text == F.lit(header), F.lit("header"))
         .when(text == F.lit(""), F.lit("blank"))

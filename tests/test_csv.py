@@ -110,3 +110,10 @@ def test_long_quoted_name_does_not_overflow_the_matcher(spark):
     rows, rejects = _parse(spark, [line])
     assert not rejects
     assert rows[1]["name"].startswith("Welcome, home!")
+
+
+def test_every_assessed_line_can_be_materialised(spark):
+    # Short and long lines must not fail when all lines' fields are computed,
+    # as when the parsed lines are cached for several reports.
+    parsed = parse_export_lines(_lines(spark, [EXPORT_HEADER, GOOD, "14,Cut short,85.0", GOOD + ",extra,fields", ""]))
+    assert len(parsed.assessed.collect()) == 5
