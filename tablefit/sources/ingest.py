@@ -18,6 +18,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,8 +77,13 @@ def ingest_exports(spark: SparkSession, lines: DataFrame, store: ListingStore) -
     load_id = uuid.uuid4().hex
     parsed = parse_export_lines(new_lines)
     tag = F.lit(load_id).alias(LOAD)
-    parsed.rows().select("*", tag).write.mode("append").partitionBy(LOAD).parquet(store.table)
-    parsed.rejects().select("*", tag).write.mode("append").partitionBy(LOAD).parquet(store.quarantine)
+    # Both writes read the same parsed lines: parse once, spilling to disk.
+    parsed.assessed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parsed.rows().select("*", tag).write.mode("append").partitionBy(LOAD).parquet(store.table)
+        parsed.rejects().select("*", tag).write.mode("append").partitionBy(LOAD).parquet(store.quarantine)
+    finally:
+        parsed.assessed.unpersist()
     # The commit point: only now do the rows above become part of the table.
     new_files.select("file", tag).write.mode("append").parquet(store.manifest)
     return load_id
