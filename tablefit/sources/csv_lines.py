@@ -132,6 +132,7 @@ def parse_export_lines(
     lines: DataFrame,
     fields: list[tuple[str, T.DataType]] = LISTING_FIELDS,
     header: str = EXPORT_HEADER,
+    spread_input: bool = True,
 ) -> ParsedLines:
     """Assess every line of the exports under the declared fields.
 
@@ -142,7 +143,10 @@ def parse_export_lines(
     not parse as its type is a ``bad_value`` reject naming the first such column.
     """
     text = F.col("_text")
-    stripped = spread(lines).select("file", "line_no", "line", without_cr(F.col("line")).alias("_text"))
+    # Spreading counts the input's partitions, which is free for a scan; a
+    # caller passing a plan with a shuffle spreads its scan itself.
+    source = spread(lines) if spread_input else lines
+    stripped = source.select("file", "line_no", "line", without_cr(F.col("line")).alias("_text"))
     typed = text.rlike(typed_record_pattern(fields))
     # A line whose fields all read as their types has the right shape; only the
     # others need the shape test.  A line without quotes splits on every comma.

@@ -23,6 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablefit.functions.partitioning import spread
 from tablefit.sources.csv_lines import parse_export_lines
 
 LOAD = "load_id"
@@ -65,17 +66,19 @@ class ListingStore:
 
 
 def ingest_exports(spark: SparkSession, lines: DataFrame, store: ListingStore) -> str | None:
-    """Load the files of ``lines`` not yet in the manifest; return the load id.
+    """Load the files of ``lines`` (a scan of export lines) not yet in the
+    manifest; return the load id.
 
     Returns None when every file was already loaded.
     """
     manifest = store.loaded_files(spark)
+    lines = spread(lines)
     new_lines = lines if manifest is None else lines.join(manifest.select("file"), "file", "left_anti")
     new_files = new_lines.select("file").distinct()
     if new_files.isEmpty():
         return None
     load_id = uuid.uuid4().hex
-    parsed = parse_export_lines(new_lines)
+    parsed = parse_export_lines(new_lines, spread_input=False)
     tag = F.lit(load_id).alias(LOAD)
     # Both writes read the same parsed lines: parse once, spilling to disk.
     parsed.assessed.persist(StorageLevel.MEMORY_AND_DISK)
