@@ -4,14 +4,16 @@ Export files arrive as one row per line (``file``, ``line_no``, ``line``).  The
 dialect is plain CSV: fields split on commas; a field that starts with a double
 quote runs to its closing quote, a doubled quote inside standing for one; any
 other quote is literal.  Nothing is trimmed.  An empty unquoted field is null, a
-quoted empty field is the empty string.
+quoted empty field is the empty string in a text column and null in a number
+column.
 
 Parsing is a narrow projection of built-in regular-expression functions, so it
 runs inside whole-stage code generation with no shuffle and no Python worker:
-a line without quotes splits on its commas, a quoted line is split and checked
-by a field pattern, and each number field is checked against the pattern of its
-type on its own short text.  Lines are checked independently,
-so the job scales with the number of lines and any partitioning of them.
+one pattern over the whole line decides whether every field reads as its type,
+a line without quotes splits on its commas while a quoted line is split by a
+field pattern, and only lines that fail get the shape test and the per-column
+checks that name the first bad column.  Lines are checked independently, so the
+job scales with the number of lines and any partitioning of them.
 """
 
 from __future__ import annotations
