@@ -197,3 +197,14 @@ def test_price_per_bedroom_mismatch(spark):
     ])
     got = {r["id"]: r["expected"] for r in profile.price_per_bedroom_mismatch(df).collect()}
     assert got == {"off": 50.0, "lost": 50.0}
+
+
+def test_rank_rows_over_many_slices_and_ties(spark):
+    from tablefit.functions.ranking import rank_rows
+
+    # Made-up groups: many share a size, spread over several partitions.
+    rows = [(f"s{i:04d}", (i % 7) + (1000 if i == 5 else 0)) for i in range(2000)]
+    groups = spark.createDataFrame(rows, "state string, n long").repartition(6)
+    ranked = {r["state"]: r["rank"] for r in rank_rows(groups, [F.col("n").desc(), F.col("state")]).collect()}
+    expected = {s: i + 1 for i, (s, _) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))}
+    assert ranked == expected
