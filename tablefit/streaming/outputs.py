@@ -15,7 +15,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,3 +87,57 @@ class BatchOutput:
         )
         rows = spark.read.schema(full).parquet(self.root).where(F.col(BATCH) == F.lit(last))
         return rows.join(commits, [BATCH, ATTEMPT], "left_semi").drop(BATCH, ATTEMPT)
+
+
+class DayIndex:
+    """Keys decided by earlier micro-batches, filed by the day they were sent.
+
+    Each attempt of a batch appends its keys under ``_data/batch=<id>/attempt=
+    <tag>/sent_day=<day>`` and then a commit record under
+    ``_commits/sent_day=<day>`` for every day it touched.  A reader lists only
+    the commit records of the days it needs and reads the committed folders of
+    those days by name, so its work grows with the batches of those days, not
+    with the age of the stream.
+    """
+
+    def __init__(self, root: str, key: str = "request_id", key_type: T.DataType = T.LongType()):
+        self.root = root.rstrip("/")
+        self.key = key
+        self.schema = T.StructType([T.StructField(key, key_type, False)])
+
+    def write(self, keys: DataFrame, day: str, batch_id: int) -> None:
+        """Record the keys a batch decided; ``day`` names a column of day text."""
+        attempt = "a" + uuid.uuid4().hex
+        tagged = keys.select(self.key, F.col(day).alias("sent_day"))
+        tagged.write.partitionBy("sent_day").parquet(f"{self.root}/_data/{BATCH}={batch_id}/{ATTEMPT}={attempt}")
+        days = [r["sent_day"] for r in tagged.select("sent_day").distinct().collect()]
+        spark = keys.sparkSession
+        for d in days:
+            spark.createDataFrame([(batch_id, attempt)], _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+                f"{self.root}/{COMMITS}/sent_day={d}"
+            )
+
+    def decided(self, spark: SparkSession, days: list[str], before_batch: int) -> DataFrame | None:
+        """Keys committed by batches before ``before_batch`` on the given days."""
+        found = None
+        for d in days:
+            try:
+                commits = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/{COMMITS}/sent_day={d}")
+            except AnalysisException:
+                continue
+            chosen = commits.where(F.col(BATCH) < F.lit(before_batch)).groupBy(BATCH).agg(F.max(ATTEMPT).alias(ATTEMPT))
+            paths = [
+                f"{self.root}/_data/{BATCH}={r[BATCH]}/{ATTEMPT}={r[ATTEMPT]}/sent_day={d}" for r in chosen.collect()
+            ]
+            if not paths:
+                continue
+            keys = spark.read.schema(self.schema).parquet(*paths)
+            found = keys if found is None else found.unionByName(keys)
+        return found
+
+
+def utc_day(ts: str) -> Column:
+    """The UTC calendar day of a timestamp as ``yyyy-MM-dd`` text, whatever the
+    session's time zone."""
+    days = F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast(T.IntegerType())
+    return F.date_from_unix_date(days).cast(T.StringType())

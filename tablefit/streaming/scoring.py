@@ -10,10 +10,9 @@ written before is overwritten or deleted.
 * :func:`score_request_stream` is stateless: every scorable delivery is scored.
 * :func:`serve_request_stream` answers each request once, from its earliest
   delivery.  Within a batch the earliest delivery is picked by a mergeable
-  aggregate; against earlier batches a request is dropped when a decision for
-  it is already written.  Copies of a request share ``sent_at``, so only
-  decisions in the batch's ``sent_at`` range are read, which Parquet row-group
-  statistics prune.
+  aggregate; against earlier batches a request is dropped when it is already
+  in the index of decided requests.  Copies of a request share ``sent_at``, so
+  only the index's folders for the batch's sent days are read.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from tablefit.operators.models import FittedChain
 from tablefit.operators.requests import distinct_requests, assess_requests
 from tablefit.operators.store import bind_to_signature, load_chain
 from tablefit.schema import PREDICTION, REQUEST_SCHEMA
-from tablefit.streaming.outputs import BatchOutput
+from tablefit.streaming.outputs import BatchOutput, DayIndex, utc_day
 from tablefit.streaming.sources import file_stream
 
 
@@ -128,20 +127,24 @@ def serve_request_stream(
     stream = file_stream(spark, source, REQUEST_SCHEMA, max_files_per_trigger)
     predictions, set_aside = BatchOutput(out, SERVED), BatchOutput(rejects, SERVED_REJECTS)
 
+    # Requests decided so far, filed by the day they were sent; kept beside
+    # the predictions, hidden from readers of them.
+    index = DayIndex(f"{out.rstrip('/')}/_decided")
+
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        firsts = distinct_requests(bind_to_signature(batch, inputs)).persist()
+        firsts = distinct_requests(bind_to_signature(batch, inputs)).withColumn("_day", utc_day("sent_at")).persist()
         try:
-            low, high = firsts.agg(F.min("sent_at"), F.max("sent_at")).first()
-            if low is None:
-                return
-            fresh = firsts
             # Copies of a request share sent_at, so an earlier decision for a
-            # request of this batch lies in the batch's sent_at range.
-            for earlier in (predictions.read(spark, batch_id), set_aside.read(spark, batch_id)):
-                if earlier is not None:
-                    seen = earlier.where(F.col("sent_at").between(F.lit(low), F.lit(high))).select("request_id")
-                    fresh = fresh.join(seen, "request_id", "left_anti")
-            _write_decisions(assess_requests(fresh, chain.vocabularies), chain, predictions, set_aside, batch_id)
+            # request of this batch is filed under one of the batch's days.
+            days = [r["_day"] for r in firsts.select("_day").distinct().collect()]
+            if not days:
+                return
+            seen = index.decided(spark, days, batch_id)
+            fresh = firsts if seen is None else firsts.join(seen, "request_id", "left_anti")
+            _write_decisions(
+                assess_requests(fresh.drop("_day"), chain.vocabularies), chain, predictions, set_aside, batch_id
+            )
+            index.write(fresh.select("request_id", "_day"), "_day", batch_id)
         finally:
             firsts.unpersist()
 

@@ -178,3 +178,27 @@ def test_price_service_predicts_as_batch_scoring(spark, sf01):
     batch = {r["request_id"]: r[PREDICTION] for r in queries.score_saved_model(spark, sf01).collect()}
     served = {r["request_id"]: r[PREDICTION] for r in queries.serve_price_stream(spark, sf01).collect()}
     assert served == batch and len(batch) > 0
+
+
+def test_day_index_reads_only_committed_earlier_batches_of_the_days_asked(spark):
+    from tablefit.streaming.outputs import DayIndex
+
+    index = DayIndex(new_run_dir(spark, "test-day-index"))
+    def rows(pairs):
+        return spark.createDataFrame(pairs, "request_id long, day string")
+
+    index.write(rows([(1, "2026-03-01"), (2, "2026-03-02")]), "day", 0)
+    # The same batch run again after a stop.
+    index.write(rows([(1, "2026-03-01"), (2, "2026-03-02")]), "day", 0)
+    index.write(rows([(3, "2026-03-02")]), "day", 1)
+    # An attempt that stopped before its commit records is never read.
+    rows([(9, "2026-03-02")]).withColumnRenamed("day", "sent_day").write.partitionBy("sent_day").parquet(
+        f"{index.root}/_data/batch=2/attempt=astopped"
+    )
+    def got(days, before):
+        return sorted(r["request_id"] for r in index.decided(spark, days, before).collect())
+
+    assert got(["2026-03-02"], 1) == [2]
+    assert got(["2026-03-02"], 3) == [2, 3]
+    assert got(["2026-03-01", "2026-03-02"], 2) == [1, 2, 3]
+    assert index.decided(spark, ["2026-03-05"], 9) is None
