@@ -109,13 +109,17 @@ class DayIndex:
         """Record the keys a batch decided; ``day`` names a column of day text."""
         attempt = "a" + uuid.uuid4().hex
         tagged = keys.select(self.key, F.col(day).alias("sent_day"))
-        tagged.write.partitionBy("sent_day").parquet(f"{self.root}/_data/{BATCH}={batch_id}/{ATTEMPT}={attempt}")
+        # Grouped by day first: one small file per day rather than one per task and day.
+        tagged.repartition("sent_day").write.partitionBy("sent_day").parquet(
+            f"{self.root}/_data/{BATCH}={batch_id}/{ATTEMPT}={attempt}"
+        )
         days = [r["sent_day"] for r in tagged.select("sent_day").distinct().collect()]
-        spark = keys.sparkSession
-        for d in days:
-            spark.createDataFrame([(batch_id, attempt)], _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-                f"{self.root}/{COMMITS}/sent_day={d}"
-            )
+        # One commit record per day touched, all in one write.
+        records = keys.sparkSession.createDataFrame(
+            [(batch_id, attempt, d) for d in days],
+            T.StructType(list(_COMMIT_SCHEMA.fields) + [T.StructField("sent_day", T.StringType(), False)]),
+        )
+        records.coalesce(1).write.mode("append").partitionBy("sent_day").parquet(f"{self.root}/{COMMITS}")
 
     def decided(self, spark: SparkSession, days: list[str], before_batch: int) -> DataFrame | None:
         """Keys committed by batches before ``before_batch`` on the given days."""
