@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from tablefit.llm.batches import ranges
 
 _CACHED = 1 << 20
+_MARK, _JOINED = "~", 500
 
 
 class _Numbers(dict):
@@ -41,6 +42,9 @@ class CachedTokenizer:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._spaces_count = spaces_count
+        # Words with white space of their own begin with it.
+        self._between = f" {_MARK}" if spaces_count else f" {_MARK} "
+        self._mark = self._tokenizer.encode(self._between, add_special_tokens=False).ids[0]
         self._reset()
 
     def _reset(self) -> None:
@@ -53,20 +57,48 @@ class CachedTokenizer:
         word = word[1:]
         return bool(word) and not word[0].isspace() and not word[-1].isspace()
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All words' ids, one word after another, and the number of each word's ids.
+
+        Words are encoded as one text with a mark between them, which costs half
+        as much as a list of short texts.
+        """
+        if not any(_MARK in w for w in words):
+            texts = [self._between.join([*words[i : i + _JOINED], ""]) for i in range(0, len(words), _JOINED)]
+            parts = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            ids = np.concatenate([np.array(e.ids, np.uint32) for e in parts]) if parts else np.zeros(0, np.uint32)
+            marks = ids == self._mark
+            if np.count_nonzero(marks) == len(words):
+                return ids[~marks], np.diff(np.flatnonzero(marks), prepend=-1) - 1
+        each = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.array([i for ids in each for i in ids], np.uint32), np.array([len(ids) for ids in each], np.int64)
+
     def _learn(self) -> None:
         new, self._numbers.new = self._numbers.new, []
         if not new:
             return
         if self._spaces_count:
-            texts = [w[w[0] == "\0" :] if self._plain(w) else "" for w in new]
+            stand = np.array([self._plain(w) for w in new])
+            texts = [w if alone else "" for w, alone in zip(new, stand.tolist(), strict=True)]
+        else:
+            texts = list(new)
+        first = "\0" if self._spaces_count else _MARK
+        rare = [i for i, w in enumerate(new) if _MARK in w or w[:1] == first]
+        for i in rare:
+            texts[i] = ""
+        ids, sizes = self._encode_words(texts)
+        if rare:
+            own, own_sizes = self._encode_words([new[i].removeprefix("\0") if self._spaces_count else new[i] for i in rare])
+            begins = np.cumsum(sizes) - sizes
+            begins[rare] = len(ids) + np.cumsum(own_sizes) - own_sizes
+            sizes[rare] = own_sizes
+            ids = np.concatenate([ids, own])
         else:
-            texts = new
-        ids = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        sizes = np.array([len(i) for i in ids], np.int64)
-        begins = len(self._ids) + np.cumsum(sizes) - sizes
+            begins = np.cumsum(sizes) - sizes
+        begins += len(self._ids)
         if self._spaces_count:
-            sizes[[not self._plain(w) for w in new]] = -1
-        self._ids = np.concatenate([self._ids, np.array([x for i in ids for x in i], np.uint32)])
+            sizes[~stand] = -1
+        self._ids = np.concatenate([self._ids, ids])
         self._begins, self._sizes = np.append(self._begins, begins), np.append(self._sizes, sizes)
 
     def _words(self, text: str) -> list[str]:
