@@ -179,4 +179,5 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = spark.read.parquet(f"{folder}/manifest").withColumn("before", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)))
-    return shards.repartition(F.col("shard")).mapInArrow(_read_shards, "doc_id long, start long, ids binary")
+    # A task for each shard: the few rows of the manifest would else be read as one partition.
+    return shards.repartitionByRange(max(1, shards.count()), "shard").mapInArrow(_read_shards, "doc_id long, start long, ids binary")
