@@ -30,7 +30,8 @@ from tablefit.session import checkpointed
 
 PIECES = 48
 BAND = 1.5
-_SAMPLE = 128  # shingles, about, in the sketch that sifts candidates
+_SAMPLE = 96  # shingles, about, in the sketch that sifts candidates
+_SIFT = ("sift0", "sift1", "sift2")  # its words of 64 bits
 BLOCK = 20_000
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 63, PIECES, dtype=np.uint64)[:, None]
 
@@ -47,7 +48,7 @@ def _bits(least: float) -> tuple[float, float]:
     return (1 - least) / (1 + least), 1 / least
 
 
-def _sketches(shingles: np.ndarray, least: float) -> Iterator[tuple[int, np.ndarray, int, int]]:
+def _sketches(shingles: np.ndarray, least: float) -> Iterator[tuple[int, np.ndarray, list[int]]]:
     """For each size band it belongs to: the band, its pieces' keys and the sifting sketch."""
     apart, larger = _bits(least)
     n = len(shingles)
@@ -71,9 +72,9 @@ def _sketches(shingles: np.ndarray, least: float) -> Iterator[tuple[int, np.ndar
         share = min(1.0, _SAMPLE / BAND ** (band + 1))
         sifted = mix(shingles + np.uint64(band))
         sifted = sifted[(sifted >> np.uint64(11)).astype(np.float64) < share * 2.0**53]
-        one = np.uint64(1) << (sifted & np.uint64(63))
-        high = (sifted >> np.uint64(6) & np.uint64(1)) == 1
-        yield band, keys, int(np.bitwise_xor.reduce(one[high], initial=0)), int(np.bitwise_xor.reduce(one[~high], initial=0))
+        one, word = np.uint64(1) << (sifted & np.uint64(63)), (sifted >> np.uint64(6)) % np.uint64(len(_SIFT))
+        sift = np.array([np.bitwise_xor.reduce(one[word == i], initial=0) for i in range(len(_SIFT))], np.uint64)
+        yield band, keys.view(np.int64), sift.view(np.int64).tolist()
 
 
 def _signatures(words: int, least: float):
@@ -83,12 +84,12 @@ def _signatures(words: int, least: float):
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 shingles = shingle_set(text, words)
                 content = hashlib.md5(shingles.tobytes()).digest()
-                out.append((doc, len(shingles), content, None, None, None, None))
+                out.append((doc, len(shingles), content, None, None, *[None] * len(_SIFT)))
                 if len(shingles):
-                    out += [(doc, None, content, b, k.view(np.int64), *np.array([x, y], np.uint64).view(np.int64).tolist()) for b, k, x, y in _sketches(shingles, least)]
+                    out += [(doc, None, None, band, keys, *sift) for band, keys, sift in _sketches(shingles, least)]
             if out:
-                kinds = (pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.list_(pa.int64()), pa.int64(), pa.int64())
-                names = ["doc_id", "n_shingles", "content", "band", "keys", "high", "low"]
+                kinds = (pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.list_(pa.int64()), *[pa.int64()] * len(_SIFT))
+                names = ["doc_id", "n_shingles", "content", "band", "keys", *_SIFT]
                 yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*out, strict=True), kinds, strict=True)], names)
 
     return rows
@@ -112,13 +113,13 @@ def _candidates(least: float):
             many = np.repeat(ends - starts > 1, ends - starts)
             if not many.any():
                 continue
-            docs, high, low = (numbers(table, c)[many] for c in ("doc_id", "high", "low"))
-            high, low = high.view(np.uint64), low.view(np.uint64)
+            docs = numbers(table, "doc_id")[many]
+            sift = np.stack([numbers(table, c)[many] for c in _SIFT], axis=1)
             bands = numbers(table, "band")[many]
             limit = np.array([_allowed(b, least) for b in range(int(bands.max()) + 1)])[bands]
             starts, ends = runs(key[many])
             hub = np.repeat(starts, ends - starts)
-            near = np.bitwise_count(high ^ high[hub]) + np.bitwise_count(low ^ low[hub]) <= limit
+            near = np.bitwise_count(sift ^ sift[hub]).sum(axis=1) <= limit
             a, b = [docs[hub[near]]], [docs[near]]
             for s, e in zip(*(x[np.add.reduceat(~near, starts) > 0] for x in (starts, ends)), strict=True):
                 left = np.arange(s, e)
@@ -126,7 +127,7 @@ def _candidates(least: float):
                 left = left[1:]
                 while len(left):
                     at = queue.pop() if queue else left[0]
-                    close = np.bitwise_count(high[left] ^ high[at]) + np.bitwise_count(low[left] ^ low[at]) <= limit[at]
+                    close = np.bitwise_count(sift[left] ^ sift[at]).sum(axis=1) <= limit[at]
                     queue += left[close & (left != at)].tolist()
                     a.append(np.full(np.count_nonzero(close), docs[at]))
                     b.append(docs[left[close]])
@@ -197,12 +198,12 @@ def link_similar_documents(docs: DataFrame, words: int = 5, least: float = 0.8,
     than ``block`` is dealt over tasks that each compare two parts of it.
     """
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
-    schema = "doc_id long, n_shingles long, content binary, band int, keys array<long>, high long, low long"
+    schema = "doc_id long, n_shingles long, content binary, band int, keys array<long>" + "".join(f", {c} long" for c in _SIFT)
     signed = checkpointed(texts.mapInArrow(_signatures(words, least), schema))
     sizes = signed.where("n_shingles IS NOT NULL").select("doc_id", "n_shingles", "content")
     heads = sizes.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("head"))
     sketches = signed.where("keys IS NOT NULL").drop("n_shingles", "content").join(heads.selectExpr("head AS doc_id"), "doc_id", "left_semi")
-    keyed = sketches.select(F.explode("keys").alias("key"), "doc_id", "band", "high", "low")
+    keyed = sketches.select(F.explode("keys").alias("key"), "doc_id", "band", *_SIFT)
     near = keyed.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(_candidates(least), "a long, b long")
     blocks = checkpointed(connected_components(near).selectExpr("node AS doc_id", "component AS block"))
     parts = blocks.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("parts"))
