@@ -26,8 +26,9 @@ def _error_aggregates(label: str, prediction: str, suffix: str = "") -> list:
 
 
 def _r2(suffix: str = ""):
+    """Null where all labels are equal, as nothing is left to explain."""
     sst = F.col(f"_var{suffix}") * F.col(f"rows{suffix}")
-    return (F.lit(1.0) - F.col(f"_sse{suffix}") / sst).alias(f"r2{suffix}")
+    return (F.lit(1.0) - F.try_divide(F.col(f"_sse{suffix}"), sst)).alias(f"r2{suffix}")
 
 
 def regression_metrics(scored: DataFrame, label: str = LABEL, prediction: str = PREDICTION) -> DataFrame:
@@ -36,6 +37,11 @@ def regression_metrics(scored: DataFrame, label: str = LABEL, prediction: str =
     return stats.select("rows", "rmse", "mae", _r2())
 
 
+def metrics_by_group(scored: DataFrame, key: str, label: str = LABEL, prediction: str = PREDICTION) -> DataFrame:
+    """Per group: rows, RMSE, MAE and R squared within the group."""
+    return scored.groupBy(key).agg(*_error_aggregates(label, prediction)).select(key, "rows", "rmse", "mae", _r2())
+
+
 def error_by_group(scored: DataFrame, key: str, label: str = LABEL, prediction: str = PREDICTION) -> DataFrame:
     """Per group: scored rows, RMSE and MAE."""
     err = F.col(prediction) - F.col(label)

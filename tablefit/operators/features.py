@@ -13,7 +13,7 @@ without this package:
 
 All four vocabularies are learned in a single aggregation over the training
 rows instead of one pass per indexer.  Only the vocabularies reach the driver,
-and their width is checked first.
+where a fitted indexer keeps them; a learner with a limit checks it first.
 """
 
 from __future__ import annotations
@@ -26,10 +26,6 @@ from pyspark.sql import types as T
 from tablefit.functions.columns import label_text
 from tablefit.schema import CATEGORICAL, CONTINUOUS, FEATURES, INDEX_COLUMNS, KEY, SCALED, UNSCALED
 
-# More labels than this in one categorical input is treated as a data error:
-# vocabularies live in every scoring task, and a forest needs a bin per label.
-MAX_VOCABULARY = 10_000
-
 
 def continuous_assembler(continuous: list[str] = CONTINUOUS) -> VectorAssembler:
     """Continuous inputs to ``unscaled_continuous_features``; NaN fails the job."""
@@ -92,12 +88,12 @@ def vocabulary_table(train: DataFrame, categorical: list[str] = CATEGORICAL) ->
 
 
 def learn_vocabularies(
-    train: DataFrame, categorical: list[str] = CATEGORICAL, max_labels: int = MAX_VOCABULARY
+    train: DataFrame, categorical: list[str] = CATEGORICAL, max_labels: int | None = None
 ) -> dict[str, list[str]]:
     """Labels per input in index order, learned in one pass over training rows.
 
-    Raises naming the input when one has more than ``max_labels`` labels or
-    none at all.
+    Raises naming the input when one has no label or, with ``max_labels``, more
+    than that; labels are counted before any is fetched.
     """
     counts = (
         labels_of(train, categorical)
@@ -105,9 +101,12 @@ def learn_vocabularies(
         .groupBy("column", "label")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    # A bounded fetch: one label past the limit of every input is enough to
-    # tell that some input is too wide.
-    rows = counts.limit(len(categorical) * max_labels + 1).collect()
+    if max_labels is not None:
+        widths = {r["column"]: r["count"] for r in counts.groupBy("column").count().collect()}
+        for c in categorical:
+            if widths.get(c, 0) > max_labels:
+                raise ValueError(f"categorical input {c!r} has {widths[c]} labels, more than the {max_labels} allowed")
+    rows = counts.collect()
     if not rows:
         raise ValueError("no training rows: every row was incomplete or on the validation side")
     found: dict[str, list[tuple[int, str]]] = {c: [] for c in categorical}
@@ -116,8 +115,6 @@ def learn_vocabularies(
     for c in categorical:
         if not found[c]:
             raise ValueError(f"categorical input {c!r} has no labels in the training rows")
-        if len(found[c]) > max_labels:
-            raise ValueError(f"categorical input {c!r} has more than {max_labels} labels")
     return {c: [label for _, label in sorted(found[c], key=lambda t: (-t[0], t[1]))] for c in categorical}
 
 
@@ -133,6 +130,35 @@ def indexer_models(
     ]
 
 
+def scale_rows(train: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` with their continuous inputs divided by the deviation of ``train``."""
+    assembler = continuous_assembler()
+    return continuous_scaler().fit(assembler.transform(train)).transform(assembler.transform(rows))
+
+
+def index_rows(train: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` with category indexes learned on ``train``.
+
+    A label that ``train`` lacks gets the vocabulary's size as its index; the
+    column still declares only the vocabulary's labels as its categories.
+    """
+    vocabularies = learn_vocabularies(train)
+    for indexer in indexer_models(vocabularies, "keep"):
+        rows = indexer.transform(rows)
+    declared = {
+        f"{c}_index": F.col(f"{c}_index").alias(
+            f"{c}_index", metadata={"ml_attr": {"name": f"{c}_index", "type": "nominal", "vals": labels}}
+        )
+        for c, labels in vocabularies.items()
+    }
+    return rows.select(*[declared.get(c, F.col(c)) for c in rows.columns])
+
+
+def assemble_rows(train: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` with the eleven-slot model input, every statistic learned on ``train``."""
+    return feature_assembler().transform(scale_rows(train, index_rows(train, rows)))
+
+
 def scaler_statistics(train: DataFrame, continuous: list[str] = CONTINUOUS) -> DataFrame:
     """Per continuous slot: training rows and the sample standard deviation."""
     stats = train.agg(

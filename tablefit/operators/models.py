@@ -4,9 +4,11 @@ Both chains share the feature stages of :mod:`tablefit.operators.features` and
 are fitted on training rows only, so no validation row changes a fitted value.
 Training rows are persisted (memory, spilling to disk) for the passes the
 scaler and the learners make, and released after the fit; a lost executor
-recomputes its part from the source.  The learners use as many cores as the
-training rows have partitions; callers spread a small source first (see
-:func:`tablefit.functions.partitioning.spread`).
+recomputes its part from the source.
+
+A forest samples rows by their partition and place there.  Its training rows are
+therefore dealt by content to a set number of partitions and sorted, so that the
+same rows give the same forest on any cluster.
 """
 
 from __future__ import annotations
@@ -40,7 +42,11 @@ LINEAR_FEATURES = "linear_features"
 @dataclass(frozen=True)
 class ForestSettings:
     """The forest: 20 trees of depth at most 5 on 32 bins, variance impurity,
-    bootstrap samples at rate 1, a third of the features tried per node."""
+    bootstrap samples at rate 1, a third of the features tried per node.
+
+    ``partitions`` is how many parts the training rows are dealt to: more let
+    more cores take part, and another number gives another forest.
+    """
 
     num_trees: int = 20
     max_depth: int = 5
@@ -48,6 +54,7 @@ class ForestSettings:
     feature_subset: str = "onethird"
     subsampling_rate: float = 1.0
     seed: int = FOREST_SEED
+    partitions: int = 16
 
     def regressor(self) -> RandomForestRegressor:
         return RandomForestRegressor(
@@ -100,15 +107,10 @@ def fit_forest_chain(
     categorical: list[str] = CATEGORICAL,
 ) -> FittedChain:
     """Fit assembler, scaler, the four indexers and the forest on training rows."""
-    cached = train.persist(StorageLevel.MEMORY_AND_DISK)
+    dealt = train.repartition(settings.partitions, *train.columns).sortWithinPartitions(*train.columns)
+    cached = dealt.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        vocabularies = learn_vocabularies(cached, categorical)
-        too_wide = [c for c, labels in vocabularies.items() if len(labels) > settings.max_bins]
-        if too_wide:
-            raise ValueError(
-                f"categorical input {too_wide[0]!r} has {len(vocabularies[too_wide[0]])} labels, "
-                f"more than the forest's {settings.max_bins} bins"
-            )
+        vocabularies = learn_vocabularies(cached, categorical, settings.max_bins)
         stages = [
             continuous_assembler(continuous),
             continuous_scaler(),
@@ -130,17 +132,19 @@ def fit_linear_chain(
 ) -> FittedChain:
     """Fit the least-squares chain: scaled continuous slots plus one indicator
     per label of each input, the label with the largest index left to the
-    intercept.  No penalty; solved through the normal equations."""
+    intercept.  An input with a single label adds no term.  No penalty; solved
+    through the normal equations."""
     cached = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         vocabularies = learn_vocabularies(cached, categorical)
-        index_cols = [f"{c}_index" for c in categorical]
-        onehot_cols = [f"{c}_indicators" for c in categorical]
+        varied = [c for c in categorical if len(vocabularies[c]) > 1]
+        onehot_cols = [f"{c}_indicators" for c in varied]
+        encoders = [OneHotEncoder(inputCols=[f"{c}_index" for c in varied], outputCols=onehot_cols, dropLast=True)] if varied else []
         stages = [
             continuous_assembler(continuous),
             continuous_scaler(),
             *indexer_models(vocabularies),
-            OneHotEncoder(inputCols=index_cols, outputCols=onehot_cols, dropLast=True),
+            *encoders,
             VectorAssembler(inputCols=[SCALED, *onehot_cols], outputCol=LINEAR_FEATURES),
             LinearRegression(
                 featuresCol=LINEAR_FEATURES,

@@ -166,7 +166,10 @@ def top_states(listings: DataFrame, k: int = 10, key: str = "state") -> DataFram
 
 def price_histogram(listings: DataFrame, width: float = PRICE_BUCKET) -> DataFrame:
     """Rows per price bucket of ``width`` dollars; non-finite prices left out."""
-    bucket = (F.floor(F.col("price") / F.lit(width)) * F.lit(width)).cast(T.DoubleType())
+    steps = F.col("price") / F.lit(width)
+    # Doubles from 2 ** 53 on are whole already, and may not fit a long.
+    whole = F.when(F.abs(steps) < F.lit(2.0**53), F.floor(steps).cast(T.DoubleType())).otherwise(steps)
+    bucket = whole * F.lit(width)
     return (
         listings.where(finite("price"))
         .groupBy(bucket.alias("bucket_low"))

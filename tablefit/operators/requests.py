@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablefit.functions.columns import label_text
-from tablefit.operators.evaluate import as_array
+from tablefit.functions.columns import finite, label_text
+from tablefit.operators.evaluate import as_array, metrics_by_group
 from tablefit.operators.features import labels_of
 from tablefit.operators.models import FittedChain
+from tablefit.operators.store import bind_to_signature, input_kinds
 from tablefit.schema import (
     CATEGORICAL,
     CONTINUOUS,
@@ -26,22 +27,20 @@ from tablefit.schema import (
     REQUEST_INPUTS,
 )
 
+BOOKED = "booked_price"
 MISSING = "missing"
 UNSEEN = "unseen"
 
 
 def distinct_requests(requests: DataFrame, key: str = "request_id", arrival: str = "received_at") -> DataFrame:
-    """One row per request, taken from its earliest delivery.
+    """One row per request, with the arrival of its earliest delivery.
 
-    The minimum of a struct led by the arrival time picks the earliest
-    delivery; it is a mergeable aggregate, so copies are combined in each task
-    before the shuffle and a much-repeated request never gathers in one task.
+    Deliveries of a request differ in nothing but their arrival, so they are one
+    group of all other columns, whose least arrival a hash aggregate combines in
+    each task before the shuffle.
     """
-    others = [c for c in requests.columns if c not in (key, arrival)]
-    earliest = F.min(F.struct(F.col(arrival), *[F.col(c) for c in others])).alias("_first")
-    return requests.groupBy(key).agg(earliest).select(
-        *[F.col(key) if c == key else F.col(f"_first.{c}").alias(c) for c in requests.columns]
-    )
+    same = list(dict.fromkeys([key, *[c for c in requests.columns if c != arrival]]))
+    return requests.groupBy(*same).agg(F.min(arrival).alias(arrival)).select(requests.columns)
 
 
 def _checks(df: DataFrame, vocabularies: dict[str, list[str]], inputs: list[str]):
@@ -87,8 +86,12 @@ def scorable(requests: DataFrame, vocabularies: dict[str, list[str]], inputs: li
 
 
 def score_requests(chain: FittedChain, requests: DataFrame) -> DataFrame:
-    """Scorable deliveries with their indexes, features and prediction."""
-    scored = chain.model.transform(scorable(requests, chain.vocabularies))
+    """Scorable deliveries with their indexes, features and prediction.
+
+    The table is checked against the chain's inputs first.
+    """
+    bound = bind_to_signature(requests, input_kinds(chain))
+    scored = chain.model.transform(scorable(bound, chain.vocabularies))
     return scored.select(
         "request_id",
         "received_at",
@@ -103,35 +106,37 @@ def prediction_table(scored: DataFrame, key: str = "request_id") -> DataFrame:
     return scored.groupBy(key).agg(F.min(F.col(PREDICTION)).alias(PREDICTION))
 
 
-def unseen_request_labels(
-    requests: DataFrame, vocabulary: DataFrame, categorical: list[str] = CATEGORICAL
-) -> DataFrame:
-    """Request labels outside the vocabulary: deliveries and distinct requests.
+def unseen_request_labels(requests: DataFrame, vocabularies: dict[str, list[str]]) -> DataFrame:
+    """Request labels outside the vocabularies: deliveries and distinct requests.
 
-    The vocabulary table holds one row per training label; the anti join lets
-    the optimizer broadcast it when it is small.
+    Known labels are dropped by an in-set test inside the scan's tasks, so only
+    the few unknown ones are shuffled.
     """
-    pairs = requests.select(
-        "request_id",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("column"),
-                        label_text(F.col(c), requests.schema[c].dataType).alias("label"),
-                    )
-                    for c in categorical
-                ]
-            )
-        ),
-    ).where(F.col("label").isNotNull())
-    outside = pairs.join(vocabulary.select("column", "label"), ["column", "label"], "left_anti")
+    labels = {c: label_text(F.col(c), requests.schema[c].dataType) for c in vocabularies}
+    unseen = [
+        F.when(~labels[c].isin(known), F.struct(F.lit(c).alias("column"), labels[c].alias("label")))
+        for c, known in vocabularies.items()
+    ]
+    outside = requests.select("request_id", F.inline(F.array_compact(F.array(*unseen))))
     return outside.groupBy("column", "label").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.count_distinct("request_id").alias("requests"),
     )
 
 
+def served_price_error(predictions: DataFrame, requests: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Per UTC day sent: error of the predictions against the prices finally booked.
+
+    A request's outcome is its latest booking record; requests without one, not
+    booked in the end or booked at a price that isn't finite do not count.
+    """
+    outcomes = bookings.groupBy("request_id").agg(F.max_by("booked_price", "recorded_at").alias(BOOKED)).where(finite(BOOKED))
+    sent = requests.groupBy("request_id").agg(F.min_by("sent_at", "received_at").alias("sent_at"))
+    micros = F.floor(F.unix_micros("sent_at") / F.lit(86_400_000_000)).cast(T.IntegerType())
+    compared = predictions.join(outcomes, "request_id").join(sent, "request_id").withColumn("day", F.date_from_unix_date(micros))
+    return metrics_by_group(compared, "day", BOOKED, PREDICTION)
+
+
 def label_shares(df: DataFrame, categorical: list[str] = CATEGORICAL) -> DataFrame:
     """(column, label, share): each label's fraction of the column's non-null values."""
     counts = labels_of(df, categorical).where(F.col("label").isNotNull()).groupBy("column", "label").count()

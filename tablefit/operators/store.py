@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablefit.operators.models import FittedChain
-from tablefit.schema import REQUEST_INPUTS, TEXT_INPUTS
+from tablefit.schema import REQUEST_INPUTS
 
 SIGNATURE = "signature"
 SIGNATURE_SCHEMA = T.StructType(
@@ -48,12 +49,17 @@ def _stage_outputs(stage) -> list[tuple[str, str]]:
     return [(stage.getPredictionCol(), "double")]
 
 
-def signature_rows(model: PipelineModel, inputs: list[str] = REQUEST_INPUTS) -> list[tuple[str, int, str, str]]:
+def input_kinds(chain: FittedChain) -> dict[str, str]:
+    """The inputs a chain was fitted on, in request order, as text or numbers."""
+    order = {c: i for i, c in enumerate(REQUEST_INPUTS)}
+    inputs = sorted(chain.input_types, key=lambda c: order.get(c, len(order)))
+    return {c: "string" if isinstance(chain.input_types[c], T.StringType) else "double" for c in inputs}
+
+
+def signature_rows(chain: FittedChain) -> list[tuple[str, int, str, str]]:
     """(direction, position, field, data_type) for every input and appended column."""
-    rows = [
-        ("input", i, c, "string" if c in TEXT_INPUTS else "double") for i, c in enumerate(inputs)
-    ]
-    outputs = [o for stage in model.stages for o in _stage_outputs(stage)]
+    rows = [("input", i, c, kind) for i, (c, kind) in enumerate(input_kinds(chain).items())]
+    outputs = [o for stage in chain.model.stages for o in _stage_outputs(stage)]
     rows += [("output", i, c, t) for i, (c, t) in enumerate(outputs)]
     return rows
 
@@ -92,7 +98,7 @@ def save_chain(spark: SparkSession, chain: FittedChain, path: str) -> None:
         chain.model.write().save(path)
     except Exception as err:
         raise RuntimeError(f"could not save the model to {path}: {err}") from err
-    rows = signature_rows(chain.model)
+    rows = signature_rows(chain)
     spark.createDataFrame(rows, SIGNATURE_SCHEMA).coalesce(1).write.parquet(f"{path}/{SIGNATURE}")
 
 
@@ -108,17 +114,20 @@ class LoadedChain:
 
 
 def load_chain(spark: SparkSession, path: str) -> LoadedChain:
-    """Restore a saved chain, or fail naming the path."""
+    """Restore a saved chain; ``ModelNotFound`` names a path that holds none."""
     try:
-        model = PipelineModel.load(path)
         signature = [tuple(r) for r in spark.read.parquet(f"{path}/{SIGNATURE}").collect()]
-    except Exception as err:
-        raise ModelNotFound(f"no saved model at {path}: {err}") from err
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise ModelNotFound(f"no saved model at {path}") from err
+    model = PipelineModel.load(path)
     vocabularies = {
         s.getInputCol(): list(s.labels) for s in model.stages if s.__class__.__name__ == "StringIndexerModel"
     }
     kind = "linear" if model.stages[-1].__class__.__name__ == "LinearRegressionModel" else "forest"
-    return LoadedChain(FittedChain(model, vocabularies, {}, kind), signature)
+    types = {f: T.StringType() if t == "string" else T.DoubleType() for d, _, f, t in sorted(signature) if d == "input"}
+    return LoadedChain(FittedChain(model, vocabularies, types, kind), signature)
 
 
 def bind_to_signature(df: DataFrame, input_types: dict[str, str]) -> DataFrame:

@@ -1,9 +1,10 @@
 """Command line for the three jobs: profile an export, train a model, score requests.
 
-    python -m tablefit.plans.cli profile --lines <listing_csv parquet>
-    python -m tablefit.plans.cli train --lines <listing_csv parquet> --model <new path> [--linear]
+    python -m tablefit.plans.cli profile --csv <file or folder>
+    python -m tablefit.plans.cli train --csv <file or folder> --model <new path> [--linear]
     python -m tablefit.plans.cli score --model <path> --requests <price_requests parquet> --out <new path>
 
+``--lines <parquet>`` in place of ``--csv`` reads a table of stored export lines.
 Paths may be on any file system Spark reaches.  The session comes from
 ``spark-submit`` or the environment; nothing here sets a master.
 """
@@ -12,24 +13,34 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tablefit.plans import jobs
 from tablefit.schema import REQUEST_SCHEMA
+from tablefit.sources.csv_lines import read_listing_lines
 from tablefit.sources.tables import conform
 
 
+def _lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.csv:
+        return read_listing_lines(spark, args.csv)
+    return spark.read.parquet(args.lines).select("file", "line_no", "line")
+
+
+def _export_arguments(parser: argparse.ArgumentParser) -> None:
+    export = parser.add_mutually_exclusive_group(required=True)
+    export.add_argument("--csv", help="CSV export file or folder")
+    export.add_argument("--lines", help="Parquet table of export lines")
+
+
 def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
-    lines = spark.read.parquet(args.lines).select("file", "line_no", "line")
-    set_aside = jobs.profile_export(lines).show()
+    set_aside = jobs.profile_export(_lines(spark, args)).show()
     print(f"lines set aside: {set_aside}")
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
-    lines = spark.read.parquet(args.lines).select("file", "line_no", "line")
     fit = jobs.train_linear_from_export if args.linear else jobs.train_forest_from_export
-    trained = fit(spark, lines, args.model)
-    trained.display.show(truncate=False)
+    trained = fit(spark, _lines(spark, args), args.model)
     print(f"model saved to {trained.path}")
 
 
@@ -45,10 +56,10 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tablefit")
     commands = parser.add_subparsers(dest="command", required=True)
     p = commands.add_parser("profile", help="profile a listing export")
-    p.add_argument("--lines", required=True)
+    _export_arguments(p)
     p.set_defaults(run=_profile)
     t = commands.add_parser("train", help="train and save a price model from a listing export")
-    t.add_argument("--lines", required=True)
+    _export_arguments(t)
     t.add_argument("--model", required=True)
     t.add_argument("--linear", action="store_true", help="least squares instead of the forest")
     t.set_defaults(run=_train)

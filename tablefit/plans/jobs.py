@@ -25,7 +25,7 @@ from tablefit.sources.csv_lines import ParsedLines, parse_export_lines
 
 @dataclass(frozen=True)
 class ExportProfile:
-    """What profiling an export produces; every part is a lazy DataFrame."""
+    """What profiling an export produces; every part is computed when asked for."""
 
     parsed: ParsedLines
     rows: DataFrame
@@ -33,7 +33,21 @@ class ExportProfile:
     counts: DataFrame
     description: DataFrame
     preview: DataFrame
-    summary: DataFrame
+
+    @property
+    def summary(self) -> DataFrame:
+        """The per-state summary; ranking it runs the plan below it."""
+        return profile.order_groups_by_size(self.rows)
+
+    def write(self, folder: str) -> None:
+        """Write ``rejects``, ``counts``, ``description``, ``preview`` and
+        ``summary`` to a new folder, parsing the export once."""
+        self.parsed.assessed.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for part in ("rejects", "counts", "description", "preview", "summary"):
+                getattr(self, part).write.parquet(f"{folder}/{part}")
+        finally:
+            self.parsed.assessed.unpersist()
 
     def show(self) -> int:
         """Print counts, preview, description and the ranked summary; return
@@ -68,7 +82,6 @@ def profile_export(lines: DataFrame) -> ExportProfile:
         counts=profile.row_counts(rows),
         description=profile.describe_columns(rows),
         preview=profile.preview_rows(rows),
-        summary=profile.order_groups_by_size(rows),
     )
 
 
@@ -99,6 +112,7 @@ def _train_and_save(
     display = (
         scored.where(has_rooms()).select(KEY, "bedrooms", "bathrooms", LABEL, PREDICTION).orderBy(KEY, LABEL).limit(10)
     )
+    display.show(truncate=False)
     return TrainedModel(chain, model_path, scores, display)
 
 

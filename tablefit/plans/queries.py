@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablefit.functions.columns import has_rooms
-from tablefit.functions.partitioning import spread
 from tablefit.operators import evaluate, features, models, prepare, profile, requests, store
 from tablefit.operators.evaluate import as_array
 from tablefit.operators.models import FEATURE_SOURCES, FittedChain
@@ -49,12 +48,6 @@ def _listings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tables.read_listings(spark, sf_dir)
 
 
-def _model_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Listings for fitting and scoring, spread over all cores if the table
-    arrives in fewer partitions than that."""
-    return spread(tables.read_listings(spark, sf_dir))
-
-
 def _lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tables.read_export_lines(spark, sf_dir)
 
@@ -105,8 +98,10 @@ def ingest_listing_exports(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def profile_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Profile the export: the per-state summary ranked by size."""
-    return jobs.profile_export(_lines(spark, sf_dir)).summary
+    """Profile the export and write every part; the per-state summary ranked by size."""
+    folder = new_run_dir(spark, "export-profile")
+    jobs.profile_export(_lines(spark, sf_dir)).write(folder)
+    return spark.read.parquet(f"{folder}/summary")
 
 
 def cast_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -227,40 +222,28 @@ def assemble_continuous(spark: SparkSession, sf_dir: str) -> DataFrame:
     return features.continuous_array(prepare.complete_cases(_listings(spark, sf_dir)))
 
 
-def _feature_chain(train: DataFrame, handle_invalid: str = "keep") -> FittedChain:
-    """Only the feature stages, fitted on training rows; unseen labels of
-    validation rows get the vocabulary's size as index."""
-    from pyspark.ml import Pipeline
-
-    vocabularies = features.learn_vocabularies(train)
-    stages = [
-        features.continuous_assembler(),
-        features.continuous_scaler(),
-        *features.indexer_models(vocabularies, handle_invalid),
-        features.feature_assembler(),
-    ]
-    return FittedChain(Pipeline(stages=stages).fit(train), vocabularies, {}, "features")
-
-
-def _featurised(spark: SparkSession, sf_dir: str) -> DataFrame:
-    flagged = prepare.train_validation_split(prepare.complete_cases(_model_listings(spark, sf_dir)))
-    chain = _feature_chain(flagged.where(F.col("is_training")))
-    return chain.model.transform(flagged)
+def _flagged(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return prepare.train_validation_split(prepare.complete_cases(_listings(spark, sf_dir)))
 
 
 def scale_continuous(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Continuous inputs divided by their training deviation, all complete rows."""
-    return _featurised(spark, sf_dir).select(KEY, "is_training", as_array(SCALED).alias(SCALED))
+    rows = _flagged(spark, sf_dir)
+    scaled = features.scale_rows(rows.where("is_training"), rows)
+    return scaled.select(KEY, "is_training", as_array(SCALED).alias(SCALED))
 
 
 def index_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Category indexes by training frequency for all complete rows."""
-    return _featurised(spark, sf_dir).select(KEY, "is_training", *INDEX_COLUMNS)
+    rows = _flagged(spark, sf_dir)
+    return features.index_rows(rows.where("is_training"), rows).select(KEY, "is_training", *INDEX_COLUMNS)
 
 
 def assemble_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The eleven-slot model input of all complete rows."""
-    return _featurised(spark, sf_dir).select(KEY, "is_training", as_array(FEATURES).alias(FEATURES))
+    rows = _flagged(spark, sf_dir)
+    assembled = features.assemble_rows(rows.where("is_training"), rows)
+    return assembled.select(KEY, "is_training", as_array(FEATURES).alias(FEATURES))
 
 
 def _training(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -295,7 +278,7 @@ def constant_baseline_rmse(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _fitted(spark: SparkSession, sf_dir: str):
-    complete = prepare.complete_cases(_model_listings(spark, sf_dir))
+    complete = prepare.complete_cases(_listings(spark, sf_dir))
     train, validation = prepare.split(complete)
     return models.fit_forest_chain(train), train, validation, complete
 
@@ -345,7 +328,7 @@ def residual_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def validation_error_by_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Held-out error per state; the state comes along from the listings row."""
-    complete = prepare.complete_cases(_model_listings(spark, sf_dir), extra=["state"])
+    complete = prepare.complete_cases(_listings(spark, sf_dir), extra=["state"])
     train, validation = prepare.split(complete)
     chain = models.fit_forest_chain(train)
     return evaluate.error_by_group(chain.score(validation), "state")
@@ -361,13 +344,13 @@ def suggest_listing_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def linear_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Coefficients of the least-squares price model."""
-    chain = models.fit_linear_chain(prepare.training_rows(_model_listings(spark, sf_dir)))
+    chain = models.fit_linear_chain(prepare.training_rows(_listings(spark, sf_dir)))
     return spark.createDataFrame(models.linear_terms(chain), "term STRING, coefficient DOUBLE")
 
 
 def compare_regressors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Constant mean, least squares and forest on the same held-out rows."""
-    complete = prepare.complete_cases(_model_listings(spark, sf_dir))
+    complete = prepare.complete_cases(_listings(spark, sf_dir))
     train, validation = prepare.split(complete)
     forest = models.fit_forest_chain(train)
     linear = models.fit_linear_chain(train)
@@ -428,8 +411,13 @@ def bind_and_keep(df: DataFrame, loaded: store.LoadedChain) -> DataFrame:
     return store.bind_to_signature(df, loaded.input_types())
 
 
+def _loaded(spark: SparkSession, sf_dir: str) -> FittedChain:
+    _, path = _saved(spark, sf_dir)
+    return store.load_chain(spark, path).chain
+
+
 def _scored_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
-    chain, _, _, _ = _fitted(spark, sf_dir)
+    chain = _loaded(spark, sf_dir)
     deliveries = _requests(spark, sf_dir)
     rejects_path = new_run_dir(spark, "request-rejects")
     requests.request_rejects(deliveries, chain.vocabularies).write.parquet(rejects_path)
@@ -466,8 +454,8 @@ def request_lateness(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def unseen_request_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Request labels the model never saw, with how often they arrive."""
-    vocabulary = features.vocabulary_table(_training(spark, sf_dir))
-    return requests.unseen_request_labels(_requests(spark, sf_dir), vocabulary)
+    vocabularies = features.learn_vocabularies(_training(spark, sf_dir))
+    return requests.unseen_request_labels(_requests(spark, sf_dir), vocabularies)
 
 
 def category_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -510,12 +498,19 @@ def score_saved_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     return result.predictions
 
 
+def served_price_error(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per day sent: how far the saved model's predictions are from the prices booked."""
+    predictions = score_saved_model(spark, sf_dir)
+    bookings = spark.read.parquet(table_path(sf_dir, "bookings"))
+    return requests.served_price_error(predictions, _requests(spark, sf_dir), bookings)
+
+
 # -- streams ----------------------------------------------------------------------
 
 
 def score_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Request deliveries scored as a stream with no state across rows."""
-    chain, _, _, _ = _fitted(spark, sf_dir)
+    chain = _loaded(spark, sf_dir)
     out = new_run_dir(spark, "request-stream")
     scoring.score_request_stream(
         spark, chain, table_path(sf_dir, "price_requests"), f"{out}/predictions", f"{out}/rejects", f"{out}/progress"

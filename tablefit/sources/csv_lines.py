@@ -20,12 +20,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablefit.functions.partitioning import spread
-from tablefit.schema import EXPORT_HEADER, LISTING_FIELDS
+from tablefit.schema import EXPORT_HEADER, LISTING_COLUMNS, LISTING_FIELDS
 
 # One field: a quoted field with doubled quotes inside, an unquoted field that
 # does not start with a quote, or nothing.  Possessive quantifiers keep the
@@ -134,7 +133,6 @@ def parse_export_lines(
     lines: DataFrame,
     fields: list[tuple[str, T.DataType]] = LISTING_FIELDS,
     header: str = EXPORT_HEADER,
-    spread_input: bool = True,
 ) -> ParsedLines:
     """Assess every line of the exports under the declared fields.
 
@@ -145,10 +143,7 @@ def parse_export_lines(
     not parse as its type is a ``bad_value`` reject naming the first such column.
     """
     text = F.col("_text")
-    # Spreading counts the input's partitions, which is free for a scan; a
-    # caller passing a plan with a shuffle spreads its scan itself.
-    source = spread(lines) if spread_input else lines
-    stripped = source.select("file", "line_no", "line", without_cr(F.col("line")).alias("_text"))
+    stripped = lines.select("file", "line_no", "line", without_cr(F.col("line")).alias("_text"))
     typed = text.rlike(typed_record_pattern(fields))
     # A line whose fields all read as their types has the right shape; only the
     # others need the shape test.  A line without quotes splits on every comma.
@@ -204,3 +199,17 @@ def header_report(lines: DataFrame, header: str = EXPORT_HEADER) -> DataFrame:
         F.count_if((F.col("line_no") > 1) & (text == F.lit(header))).alias("header_repeats"),
         F.count_if(text == F.lit("")).alias("blank_lines"),
     )
+
+
+def read_listing_files(spark: SparkSession, path: str) -> DataFrame:
+    """Listing rows of the CSV export at ``path``, one file or a folder of them.
+
+    Header, empty and unreadable lines give no row; a missing path fails by name.
+    """
+    return parse_export_lines(read_listing_lines(spark, path)).rows().select(*LISTING_COLUMNS)
+
+
+def read_listing_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file``, ``line_no`` and ``line`` of CSV export files; numbers ascend within a file."""
+    text = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(path)
+    return text.select(F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 BATCH = "batch"
 ATTEMPT = "attempt"
 COMMITS = "_commits"
+ARRIVAL = "received_at"
 _COMMIT_SCHEMA = T.StructType(
     [T.StructField(BATCH, T.LongType(), False), T.StructField(ATTEMPT, T.StringType(), False)]
 )
@@ -48,7 +49,9 @@ class BatchOutput:
     def _commits(self, spark: SparkSession) -> DataFrame | None:
         try:
             commits = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/{COMMITS}")
-        except AnalysisException:
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         # One attempt per batch; any committed one holds the batch's rows.
         return commits.groupBy(BATCH).agg(F.max(ATTEMPT).alias(ATTEMPT))
@@ -103,14 +106,14 @@ class DayIndex:
     def __init__(self, root: str, key: str = "request_id", key_type: T.DataType = T.LongType()):
         self.root = root.rstrip("/")
         self.key = key
-        self.schema = T.StructType([T.StructField(key, key_type, False)])
+        self.schema = T.StructType([T.StructField(key, key_type, False), T.StructField(ARRIVAL, T.TimestampType())])
 
     def write(self, keys: DataFrame, day: str, batch_id: int) -> None:
         """Record the keys a batch decided; ``day`` names a column of day text."""
         attempt = "a" + uuid.uuid4().hex
-        tagged = keys.select(self.key, F.col(day).alias("sent_day"))
-        # Grouped by day first: one small file per day rather than one per task and day.
-        tagged.repartition("sent_day").write.partitionBy("sent_day").parquet(
+        tagged = keys.select(self.key, ARRIVAL, F.col(day).alias("sent_day"))
+        # Few files per day, but a day that holds most of the batch is split over tasks.
+        tagged.hint("rebalance", "sent_day").write.partitionBy("sent_day").parquet(
             f"{self.root}/_data/{BATCH}={batch_id}/{ATTEMPT}={attempt}"
         )
         days = [r["sent_day"] for r in tagged.select("sent_day").distinct().collect()]
@@ -122,12 +125,14 @@ class DayIndex:
         records.coalesce(1).write.mode("append").partitionBy("sent_day").parquet(f"{self.root}/{COMMITS}")
 
     def decided(self, spark: SparkSession, days: list[str], before_batch: int) -> DataFrame | None:
-        """Keys committed by batches before ``before_batch`` on the given days."""
+        """Keys and arrivals committed by batches before ``before_batch`` on the given days."""
         found = None
         for d in days:
             try:
                 commits = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/{COMMITS}/sent_day={d}")
-            except AnalysisException:
+            except AnalysisException as err:
+                if err.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 continue
             chosen = commits.where(F.col(BATCH) < F.lit(before_batch)).groupBy(BATCH).agg(F.max(ATTEMPT).alias(ATTEMPT))
             paths = [

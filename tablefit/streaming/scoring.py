@@ -10,8 +10,10 @@ written before is overwritten or deleted.
 * :func:`score_request_stream` is stateless: every scorable delivery is scored.
 * :func:`serve_request_stream` answers each request once, from its earliest
   delivery.  Within a batch the earliest delivery is picked by a mergeable
-  aggregate; against earlier batches a request is dropped when it is already
-  in the index of decided requests.  Copies of a request share ``sent_at``, so
+  aggregate; against earlier batches a request is dropped when the index of
+  decided requests has it from the same or an earlier arrival.  A delivery that
+  arrived before the decided one appends a correction, and readers take the
+  earliest.  Copies of a request share ``sent_at``, so
   only the index's folders for the batch's sent days are read.
 """
 
@@ -23,7 +25,7 @@ from pyspark.sql import types as T
 
 from tablefit.operators.models import FittedChain
 from tablefit.operators.requests import distinct_requests, assess_requests
-from tablefit.operators.store import bind_to_signature, load_chain
+from tablefit.operators.store import bind_to_signature, input_kinds, load_chain
 from tablefit.schema import PREDICTION, REQUEST_SCHEMA
 from tablefit.streaming.outputs import BatchOutput, DayIndex, utc_day
 from tablefit.streaming.sources import file_stream
@@ -39,12 +41,21 @@ _RECEIVED = ("received_at", T.TimestampType())
 _PRED = (PREDICTION, T.DoubleType())
 _WHY = [("reason", T.StringType()), ("column", T.StringType())]
 
+# Bounds a batch, whatever the backlog.
+FILES_PER_BATCH = 1000
+
 SCORED = _schema(_ID, _RECEIVED, _PRED)
 SCORED_REJECTS = _schema(_ID, _RECEIVED, *_WHY)
 SERVED = _schema(_ID, _SENT, _RECEIVED, _PRED)
 SERVED_REJECTS = _schema(_ID, _SENT, _RECEIVED, *_WHY)
 
 
+def _earliest(answers: DataFrame) -> DataFrame:
+    """The answer to each request's earliest delivery, without those it corrects."""
+    first = F.min_by(F.struct(*answers.columns), "received_at").alias("_first")
+    return answers.groupBy("request_id").agg(first).select("_first.*")
+
+
 def read_scored(spark: SparkSession, root: str) -> DataFrame:
     """Predictions written by :func:`score_request_stream`."""
     return BatchOutput(root, SCORED).read_all(spark)
@@ -56,13 +67,13 @@ def read_scored_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_served(spark: SparkSession, root: str) -> DataFrame:
-    """Predictions written by :func:`serve_request_stream`."""
-    return BatchOutput(root, SERVED).read_all(spark)
+    """Predictions written by :func:`serve_request_stream`, one per request."""
+    return _earliest(BatchOutput(root, SERVED).read_all(spark))
 
 
 def read_served_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Rejects written by :func:`serve_request_stream`."""
-    return BatchOutput(root, SERVED_REJECTS).read_all(spark)
+    """Rejects written by :func:`serve_request_stream`, one per request."""
+    return _earliest(BatchOutput(root, SERVED_REJECTS).read_all(spark))
 
 
 def _write_decisions(
@@ -84,7 +95,7 @@ def score_request_stream(
     out: str,
     rejects: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> None:
     """Score every delivery found under ``source`` and stop (available-now).
 
@@ -95,6 +106,7 @@ def score_request_stream(
     predictions, set_aside = BatchOutput(out, SCORED), BatchOutput(rejects, SCORED_REJECTS)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = bind_to_signature(batch, input_kinds(chain))
         _write_decisions(assess_requests(batch, chain.vocabularies), chain, predictions, set_aside, batch_id)
 
     query = (
@@ -113,7 +125,7 @@ def serve_request_stream(
     out: str,
     rejects: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> None:
     """Answer each request once, from its earliest delivery, as files arrive.
 
@@ -140,11 +152,15 @@ def serve_request_stream(
             if not days:
                 return
             seen = index.decided(spark, days, batch_id)
-            fresh = firsts if seen is None else firsts.join(seen, "request_id", "left_anti")
+            fresh = firsts
+            if seen is not None:
+                # A delivery that arrived before the answered one corrects the answer's arrival.
+                known = seen.groupBy("request_id").agg(F.min("received_at").alias("_known"))
+                fresh = firsts.join(known, "request_id", "left").where("_known IS NULL OR received_at < _known").drop("_known")
             _write_decisions(
                 assess_requests(fresh.drop("_day"), chain.vocabularies), chain, predictions, set_aside, batch_id
             )
-            index.write(fresh.select("request_id", "_day"), "_day", batch_id)
+            index.write(fresh.select("request_id", "received_at", "_day"), "_day", batch_id)
         finally:
             firsts.unpersist()
 

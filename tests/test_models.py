@@ -209,7 +209,7 @@ def test_signature_refuses_mismatched_tables(spark):
 
 def test_signature_lists_inputs_and_outputs(spark, fitted):
     chain, _, _ = fitted
-    rows = store.signature_rows(chain.model)
+    rows = store.signature_rows(chain)
     outputs = [f for d, _, f, _ in rows if d == "output"]
     assert outputs == ["unscaled_continuous_features", "scaled_continuous_features", *[f"{c}_index" for c in CATEGORICAL], "features", PREDICTION]
     assert len([r for r in rows if r[0] == "input"]) == 11
@@ -274,3 +274,28 @@ def test_forest_predicts_the_mean_of_its_trees(spark, fitted):
     for r in rows:
         mean = sum(tree.predict(r["features"]) for tree in forest.trees) / len(forest.trees)
         assert mean == pytest.approx(r[PREDICTION], rel=1e-12)
+
+
+def test_forest_does_not_depend_on_how_its_rows_are_partitioned(spark, sf001):
+    train = prepare.training_rows(read_listings(spark, sf001))
+    few, many = (models.fit_forest_chain(train.repartition(n)) for n in (2, 7))
+    # The first line of a description names the object.
+    rules = [[t.toDebugString.split("\n", 1)[1] for t in chain.model.stages[-1].trees] for chain in (few, many)]
+    assert rules[0] == rules[1]
+
+
+def test_linear_model_takes_an_input_with_a_single_label(spark, sf001):
+    train = prepare.training_rows(read_listings(spark, sf001)).withColumn("room_type", F.lit("Private room"))
+    terms = [t for t, _ in models.linear_terms(models.fit_linear_chain(train))]
+    assert terms[0] == "intercept" and not [t for t in terms if t.startswith("room_type")]
+
+
+def test_declared_categories_are_the_vocabularys(spark, sf001):
+    rows = prepare.complete_cases(read_listings(spark, sf001))
+    vector = features.assemble_rows(rows, rows).schema["features"].metadata["ml_attr"]["attrs"]["nominal"]
+    assert [len(a["vals"]) for a in vector] == [len(v) for v in features.learn_vocabularies(rows).values()]
+
+
+def test_r_squared_is_null_for_equal_prices(spark):
+    scored = spark.createDataFrame([(80.0, 70.0), (80.0, 90.0)], "price double, price_prediction double")
+    assert evaluate.regression_metrics(scored).first()["r2"] is None

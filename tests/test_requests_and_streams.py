@@ -185,7 +185,7 @@ def test_day_index_reads_only_committed_earlier_batches_of_the_days_asked(spark)
 
     index = DayIndex(new_run_dir(spark, "test-day-index"))
     def rows(pairs):
-        return spark.createDataFrame(pairs, "request_id long, day string")
+        return spark.createDataFrame(pairs, "request_id long, day string").withColumn("received_at", F.lit("2026-03-03").cast("timestamp"))
 
     index.write(rows([(1, "2026-03-01"), (2, "2026-03-02")]), "day", 0)
     # The same batch run again after a stop.
@@ -202,3 +202,31 @@ def test_day_index_reads_only_committed_earlier_batches_of_the_days_asked(spark)
     assert got(["2026-03-02"], 3) == [2, 3]
     assert got(["2026-03-01", "2026-03-02"], 2) == [1, 2, 3]
     assert index.decided(spark, ["2026-03-05"], 9) is None
+
+
+def test_service_takes_the_earliest_delivery_whatever_the_order_of_files(spark, sf001, scratch):
+    # Made-up deliveries: the second file holds the earlier delivery of request 1.
+    model = f"{scratch}/model"
+    save_chain(spark, models.fit_forest_chain(prepare.training_rows(read_listings(spark, sf001))), model)
+    one = read_requests(spark, sf001).where("room_type = 'Private room' AND cancellation_policy = 'flexible'").na.drop().limit(1)
+    sent = one.withColumn("request_id", F.lit(1).cast("long")).withColumn("sent_at", F.lit("2026-03-01 00:00:00").cast("timestamp"))
+    for minute in (9, 2):
+        sent.withColumn("received_at", F.lit(f"2026-03-01 00:0{minute}:00").cast("timestamp")).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        scoring.serve_request_stream(spark, model, f"{scratch}/in", f"{scratch}/out", f"{scratch}/rejects", f"{scratch}/progress", 1)
+    answers = scoring.read_served(spark, f"{scratch}/out").select("request_id", F.minute("received_at").alias("minute")).collect()
+    assert [tuple(r) for r in answers] == [(1, 2)]
+
+
+def test_price_error_uses_each_requests_latest_outcome(spark):
+    # Made-up predictions and bookings: request 2 was cancelled, request 4 never asked for.
+    predictions = spark.createDataFrame([(1, 100.0), (2, 90.0), (3, 50.0)], "request_id long, price_prediction double")
+    asked = spark.createDataFrame([(i, "2026-03-01 10:00:00") for i in (1, 2, 3, 3)], "request_id long, at string").selectExpr(
+        "request_id", "CAST(at AS timestamp) AS sent_at", "CAST(at AS timestamp) AS received_at"
+    )
+    booked = spark.createDataFrame(
+        [(1, 1, 70.0), (1, 2, 110.0), (1, 2, 110.0), (2, 1, 80.0), (2, 2, None), (3, 1, 80.0), (4, 1, 10.0)],
+        "request_id long, recorded_at int, booked_price double",
+    )
+    (row,) = requests.served_price_error(predictions, asked, booked).collect()
+    assert (row["rows"], row["mae"]) == (2, 20.0)
+    assert row["rmse"] == pytest.approx((500.0) ** 0.5) and row["r2"] == pytest.approx(1 - 1000 / 450)
