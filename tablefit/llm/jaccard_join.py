@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablefit.llm.batches import numbers, runs, whole_groups
+from tablefit.llm.batches import numbers, runs, small, whole_groups
 from tablefit.llm.components import connected_components
 from tablefit.llm.hashing import RangeHash, mix, word_units
 from tablefit.session import checkpointed
@@ -79,7 +79,7 @@ def _sketches(shingles: np.ndarray, least: float) -> Iterator[tuple[int, np.ndar
 
 def _signatures(words: int, least: float):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             out = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 shingles = shingle_set(text, words)
@@ -141,7 +141,7 @@ def _candidates(least: float):
 
 def _sets(words: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             sets = [shingle_set(t, words).tobytes() for t in batch.column("text").to_pylist()]
             yield pa.record_batch([batch.column("doc_id"), batch.column("block"), pa.array(sets, pa.binary())], ["doc_id", "block", "shingles"])
 
@@ -153,7 +153,7 @@ def _links(least: float):
     percent = round(least * 100)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "task", 1):
+        for table in whole_groups(small(batches), "task", 1):
             task = numbers(table, "task")
             docs_all, sets_all = numbers(table, "doc_id"), table.column("shingles").to_pylist()
             a, b = [], []

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablefit.llm.batches import numbers, whole_groups
+from tablefit.llm.batches import numbers, small, whole_groups
 from tablefit.llm.hashing import RangeHash, word_units
 from tablefit.llm.recurring import CROWD, covered, recurring_spans, unpack_place
 
@@ -87,7 +87,7 @@ def _located(length: int):
 
 
 def _without_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small(batches):
         rows = []
         for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
             words = text.split()

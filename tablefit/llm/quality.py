@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+from tablefit.llm.batches import small
 from tablefit.llm.hashing import word_units
 
 FEATURES = 192
@@ -68,7 +69,7 @@ def text_statistics(text: bytes) -> np.ndarray:
 
 
 def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small(batches):
         rows = [text_statistics(t) for t in batch.column("text").to_pylist()]
         yield pa.record_batch([batch.column("doc_id"), pa.array(rows, pa.list_(pa.float64()))], ["doc_id", "statistics"])
 

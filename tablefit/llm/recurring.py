@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablefit.llm.batches import small
 from tablefit.llm.hashing import RangeHash, byte_units, word_units
 from tablefit.session import checkpointed
 
@@ -68,7 +69,7 @@ def anchors(units: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.n
 
 def _anchor_rows(split: Callable, length: int, gram: int) -> Callable:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             found = [anchors(split(t), length, gram) for t in batch.column("text").to_pylist()]
             if not found:
                 continue
@@ -94,7 +95,7 @@ def _classified(rows: DataFrame) -> DataFrame:
 
 def _single_windows(units: Callable, length: int) -> Callable:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             for doc, text, places in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "places")), strict=True):
                 first, more, _ = unpack_place(np.array([p["place"] for p in places], np.int64))
                 part = units(text)
@@ -112,7 +113,7 @@ def _single_windows(units: Callable, length: int) -> Callable:
 
 def _parts(cut: Callable, length: int) -> Callable:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             for doc, text, places in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "places")), strict=True):
                 packed = np.array([p["place"] for p in places], np.int64)
                 first, more, _ = unpack_place(packed)

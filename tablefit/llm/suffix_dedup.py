@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablefit.llm.batches import numbers, runs, whole_groups
+from tablefit.llm.batches import numbers, runs, small, whole_groups
 from tablefit.llm.recurring import CROWD, covered, recurring_spans, unpack_place
 
 GRAM = 32
@@ -155,7 +155,7 @@ def _recurring_windows(length: int, gram: int):
 
 
 def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small(batches):
         rows = []
         for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
             gone = covered(spans, len(text))
