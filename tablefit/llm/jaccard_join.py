@@ -32,7 +32,7 @@ PIECES = 48
 BAND = 1.5
 _SAMPLE = 96  # shingles, about, in the sketch that sifts candidates
 _SIFT = ("sift0", "sift1", "sift2")  # its words of 64 bits
-BLOCK = 20_000
+BLOCK = 1_000_000
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 63, PIECES, dtype=np.uint64)[:, None]
 
 
@@ -161,9 +161,11 @@ def _links(least: float):
                 docs = docs_all[s:e]
                 arrays = [np.frombuffer(x, np.uint64) for x in sets_all[s:e]]
                 sizes = np.array([len(x) for x in arrays])
-                _, flat = np.unique(np.concatenate(arrays), return_inverse=True)
+                flat = np.concatenate(arrays)
+                distinct = np.unique(flat)
+                flat = np.searchsorted(distinct, flat).astype(np.int32)
                 begins = np.cumsum(sizes) - sizes
-                marked = np.zeros(flat.max() + 1, np.int64)
+                marked = np.zeros(len(distinct), np.int32)
                 left, queue, left_flat = np.arange(len(docs)), [], flat
                 while len(left):
                     fresh = not queue
@@ -194,8 +196,8 @@ def link_similar_documents(docs: DataFrame, words: int = 5, least: float = 0.8,
     Returns ``doc_id, n_shingles, component_id``, the last being the smallest id
     reachable by links.  Rows without an id are left out; ids must be unique.
 
-    Equal sets are grouped first and stand as one.  A group of candidates larger
-    than ``block`` is dealt over tasks that each compare two parts of it.
+    Equal sets are grouped first and stand as one.  A group of candidates with more
+    than ``block`` shingles is dealt over tasks that each compare two parts of it.
     """
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
     schema = "doc_id long, n_shingles long, content binary, band int, keys array<long>" + "".join(f", {c} long" for c in _SIFT)
@@ -206,7 +208,7 @@ def link_similar_documents(docs: DataFrame, words: int = 5, least: float = 0.8,
     keyed = sketches.select(F.explode("keys").alias("key"), "doc_id", "band", *_SIFT)
     near = keyed.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(_candidates(least), "a long, b long")
     blocks = checkpointed(connected_components(near).selectExpr("node AS doc_id", "component AS block"))
-    parts = blocks.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("parts"))
+    parts = blocks.join(sizes, "doc_id").groupBy("block").agg(F.ceil(F.sum("n_shingles") / block).cast("int").alias("parts"))
     sets = texts.join(blocks, "doc_id").mapInArrow(_sets(words), "doc_id long, block long, shingles binary").join(parts, "block")
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
     dealt = sets.withColumn("part", part).withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))

@@ -74,7 +74,7 @@ def test_repeated_passages_are_cut_as_by_brute_force(spark, texts, crowd):
         assert (got[i]["n_words"], bytes(got[i]["kept"])) == (len(w), b" ".join(a for a, g in zip(w, gone, strict=True) if not g))
 
 
-@pytest.mark.parametrize("block", [20_000, 4])
+@pytest.mark.parametrize("block", [1_000_000, 400])
 def test_similar_documents_link_as_by_brute_force(spark, texts, block):
     sets = []
     for t in texts:
