@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
 from tablefit.llm.batches import small
 from tablefit.llm.hashing import word_units
 
