@@ -1,8 +1,9 @@
 """Link documents whose word shingles largely agree, by parity sketches.
 
-Each document's shingles are XOR-hashed into pieces of 64 bits.  A shingle that
-only one of two documents holds changes one piece, so documents that differ in
-fewer shingles than there are pieces agree on a whole piece.  Sketches are made
+Each document's shingles are XOR-hashed into the pieces of a very wide bit
+sketch, of which 64-bit digests are kept.  A shingle that only one of two
+documents holds changes one piece, so documents that differ in fewer shingles
+than there are pieces agree on a whole piece.  Sketches are made
 per size band, with more pieces than two linked documents of that band can
 differ in, and only documents that share a piece are compared.
 
@@ -60,14 +61,13 @@ def _sketches(shingles: np.ndarray, least: float) -> Iterator[tuple[int, np.ndar
         repeats, kept = -(-PIECES // pieces), min(pieces, PIECES)
         hashes = mix(shingles[None, :] ^ _SEEDS[:repeats])
         piece = ((hashes >> np.uint64(32)) * np.uint64(pieces) >> np.uint64(32)).astype(np.int64)
-        bit = np.uint64(1) << (hashes & np.uint64(63))
         slot = (piece + np.arange(repeats)[:, None] * kept)[piece < kept]
         by = np.argsort(slot, kind="stable")
-        slot, bit = slot[by], bit[piece < kept][by]
+        slot, held = slot[by], hashes[piece < kept][by]
         starts, _ = runs(slot)
         if not len(starts):
             continue
-        parity = np.bitwise_xor.reduceat(bit, starts)
+        parity = np.bitwise_xor.reduceat(held, starts)
         keys = mix(parity ^ mix((slot[starts] + (band + 1) * 4096).astype(np.uint64)))[parity != 0]
         share = min(1.0, _SAMPLE / BAND ** (band + 1))
         sifted = mix(shingles + np.uint64(band))
