@@ -185,11 +185,13 @@ def distinct_listing_rows(listings: DataFrame) -> DataFrame:
 def conflicting_listing_ids(listings: DataFrame, key: str = "id") -> DataFrame:
     """Ids with at least two distinct rows: copies, versions and price range.
 
-    Two aggregations, each partially combined before its shuffle: rows collapse
-    into versions first, then versions into ids, so a hot id never arrives
-    whole in one task.
+    Few ids repeat, so a count per id first leaves only the rows of repeated ids
+    to be compared.  Those collapse into versions, then versions into ids; each
+    step combines before its shuffle, so a hot id never arrives whole in one task.
     """
-    versions = listings.groupBy(*listings.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    repeated = listings.groupBy(F.col(key).alias("_repeated")).count().where("count > 1")
+    rows = listings.join(repeated, F.col(key).eqNullSafe(F.col("_repeated")), "left_semi")
+    versions = rows.groupBy(*listings.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         versions.groupBy(key)
         .agg(
