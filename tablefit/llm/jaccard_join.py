@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tablefit.llm.batches import numbers, runs, small, whole_groups
 from tablefit.llm.components import connected_components
 from tablefit.llm.hashing import RangeHash, mix, word_units
+from tablefit.llm.stored import stored
 from tablefit.session import checkpointed
 
 PIECES = 48
@@ -201,7 +202,7 @@ def link_similar_documents(docs: DataFrame, words: int = 5, least: float = 0.8,
     schema = "doc_id long, n_shingles long, content binary, band int, keys array<long>" + "".join(f", {c} long" for c in _SIFT)
     signed = checkpointed(texts.mapInArrow(_signatures(words, least), schema))
     sizes = signed.where("n_shingles IS NOT NULL").select("doc_id", "n_shingles", "content")
-    heads = sizes.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("head"))
+    heads = stored(sizes.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("head")))
     sketches = signed.where("keys IS NOT NULL").drop("n_shingles", "content").join(heads.selectExpr("head AS doc_id"), "doc_id", "left_semi")
     keyed = sketches.select(F.explode("keys").alias("key"), "doc_id", "band", *_SIFT)
     near = keyed.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(_candidates(least), "a long, b long")

@@ -18,11 +18,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablefit.llm.batches import small
 from tablefit.llm.hashing import RangeHash, byte_units, word_units
+from tablefit.llm.stored import stored
 from tablefit.session import checkpointed
 
 _SEGMENT = 1 << 19
@@ -81,16 +82,18 @@ def _anchor_rows(split: Callable, length: int, gram: int) -> Callable:
 
 
 def _classified(rows: DataFrame) -> DataFrame:
-    """Copies and earliest document of each content, and whether its gram has other contents."""
-    gram, content = Window.partitionBy("gram"), Window.partitionBy("gram", "content")
-    return (
-        rows.withColumn("crowded", F.count(F.lit(1)).over(gram))
-        .withColumn("varied", F.min("content").over(gram) != F.max("content").over(gram))
-        .where("crowded > 1")
-        .withColumn("copies", F.count(F.lit(1)).over(content))
-        .withColumn("earliest", F.min("doc_id").over(content))
-        .withColumn("turn", F.row_number().over(content.orderBy("doc_id", "place")))
+    """Copies and first place of each content, and whether its gram has other contents.
+
+    Counts are combined in every task before they are shuffled, then joined to
+    the rows, so a gram that holds a third of all rows is spread over tasks.
+    Rows whose gram occurs once are left out.
+    """
+    grams = rows.groupBy("gram").agg(F.count(F.lit(1)).alias("crowded"), (F.min("content") != F.max("content")).alias("varied"))
+    shared = checkpointed(rows.join(stored(grams.where("crowded > 1")), "gram"))
+    contents = shared.groupBy("gram", "content").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("earliest"), F.min_by("place", "doc_id").alias("head")
     )
+    return shared.join(stored(contents), ["gram", "content"])
 
 
 def _single_windows(units: Callable, length: int) -> Callable:
@@ -155,7 +158,7 @@ def recurring_spans(
     """
     units, cut = (word_units, cut_words) if by_word else (byte_units, cut_bytes)
     settled = "earliest < doc_id" if later_only else "copies > 1"
-    candidate = "varied AND earliest = doc_id" if later_only else "varied AND turn = 1"
+    candidate = "varied AND earliest = doc_id" if later_only else "varied AND earliest = doc_id AND head = place"
     rows = docs.mapInArrow(_anchor_rows(units, length, gram), ANCHORS)
     kept = checkpointed(
         _classified(rows)
