@@ -154,30 +154,46 @@ def _recurring_windows(length: int, gram: int):
     return rows
 
 
-def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small(batches):
-        rows = []
-        for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
-            gone = covered(spans, len(text))
-            kept = np.frombuffer(text, np.uint8)[~gone].tobytes() if spans else text
-            rows.append((len(text), len(text) - len(kept), int(np.count_nonzero(np.diff(gone, prepend=False) & gone)), kept))
-        columns = [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), (pa.int64(),) * 3 + (pa.binary(),), strict=True)] if rows else []
-        if rows:
-            yield pa.record_batch([batch.column("doc_id"), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
-
-
-def remove_repeated_strings(docs: DataFrame, length: int = 200, gram: int = GRAM, crowd: int = CROWD) -> DataFrame:
+def _with_split_characters(gone: np.ndarray, text: bytes) -> np.ndarray:
+    """The cut bytes and the other bytes of UTF-8 characters that lose some."""
+    begins = (np.frombuffer(text, np.uint8) & 0xC0) != 0x80
+    begins[0] = True
+    starts = np.flatnonzero(begins)
+    return np.repeat(np.logical_or.reduceat(gone, starts), np.diff(starts, append=len(text)))
+
+
+def _without_spans(whole_characters: bool):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small(batches):
+            rows = []
+            for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
+                gone = covered(spans, len(text))
+                if spans and whole_characters:
+                    gone = _with_split_characters(gone, text)
+                kept = np.frombuffer(text, np.uint8)[~gone].tobytes() if spans else text
+                rows.append((len(text), len(text) - len(kept), int(np.count_nonzero(np.diff(gone, prepend=False) & gone)), kept))
+            columns = [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), (pa.int64(),) * 3 + (pa.binary(),), strict=True)] if rows else []
+            if rows:
+                yield pa.record_batch([batch.column("doc_id"), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+
+    return rows
+
+
+def remove_repeated_strings(
+    docs: DataFrame, length: int = 200, gram: int = GRAM, crowd: int = CROWD, whole_characters: bool = False
+) -> DataFrame:
     """Cut every byte that lies in a ``length``-byte string occurring elsewhere too.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Occurrences
     may overlap and may lie in the same document, never across two; all of them
     go, judged on the input texts.  Returns ``doc_id, n_bytes, n_removed,
     n_spans, kept``, one row per document; ``kept`` is binary, since a cut may
-    split a character.  A null text counts as empty; rows without an id are left
+    split a character.  With ``whole_characters`` the rest of a split character
+    goes too, so that ``kept`` stays valid text.  A null text counts as empty; rows without an id are left
     out; ids must be unique.
     """
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
     spans = recurring_spans(texts, length, gram, False, False, _recurring_windows(length, gram), crowd)
     return texts.join(spans, "doc_id", "left").mapInArrow(
-        _without_spans, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+        _without_spans(whole_characters), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )

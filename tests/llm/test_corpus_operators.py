@@ -9,7 +9,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from corpus_pipeline import cut_repeated_strings
 from tablefit.llm import decontamination, html_text, jaccard_join, phrase_dedup, suffix_dedup, token_store, vector_search
 from tablefit.llm.language_id import fit_languages, identify_language
 from tablefit.llm.quality import fit_quality, isotonic, measure_texts, score_quality
@@ -61,6 +63,14 @@ def test_repeated_strings_are_cut_as_by_brute_force(spark, texts, crowd):
         assert got[i]["n_spans"] == sum(g and not p for g, p in zip(gone, [False, *gone], strict=False))
 
 
+def test_cuts_inside_characters_leave_the_other_text(spark):
+    # Made-up texts whose repeat begins and ends within a character: é, è and ũ share single bytes.
+    shared = "".join(random.Random(8).choice("abcdefgh ") for _ in range(250))
+    docs = corpus(spark, [f"before é{shared}é after", f"Before ũ{shared}è After", "é alone"]).where("doc_id IS NOT NULL").withColumn("n_chars", F.length("text"))
+    got = {r["doc_id"]: (r["text"], r["n_chars"]) for r in cut_repeated_strings(spark, docs, "").collect()}
+    assert got == {0: ("before  after", 13), 1: ("Before  After", 13), 2: ("é alone", 7)}
+
+
 @pytest.mark.parametrize("crowd", [20_000, 3])
 def test_repeated_passages_are_cut_as_by_brute_force(spark, texts, crowd):
     split = [re.findall(rb"[^\x20\x09-\x0D]+", (t or "").encode()) for t in texts]
