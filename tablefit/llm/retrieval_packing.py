@@ -21,14 +21,19 @@ from tablefit.llm.token_cache import CachedTokenizer
 WINDOW = 4096
 SHARD_TOKENS = 4_000_000
 SHARD_DOCS = 1 << 16
-QUERY_TERMS = 64
 _K1, _B = 1.2, 0.75
 _BATCH = 64
+_COMMON = 8
+_FIRST = 64
 _PIECES = "doc_id long, start long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
 class InvertedIndex:
-    """BM25 weights of a shard's terms, ordered by term."""
+    """BM25 weights of a shard's terms, ordered by term.
+
+    Terms in more than one of ``_COMMON`` documents also have a row with a weight
+    for every document, which adds up faster than a list of postings.
+    """
 
     def __init__(self, docs: list[np.ndarray]):
         sizes = np.array([len(d) for d in docs])
@@ -42,15 +47,25 @@ class InvertedIndex:
         weight = often * (_K1 + 1) / (often + _K1 * (1 - _B + _B * sizes[self._docs] / sizes.mean()))
         self._weights = weight * np.repeat(self._rarity, self._held)
         self._n = len(docs)
-
-    def nearest(self, query: np.ndarray, unused: np.ndarray) -> np.ndarray:
-        """Unused documents that share one of the query's rarest terms, best first."""
+        common = np.flatnonzero(self._held * _COMMON > len(docs))
+        self._row = np.full(len(self._terms), -1)
+        self._row[common] = np.arange(len(common))
+        self._rows = np.zeros((len(common), len(docs)), np.float32)
+        at = ranges(self._first[common], self._held[common])
+        self._rows[np.repeat(np.arange(len(common)), self._held[common]), self._docs[at]] = self._weights[at]
+
+    def nearest(self, query: np.ndarray, unused: np.ndarray) -> Iterator[int]:
+        """Unused documents that share a term with the query, one of the shard's documents, best first."""
         terms = np.searchsorted(self._terms, np.unique(query))
-        terms = terms[np.argsort(-self._rarity[terms], kind="stable")[:QUERY_TERMS]]
+        rows = self._row[terms]
+        terms = terms[rows < 0]
         at = ranges(self._first[terms], self._held[terms])
-        scores = np.bincount(self._docs[at], self._weights[at], self._n) * unused
-        found = np.flatnonzero(scores)
-        return found[np.argsort(-scores[found], kind="stable")]
+        scores = (np.bincount(self._docs[at], self._weights[at], self._n) + self._rows[rows[rows >= 0]].sum(axis=0)) * unused
+        # A window rarely takes more than the first few, so the others are sorted only when asked for.
+        last = np.partition(scores, -_FIRST)[-_FIRST] if self._n > _FIRST else 0
+        for part in (scores >= last, scores < last):
+            found = np.flatnonzero(part & (scores > 0))
+            yield from found[np.argsort(-scores[found], kind="stable")].tolist()
 
 
 class _Packer:
@@ -87,7 +102,7 @@ class _Packer:
                 if self.sequence != window:
                     break
                 if not asked:
-                    wanted, asked = iter(index.nearest(ids, unused).tolist()), True
+                    wanted, asked = index.nearest(ids, unused), True
                 current = next(wanted, None)
                 if current is None:
                     break

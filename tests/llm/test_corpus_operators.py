@@ -15,7 +15,7 @@ from corpus_pipeline import cut_repeated_strings
 from tablefit.llm import decontamination, html_text, jaccard_join, phrase_dedup, suffix_dedup, token_store, vector_search
 from tablefit.llm.language_id import fit_languages, identify_language
 from tablefit.llm.quality import fit_quality, isotonic, measure_texts, score_quality
-from tablefit.llm.retrieval_packing import pack_documents
+from tablefit.llm.retrieval_packing import InvertedIndex, pack_documents
 from tablefit.llm.token_cache import CachedTokenizer
 from tablefit.session import new_run_dir
 
@@ -169,6 +169,19 @@ def test_cached_ids_are_the_tokenizers(name, spaces):
         assert ids.tolist() == cached._tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_long_documents_are_ranked_by_all_their_terms():
+    draw = np.random.default_rng(7)
+    docs = [np.minimum(draw.zipf(1.3, draw.integers(5, 900)), 3000).astype(np.uint32) for _ in range(300)]
+    counts = np.array([np.bincount(d, minlength=3001) for d in docs])
+    held, sizes = (counts > 0).sum(axis=0), counts.sum(axis=1, keepdims=True)
+    weights = np.log1p((300 - held + 0.5) / (held + 0.5)) * counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * sizes / sizes.mean()))
+    index = InvertedIndex(docs)
+    for seed in np.argsort(-(counts > 0).sum(axis=1))[:20]:
+        unused = np.arange(300) != seed
+        scores = weights[:, counts[seed] > 0].sum(axis=1) * unused
+        assert np.allclose(scores[list(index.nearest(docs[seed], unused))], np.sort(scores[scores > 0])[::-1], rtol=1e-5)
+
+
 def test_packed_pieces_cover_every_id_once(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = pack_documents(corpus(spark, texts).where("doc_id IS NOT NULL").coalesce(1), path, window=64, shard_tokens=3000).collect()
