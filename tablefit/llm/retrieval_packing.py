@@ -1,7 +1,7 @@
 """Pack documents into training windows together with documents like them.
 
-Each shard of documents gets a BM25 inverted index over token ids.  A window
-starts with a seed document and is filled with the unused documents that the
+Documents with like terms are dealt to the same shard, and each shard gets a BM25
+inverted index over token ids, weighted by the whole corpus.  A window starts with a seed document and is filled with the unused documents that the
 index ranks nearest to the seed.  A document that doesn't fit is cut, and its
 rest seeds the next window, so only a task's last window has room left.
 """
@@ -14,17 +14,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from tablefit.llm.batches import ranges, runs
+from tablefit.llm.batches import numbers, ranges, runs
+from tablefit.llm.related_shards import Projection, ShardTree, TermWeights
+from tablefit.llm.stored import stored
 from tablefit.llm.token_cache import CachedTokenizer
 
 WINDOW = 4096
 SHARD_TOKENS = 4_000_000
 SHARD_DOCS = 1 << 16
-_K1, _B = 1.2, 0.75
 _BATCH = 64
 _COMMON = 8
 _FIRST = 64
+_SAMPLE, _SAMPLE_SHARD = 1 << 18, 200
 _PIECES = "doc_id long, start long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -35,17 +38,10 @@ class InvertedIndex:
     for every document, which adds up faster than a list of postings.
     """
 
-    def __init__(self, docs: list[np.ndarray]):
-        sizes = np.array([len(d) for d in docs])
-        pairs = np.sort(np.repeat(np.arange(len(docs), dtype=np.uint64), sizes) | np.concatenate(docs).astype(np.uint64) << np.uint64(16))
-        starts, ends = runs(pairs)
-        self._docs = (pairs[starts] & np.uint64(SHARD_DOCS - 1)).astype(np.int64)
-        terms, often = (pairs[starts] >> np.uint64(16)).astype(np.int64), ends - starts
+    def __init__(self, docs: list[np.ndarray], weights: TermWeights):
+        terms, self._docs, self._weights = weights.postings(docs)
         first, last = runs(terms)
         self._terms, self._first, self._held = terms[first], first, last - first
-        self._rarity = np.log1p((len(docs) - self._held + 0.5) / (self._held + 0.5))
-        weight = often * (_K1 + 1) / (often + _K1 * (1 - _B + _B * sizes[self._docs] / sizes.mean()))
-        self._weights = weight * np.repeat(self._rarity, self._held)
         self._n = len(docs)
         common = np.flatnonzero(self._held * _COMMON > len(docs))
         self._row = np.full(len(self._terms), -1)
@@ -74,8 +70,8 @@ class _Packer:
     def __init__(self, task: int, window: int):
         self.sequence, self.used, self.window = task << 32, 0, window
 
-    def fill(self, shard: list[tuple[int, np.ndarray]]) -> Iterator[tuple]:
-        index, unused, next_seed = InvertedIndex([ids for _, ids in shard]), np.ones(len(shard), bool), 0
+    def fill(self, shard: list[tuple[int, np.ndarray]], weights: TermWeights) -> Iterator[tuple]:
+        index, unused, next_seed = InvertedIndex([ids for _, ids in shard], weights), np.ones(len(shard), bool), 0
         seed, begin = None, 0
         while True:
             if seed is None:
@@ -110,35 +106,95 @@ class _Packer:
                 ids, begin = shard[current][1], 0
 
 
-def _pieces(tokenizer: str, end_id: int, window: int, shard_tokens: int):
+def _token_ids(tokenizer: str, end_id: int, terms: int, kind: str):
+    """Each document's ids; a task's last row counts the documents that hold each term, and all ids."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, counts = CachedTokenizer(tokenizer, spaces_count=False), np.zeros(terms + 1, np.int64)
+        schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary()), ("counts", pa.list_(pa.int64()))])
+        for batch in batches:
+            for start in range(0, batch.num_rows, _BATCH):
+                part = batch.slice(start, _BATCH)
+                found = [np.append(ids, np.uint32(end_id)) for ids in encoder.encode(part.column("text").to_pylist())]
+                holds = np.zeros((len(found), terms), bool)
+                holds[np.repeat(np.arange(len(found)), [len(ids) for ids in found]), np.concatenate(found)] = True
+                counts[:-1] += np.count_nonzero(holds, axis=0)
+                counts[-1] += sum(map(len, found))
+                binary = pa.array([ids.astype(kind).tobytes() for ids in found], pa.binary())
+                yield pa.record_batch([part.column("doc_id"), binary, pa.nulls(len(found), schema.field("counts").type)], schema=schema)
+        yield pa.record_batch([pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([counts], schema.field("counts").type)], schema=schema)
+
+    return rows
+
+
+def _documents(batch: pa.RecordBatch, kind: str) -> list[np.ndarray]:
+    return [np.frombuffer(ids, kind) for ids in batch.column("ids").to_pylist()]
+
+
+def _vectors(weights: TermWeights, kind: str):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        project = Projection(weights)
+        for batch in batches:
+            for start in range(0, batch.num_rows, _BATCH):
+                docs = _documents(batch.slice(start, _BATCH), kind)
+                yield pa.record_batch([pa.array([v.tobytes() for v in project(docs)]), pa.array([len(d) for d in docs], pa.int64())], ["vector", "size"])
+
+    return rows
+
+
+def _dealt(weights: TermWeights, tree: ShardTree, kind: str):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        project = Projection(weights)
+        for batch in batches:
+            for start in range(0, batch.num_rows, _BATCH):
+                part = batch.slice(start, _BATCH)
+                ids = part.column("doc_id").fill_null(0).to_numpy()
+                shards = tree.shards(project(_documents(part, kind)), ids)
+                yield pa.record_batch([part.column("doc_id"), part.column("ids"), pa.array(shards)], ["doc_id", "ids", "shard"])
+
+    return rows
+
+
+def _pieces(weights: TermWeights, window: int, kind: str):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, packer = CachedTokenizer(tokenizer, spaces_count=False), _Packer(TaskContext.get().partitionId(), window)
+        packer = _Packer(TaskContext.get().partitionId(), window)
         names = ["doc_id", "start", "doc_tokens", "sequence_id", "offset", "ids"]
 
         def packed() -> Iterator[pa.RecordBatch]:
-            found = list(packer.fill(shard))
+            found = list(packer.fill(shard, weights))
             for at in range(0, len(found), 4096):
                 columns = zip(*found[at : at + 4096], strict=True)
                 yield pa.record_batch([pa.array(x, pa.binary() if n == "ids" else pa.int64()) for n, x in zip(names, columns, strict=True)], names)
 
-        shard, held = [], 0
+        shard, current = [], None
         for batch in batches:
-            for start in range(0, batch.num_rows, _BATCH):
-                texts, docs = (batch.column(c).slice(start, _BATCH).to_pylist() for c in ("text", "doc_id"))
-                for doc, ids in zip(docs, encoder.encode(texts), strict=True):
-                    shard.append((doc, np.append(ids, np.uint32(end_id))))
-                    held += len(ids) + 1
-                if held >= shard_tokens or len(shard) > SHARD_DOCS - _BATCH:
+            docs = list(zip(batch.column("doc_id").to_pylist(), _documents(batch, kind), strict=True))
+            shards = numbers(batch, "shard")
+            for start, end in zip(*runs(shards), strict=True):
+                if shard and shards[start] != current:
                     yield from packed()
-                    shard, held = [], 0
+                    shard = []
+                current = shards[start]
+                shard += docs[start:end]
         if shard:
             yield from packed()
 
     return rows
 
 
+def _shard_tree(tokens: DataFrame, weights: TermWeights, kind: str, docs: int, shards: int) -> ShardTree:
+    """Learn from at most ``_SAMPLE`` documents, which the driver receives as short vectors."""
+    if shards == 1:
+        return ShardTree.learn(np.zeros((0, 1)), np.zeros(0), 1)
+    share = min(1.0, min(_SAMPLE, _SAMPLE_SHARD * shards) / docs)
+    sample = tokens.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    found = sample.select("ids").mapInArrow(_vectors(weights, kind), "vector binary, size long").toPandas()
+    vectors = np.frombuffer(b"".join(found["vector"]), np.float32).reshape(len(found), -1)
+    return ShardTree.learn(vectors, found["size"].to_numpy(), shards)
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, window: int = WINDOW, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """Lay every text's token ids into sequences of at most ``window`` ids.
 
@@ -149,8 +205,22 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, window: int
     ``sequence_id``, ``offset`` there and ``ids`` (binary, little-endian unsigned
     32-bit integers).  Each id lies in exactly one piece.
 
-    Tasks pack their own input partition in shards of about ``shard_tokens`` ids,
-    without a shuffle.
+    Texts are encoded once and their ids stored.  Shards hold about
+    ``shard_tokens`` ids; a document only finds neighbours in its own.
     """
+    terms = max(Tokenizer.from_file(tokenizer).get_vocab_size(), end_id + 1)
+    kind = "<u2" if terms <= 1 << 16 else "<u4"
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInArrow(_pieces(tokenizer, end_id, window, shard_tokens), _PIECES)
+    rows = stored(texts.mapInArrow(_token_ids(tokenizer, end_id, terms, kind), "doc_id long, ids binary, counts array<long>"))
+    counts = np.zeros(terms + 1, np.int64)
+    for term, n in rows.select(F.posexplode("counts").alias("term", "n")).where("n > 0").groupBy("term").agg(F.sum("n")).collect():
+        counts[term] = n
+    n_docs, n_ids = int(counts[end_id]), int(counts[-1])
+    weights = TermWeights.of(counts[:-1], n_docs, n_ids)
+    shards = max(1, round(n_ids / shard_tokens), -(-n_docs // SHARD_DOCS))
+    tokens = rows.where("ids IS NOT NULL").select("doc_id", "ids")
+    tree = _shard_tree(tokens, weights, kind, n_docs, shards)
+    tasks = max(1, min(shards, tokens.rdd.getNumPartitions()))
+    dealt = tokens.mapInArrow(_dealt(weights, tree, kind), "doc_id long, ids binary, shard long")
+    by_task = dealt.repartitionById(tasks, F.expr(f"CAST(shard * {tasks} DIV {shards} AS int)")).sortWithinPartitions("shard", "doc_id")
+    return by_task.mapInArrow(_pieces(weights, window, kind), _PIECES)

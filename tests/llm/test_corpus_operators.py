@@ -15,6 +15,7 @@ from corpus_pipeline import cut_repeated_strings
 from tablefit.llm import decontamination, html_text, jaccard_join, phrase_dedup, suffix_dedup, token_store, vector_search
 from tablefit.llm.language_id import fit_languages, identify_language
 from tablefit.llm.quality import fit_quality, isotonic, measure_texts, score_quality
+from tablefit.llm.related_shards import TermWeights
 from tablefit.llm.retrieval_packing import InvertedIndex, pack_documents
 from tablefit.llm.token_cache import CachedTokenizer
 from tablefit.session import new_run_dir
@@ -175,7 +176,7 @@ def test_long_documents_are_ranked_by_all_their_terms():
     counts = np.array([np.bincount(d, minlength=3001) for d in docs])
     held, sizes = (counts > 0).sum(axis=0), counts.sum(axis=1, keepdims=True)
     weights = np.log1p((300 - held + 0.5) / (held + 0.5)) * counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * sizes / sizes.mean()))
-    index = InvertedIndex(docs)
+    index = InvertedIndex(docs, TermWeights.of(held, 300, sizes.sum()))
     for seed in np.argsort(-(counts > 0).sum(axis=1))[:20]:
         unused = np.arange(300) != seed
         scores = weights[:, counts[seed] > 0].sum(axis=1) * unused
@@ -199,6 +200,19 @@ def test_packed_pieces_cover_every_id_once(spark, texts):
     assert sorted(fills)[1:] == [64] * (len(fills) - 1)
 
 
+def test_related_documents_meet_wherever_they_lie_in_the_input(spark):
+    # Made-up documents of 40 topics in turn, so that no 30 neighbours in the input share one.
+    draw = random.Random(9)
+    topics = [["".join(draw.choice("abcdefghiklmnoprstu") for _ in range(7)) for _ in range(12)] for _ in range(40)]
+    docs = corpus(spark, [" ".join(draw.choices(topics[i % 40], k=30)) for i in range(800)]).where("doc_id IS NOT NULL")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    windows = {}
+    for p in pack_documents(docs.coalesce(1).sortWithinPartitions("doc_id"), path, window=512, shard_tokens=3000).collect():
+        windows.setdefault(p["sequence_id"], []).append((p["offset"], p["doc_id"] % 40))
+    beside = [a[1] == b[1] for w in windows.values() for a, b in zip(sorted(w), sorted(w)[1:], strict=False)]
+    assert np.mean(beside) > 0.6
+
+
 def test_page_text(spark):
     # A made-up page with the parts that are not its article.
     page = (
