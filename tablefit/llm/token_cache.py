@@ -2,8 +2,9 @@
 
 Both kinds of tokenizer split a text before merging, and never merge across a
 single space or line break between two words.  A text therefore encodes to its
-words' ids, one after another.  Texts with other runs of white space are encoded
-whole, so the ids are always those of the library.
+words' ids, one after another.  Texts with other runs of white space, or with one
+of the file's special tokens, are encoded whole, so the ids are always those of the
+library.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ class CachedTokenizer:
     def __init__(self, path: str, spaces_count: bool):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._spaces_count = spaces_count
         # Words with white space of their own begin with it.
         self._between = f" {_MARK}" if spaces_count else f" {_MARK} "
@@ -112,13 +113,14 @@ class CachedTokenizer:
         if len(self._numbers) > _CACHED:
             self._reset()
         number = self._numbers.__getitem__
-        words = [self._words(t) for t in texts]
+        whole = [any(s in t for s in self._special) for t in texts]
+        words = [[] if w else self._words(t) for t, w in zip(texts, whole, strict=True)]
         numbers = [np.fromiter(map(number, w), np.int64, len(w)) for w in words]
         self._learn()
         found = []
-        for text, own in zip(texts, numbers, strict=True):
+        for text, own, alone in zip(texts, numbers, whole, strict=True):
             sizes = self._sizes[own]
-            if len(sizes) and sizes.min() < 0:
+            if alone or len(sizes) and sizes.min() < 0:
                 found.append(np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32))
             else:
                 found.append(self._ids[ranges(self._begins[own], sizes)])

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from corpus_pipeline import cut_repeated_strings
 from tablefit.llm import decontamination, html_text, jaccard_join, phrase_dedup, suffix_dedup, token_store, vector_search
@@ -151,7 +152,7 @@ def test_stored_ids_round_trip(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     folder = new_run_dir(spark, "test-tokens")
     token_store.write_tokens(corpus(spark, texts), folder, path)
-    tokenizer, start = CachedTokenizer(path, True)._tokenizer, 0
+    tokenizer, start = Tokenizer.from_file(path), 0
     for row in token_store.read_tokens(spark, folder).orderBy("doc_id").collect():
         ids = np.frombuffer(row["ids"], "<u4").tolist()
         assert (row["start"], ids) == (start, [*tokenizer.encode(texts[row["doc_id"]] or "", add_special_tokens=False).ids, 0])
@@ -163,11 +164,12 @@ def test_stored_ids_round_trip(spark, texts):
 
 @pytest.mark.parametrize(("name", "spaces"), [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
 def test_cached_ids_are_the_tokenizers(name, spaces):
-    cached, draw = CachedTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name), spaces), random.Random(5)
+    path, draw = os.path.join(os.environ["TOKENIZER_DIR"], name), random.Random(5)
+    cached, tokenizer = CachedTokenizer(path, spaces), Tokenizer.from_file(path)
     parts = ["a", "the", "Σ", "é", " ", "  ", "\n", "\t", " ~", "'s", "!", "12", "<|endoftext|>", "\0", "\1", "漢字", ".", "\r\n", "\x1c", "İ", " of", ". "]
     made = ["".join(draw.choice(parts) for _ in range(draw.randint(0, 12))) for _ in range(3000)]
     for text, ids in zip(made, cached.encode(made), strict=True):
-        assert ids.tolist() == cached._tokenizer.encode(text, add_special_tokens=False).ids
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_long_documents_are_ranked_by_all_their_terms():
@@ -186,7 +188,7 @@ def test_long_documents_are_ranked_by_all_their_terms():
 def test_packed_pieces_cover_every_id_once(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = pack_documents(corpus(spark, texts).where("doc_id IS NOT NULL").coalesce(1), path, window=64, shard_tokens=3000).collect()
-    encode, by_doc, by_sequence = CachedTokenizer(path, False)._tokenizer.encode, {}, {}
+    encode, by_doc, by_sequence = Tokenizer.from_file(path).encode, {}, {}
     for p in pieces:
         by_doc.setdefault(p["doc_id"], []).append((p["start"], np.frombuffer(p["ids"], "<u4").tolist()))
         by_sequence.setdefault(p["sequence_id"], []).append((p["offset"], len(p["ids"]) // 4))
