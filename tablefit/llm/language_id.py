@@ -25,13 +25,13 @@ BUCKETS = 4096
 AMBIGUOUS = 0.9
 UNKNOWN = "und"
 _GRAMS = (1, 2, 3)
-_LETTER = np.array([chr(c).isalpha() for c in range(0x10000)])
+_LETTER = np.array([chr(c).isalpha() for c in range(0x110000)])
 
 
 def gram_counts(text: str) -> np.ndarray | None:
     """Hashed counts of the letter n-grams within words; None without any letter."""
     codes = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-    letters = np.where(codes < len(_LETTER), _LETTER[np.minimum(codes, len(_LETTER) - 1)], True)
+    letters = _LETTER[codes]
     if not letters.any():
         return None
     units = np.where(letters, codes, 32).astype(np.uint64)

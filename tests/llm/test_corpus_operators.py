@@ -232,9 +232,9 @@ def test_language_of_held_out_and_odd_texts(spark):
     draw = random.Random(3)
     say = lambda parts: " ".join("".join(draw.choice(parts) for _ in range(3)) for _ in range(12))
     rows = [(i, say(["ka", "lo", "mi"]) if i % 2 else say(["sch", "en", "ü"]), ("x", "y")[i % 2]) for i in range(80)]
-    docs = spark.createDataFrame(rows + [(90, None, "x"), (91, "12 !?", None), (92, "", "y")], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame(rows + [(90, None, "x"), (91, "12 !?", None), (92, "", "y"), (93, "😀 🎉🎉", None)], "doc_id long, text string, lang string")
     found = {r["doc_id"]: r for r in identify_language(docs, fit_languages(docs.where("doc_id < 40"))).collect()}
-    assert [found[i]["lang_pred"] for i in (90, 91, 92)] == ["und"] * 3
+    assert [found[i]["lang_pred"] for i in (90, 91, 92, 93)] == ["und"] * 4
     assert all(found[i]["lang_pred"] == ("x", "y")[i % 2] for i in range(40, 80))
     with pytest.raises(ValueError, match="no labelled text"):
         fit_languages(docs.where("lang IS NULL"))
