@@ -18,6 +18,7 @@ from tablefit.llm.language_id import fit_languages, identify_language
 from tablefit.llm.phrase_dedup import remove_repeated_passages
 from tablefit.llm.quality import fit_quality, measure_texts, score_quality
 from tablefit.llm.retrieval_packing import pack_documents
+from tablefit.llm.simhash import link_near_fingerprints
 from tablefit.llm.suffix_dedup import remove_repeated_strings
 from tablefit.llm.token_store import read_tokens, write_tokens
 from tablefit.llm.vector_search import nearest_vectors
@@ -109,3 +110,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by 85 percent or more of their four-word shingles."""
     return link_similar_documents(table(spark, folder, "documents"), words=4, least=0.85)
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in at most two bits."""
+    return link_near_fingerprints(table(spark, folder, "documents"))
