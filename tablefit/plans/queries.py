@@ -28,7 +28,7 @@ from tablefit.schema import (
     SCALED,
 )
 from tablefit.session import new_run_dir, table_path
-from tablefit.sources import csv_lines, ingest, tables
+from tablefit.sources import csv_lines, ingest, merge, tables
 from tablefit.streaming import scoring, summary
 
 # Two sample requests for checking that a restored model scores as it did
@@ -94,6 +94,15 @@ def ingest_listing_exports(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store_paths.rows(spark)
 
 
+def merge_listing_exports(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The current row of every listing after loading the export files in two
+    loads, dealt by name, as files arrive out of order."""
+    table = merge.CurrentListings(new_run_dir(spark, "current-listings"))
+    for load in (0, 1):
+        merge.merge_exports(spark, _lines(spark, sf_dir).where(F.crc32(F.col("file").cast("binary")) % 2 == load), table)
+    return table.rows(spark)
+
+
 # -- profiling ---------------------------------------------------------------
 
 
