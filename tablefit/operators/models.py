@@ -7,8 +7,8 @@ scaler and the learners make, and released after the fit; a lost executor
 recomputes its part from the source.
 
 A forest samples rows by their partition and place there.  Its training rows are
-therefore dealt by content to a set number of partitions and sorted, so that the
-same rows give the same forest on any cluster.
+therefore dealt by content to a number of partitions that follows from how many rows
+there are, and sorted, so that the same rows give the same forest on any cluster.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ from tablefit.operators.features import (
 from tablefit.schema import CATEGORICAL, CONTINUOUS, FEATURES, LABEL, PREDICTION, SCALED
 
 FOREST_SEED = 42
+LEAST_PARTS = 16
 LINEAR_FEATURES = "linear_features"
 
 
@@ -44,8 +45,8 @@ class ForestSettings:
     """The forest: 20 trees of depth at most 5 on 32 bins, variance impurity,
     bootstrap samples at rate 1, a third of the features tried per node.
 
-    ``partitions`` is how many parts the training rows are dealt to: more let
-    more cores take part, and another number gives another forest.
+    Training rows are dealt to one part per ``rows_per_part`` of them, 16 at least:
+    more parts let more cores take part, and another number gives another forest.
     """
 
     num_trees: int = 20
@@ -54,7 +55,7 @@ class ForestSettings:
     feature_subset: str = "onethird"
     subsampling_rate: float = 1.0
     seed: int = FOREST_SEED
-    partitions: int = 16
+    rows_per_part: int = 1_000_000
 
     def regressor(self) -> RandomForestRegressor:
         return RandomForestRegressor(
@@ -74,12 +75,13 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class FittedChain:
-    """A fitted chain with the vocabularies and input types it was fitted on."""
+    """A fitted chain with the vocabularies, input types and number of rows it was fitted on."""
 
     model: PipelineModel
     vocabularies: dict[str, list[str]]
     input_types: dict[str, T.DataType] = field(default_factory=dict)
     kind: str = "forest"
+    training_rows: int | None = None
 
     def known_labels(self, df: DataFrame) -> Column:
         """True where every categorical input of a row is in its vocabulary."""
@@ -100,29 +102,57 @@ class FittedChain:
         return [s for s in self.model.stages if s.__class__.__name__ == "StringIndexerModel"]
 
 
-def fit_forest_chain(
+def _dealt(train: DataFrame, settings: ForestSettings) -> tuple[DataFrame, int]:
+    """Training rows dealt by content, persisted, and their number."""
+    source = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = source.count()
+        parts = max(LEAST_PARTS, -(-rows // settings.rows_per_part))
+        dealt = source.repartition(parts, *train.columns).sortWithinPartitions(*train.columns)
+        dealt = dealt.persist(StorageLevel.MEMORY_AND_DISK)
+        dealt.count()
+    finally:
+        source.unpersist()
+    return dealt, rows
+
+
+def fit_forest_chains(
     train: DataFrame,
-    settings: ForestSettings = ForestSettings(),
+    candidates: list[ForestSettings],
     continuous: list[str] = CONTINUOUS,
     categorical: list[str] = CATEGORICAL,
-) -> FittedChain:
-    """Fit assembler, scaler, the four indexers and the forest on training rows."""
-    dealt = train.repartition(settings.partitions, *train.columns).sortWithinPartitions(*train.columns)
-    cached = dealt.persist(StorageLevel.MEMORY_AND_DISK)
+) -> list[FittedChain]:
+    """One chain per candidate, all with the same assembler, scaler and indexers.
+
+    These are learned once, and every forest learns from the same dealt rows; each chain
+    is the one that its settings would give alone.  The candidates must deal rows alike.
+    """
+    cached, rows = _dealt(train, candidates[0])
     try:
-        vocabularies = learn_vocabularies(cached, categorical, settings.max_bins)
+        vocabularies = learn_vocabularies(cached, categorical, min(c.max_bins for c in candidates))
         stages = [
             continuous_assembler(continuous),
             continuous_scaler(),
             *indexer_models(vocabularies),
             feature_assembler([f"{c}_index" for c in categorical]),
-            settings.regressor(),
         ]
-        model = Pipeline(stages=stages).fit(cached)
+        features = Pipeline(stages=stages).fit(cached)
+        ready = features.transform(cached)
+        forests = [c.regressor().fit(ready) for c in candidates]
     finally:
         cached.unpersist()
     types = {f.name: f.dataType for f in train.schema.fields if f.name in (*continuous, *categorical)}
-    return FittedChain(model, vocabularies, types, "forest")
+    return [FittedChain(PipelineModel([*features.stages, f]), vocabularies, types, "forest", rows) for f in forests]
+
+
+def fit_forest_chain(
+    train: DataFrame,
+    settings: ForestSettings = ForestSettings(),
+    continuous: list[str] = CONTINUOUS,
+    categorical: list[str] = CATEGORICAL,
+) -> FittedChain:
+    """Fit assembler, scaler, the four indexers and the forest on training rows."""
+    return fit_forest_chains(train, [settings], continuous, categorical)[0]
 
 
 def fit_linear_chain(
@@ -132,10 +162,12 @@ def fit_linear_chain(
 ) -> FittedChain:
     """Fit the least-squares chain: scaled continuous slots plus one indicator
     per label of each input, the label with the largest index left to the
-    intercept.  An input with a single label adds no term.  No penalty; solved
-    through the normal equations."""
+    intercept.  An input with a single label adds no term.  No penalty.  Up to 4096
+    terms are solved through the normal equations, more by an iterative solver that
+    never forms their matrix."""
     cached = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        rows = cached.count()
         vocabularies = learn_vocabularies(cached, categorical)
         varied = [c for c in categorical if len(vocabularies[c]) > 1]
         onehot_cols = [f"{c}_indicators" for c in varied]
@@ -154,14 +186,16 @@ def fit_linear_chain(
                 elasticNetParam=0.0,
                 fitIntercept=True,
                 standardization=False,
-                solver="normal",
+                solver="auto",
+                tol=1e-12,
+                maxIter=1000,
             ),
         ]
         model = Pipeline(stages=stages).fit(cached)
     finally:
         cached.unpersist()
     types = {f.name: f.dataType for f in train.schema.fields if f.name in (*continuous, *categorical)}
-    return FittedChain(model, vocabularies, types, "linear")
+    return FittedChain(model, vocabularies, types, "linear", rows)
 
 
 def linear_terms(chain: FittedChain, continuous: list[str] = CONTINUOUS) -> list[tuple[str, float]]:

@@ -3,7 +3,11 @@
 A chain is saved with Spark's ML persistence, which writes through the Hadoop
 file system API and so works on any storage Spark reaches.  Its signature, the
 input fields and the columns scoring appends, is written beside it as a small
-Parquet table, and every table scored later is checked against it.
+Parquet table, and every table scored later is checked against it.  Another one
+holds the number of rows that the chain was fitted on.
+
+A service finds its model through a list of the models put in service; the latest
+one counts, and earlier ones stay where they are.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from tablefit.operators.models import FittedChain
 from tablefit.schema import REQUEST_INPUTS
 
 SIGNATURE = "signature"
+TRAINING = "training"
 SIGNATURE_SCHEMA = T.StructType(
     [
         T.StructField("direction", T.StringType(), False),
@@ -100,6 +105,7 @@ def save_chain(spark: SparkSession, chain: FittedChain, path: str) -> None:
         raise RuntimeError(f"could not save the model to {path}: {err}") from err
     rows = signature_rows(chain)
     spark.createDataFrame(rows, SIGNATURE_SCHEMA).coalesce(1).write.parquet(f"{path}/{SIGNATURE}")
+    spark.createDataFrame([(chain.training_rows,)], "rows LONG").coalesce(1).write.parquet(f"{path}/{TRAINING}")
 
 
 @dataclass(frozen=True)
@@ -127,7 +133,40 @@ def load_chain(spark: SparkSession, path: str) -> LoadedChain:
     }
     kind = "linear" if model.stages[-1].__class__.__name__ == "LinearRegressionModel" else "forest"
     types = {f: T.StringType() if t == "string" else T.DoubleType() for d, _, f, t in sorted(signature) if d == "input"}
-    return LoadedChain(FittedChain(model, vocabularies, types, kind), signature)
+    rows = spark.read.parquet(f"{path}/{TRAINING}").first()["rows"]
+    return LoadedChain(FittedChain(model, vocabularies, types, kind, rows), signature)
+
+
+@dataclass(frozen=True)
+class ModelService:
+    """The list, under ``folder``, of the models that were put in service."""
+
+    folder: str
+
+    def _records(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema("number LONG, model STRING").parquet(self.folder)
+
+    def current(self, spark: SparkSession) -> str:
+        """Path of the model in service; ``ModelNotFound`` if there was never one."""
+        try:
+            latest = self._records(spark).agg(F.max(F.struct("number", "model")).alias("latest")).first()["latest"]
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            latest = None
+        if latest is None:
+            raise ModelNotFound(f"no model in service at {self.folder}")
+        return latest["model"]
+
+    def put(self, spark: SparkSession, model: str) -> None:
+        """Put the model saved at a path in service."""
+        try:
+            number = self._records(spark).agg(F.max("number")).first()[0] or 0
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            number = 0
+        spark.createDataFrame([(number + 1, model)], "number LONG, model STRING").coalesce(1).write.mode("append").parquet(self.folder)
 
 
 def bind_to_signature(df: DataFrame, input_types: dict[str, str]) -> DataFrame:

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from tablefit.functions.columns import has_rooms
 from tablefit.operators import profile
 from tablefit.operators.models import FittedChain, ForestSettings, fit_forest_chain, fit_linear_chain
+from tablefit.operators.evaluate import compare_predictions
 from tablefit.operators.prepare import complete_cases, split
-from tablefit.operators.requests import distinct_requests, assess_requests
-from tablefit.operators.store import bind_to_signature, load_chain, save_chain
+from tablefit.operators.requests import BOOKED, assess_requests, distinct_requests, scorable
+from tablefit.operators.store import ModelService, bind_to_signature, load_chain, save_chain
+from tablefit.operators.tuning import CANDIDATES, Trial, as_training_rows, best_trial, booked_requests, cross_validate, measure_chains
 from tablefit.schema import KEY, LABEL, LISTING_COLUMNS, PREDICTION
 from tablefit.sources.csv_lines import ParsedLines, parse_export_lines
 
@@ -157,3 +159,84 @@ def score_saved_model(
     finally:
         assessed.unpersist()
     return ScoredRequests(spark.read.parquet(predictions_path), spark.read.parquet(rejects_path))
+
+
+@dataclass(frozen=True)
+class TunedModel:
+    """The trials of a tuning run, the best one, its saved model and that model's held-out RMSE."""
+
+    trials: list[Trial]
+    best: Trial
+    path: str
+    validation_rmse: float | None
+
+
+def tune_forest_from_export(
+    spark: SparkSession, lines: DataFrame, model_path: str, candidates: list[ForestSettings] = CANDIDATES
+) -> TunedModel:
+    """Cross-validate the candidates on training rows, refit the best on all of them and save it.
+
+    Validation rows are only read once the choice is made.
+    """
+    complete = complete_cases(_export_listings(lines)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train, validation = split(complete)
+        trials = cross_validate(train, candidates)
+        best = best_trial(trials)
+        chain = fit_forest_chain(train, best.settings)
+        save_chain(spark, chain, model_path)
+        rmse = measure_chains([chain], validation)[0][1]
+    finally:
+        complete.unpersist()
+    return TunedModel(trials, best, model_path, rmse)
+
+
+@dataclass(frozen=True)
+class Comparison:
+    """A model's error on the test rows of a retraining run."""
+
+    model: str
+    training_rows: int | None
+    rows: int
+    rmse: float | None
+    mae: float | None
+    in_service: bool
+
+
+def retrain_on_bookings(
+    spark: SparkSession,
+    service: ModelService,
+    requests: DataFrame,
+    bookings: DataFrame,
+    cutoff: str,
+    candidate_path: str,
+    settings: ForestSettings = ForestSettings(),
+) -> list[Comparison]:
+    """Fit a candidate on what stays were booked at before ``cutoff`` and put it in service if it errs less.
+
+    ``cutoff`` is an ISO time with its offset from UTC.  Both models are measured on the same later requests: those whose stay was booked in the
+    end and whose labels both know.  Nothing received or recorded from the cut-off on
+    reaches the candidate.  The model in service stays unless the candidate's RMSE is
+    lower, and its files stay in any case.
+    """
+    current_path = service.current(spark)
+    current = load_chain(spark, current_path)
+    bound = bind_to_signature(distinct_requests(requests), current.input_types())
+    known = scorable(bound, current.chain.vocabularies).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        candidate = fit_forest_chain(as_training_rows(booked_requests(known, bookings, cutoff)), settings)
+        save_chain(spark, candidate, candidate_path)
+        later = booked_requests(known.where(F.col("received_at") >= F.lit(cutoff).cast("timestamp")), bookings)
+        inputs = [*current.input_types(), BOOKED]
+        scored = current.chain.model.transform(later.where(candidate.known_labels(later)).select(*inputs))
+        both = candidate.model.transform(scored.select(*inputs, F.col(PREDICTION).alias("_current")))
+        errors = {r["model"]: r for r in compare_predictions(both, {"current": "_current", "candidate": PREDICTION}, BOOKED).collect()}
+    finally:
+        known.unpersist()
+    wins = errors["candidate"]["rows"] > 0 and errors["candidate"]["rmse"] < errors["current"]["rmse"]
+    if wins:
+        service.put(spark, candidate_path)
+    return [
+        Comparison(name, chain.training_rows, errors[name]["rows"], errors[name]["rmse"], errors[name]["mae"], wins == (name == "candidate"))
+        for name, chain in (("current", current.chain), ("candidate", candidate))
+    ]

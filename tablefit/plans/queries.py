@@ -40,6 +40,9 @@ SAMPLE_REQUESTS = [
     (0.0, 1.0, "Entire home/apt", 0.0, "flexible", 0.0, 0.0, 7.0, 60.0, 97.0, 0.0),
 ]
 
+# What was known before this time trains a new model, what came after compares it.
+RETRAIN_CUTOFF = "2026-03-22T00:00:00Z"
+
 
 # -- sources ---------------------------------------------------------------
 
@@ -496,6 +499,32 @@ def train_linear_price_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     return trained.validation_scores
 
 
+def tune_price_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each candidate forest's cross-validated error; the best one is refitted, saved and measured."""
+    tuned = jobs.tune_forest_from_export(spark, _lines(spark, sf_dir), new_run_dir(spark, "tuned-forest"))
+    rows = [
+        (t.settings.num_trees, t.settings.max_depth, t.rows, t.rmse, t is tuned.best, tuned.validation_rmse if t is tuned.best else None)
+        for t in tuned.trials
+    ]
+    return spark.createDataFrame(
+        rows, "num_trees INT, max_depth INT, rows BIGINT, cv_rmse DOUBLE, chosen BOOLEAN, validation_rmse DOUBLE"
+    )
+
+
+def retrain_price_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The model in service against a candidate fitted on booked prices, on later requests."""
+    service = store.ModelService(new_run_dir(spark, "model-service"))
+    service.put(spark, jobs.train_forest_from_export(spark, _lines(spark, sf_dir), new_run_dir(spark, "price-forest")).path)
+    bookings = spark.read.parquet(table_path(sf_dir, "bookings"))
+    compared = jobs.retrain_on_bookings(
+        spark, service, _requests(spark, sf_dir), bookings, RETRAIN_CUTOFF, new_run_dir(spark, "retrained-forest")
+    )
+    return spark.createDataFrame(
+        [(c.model, c.training_rows, c.rows, c.rmse, c.mae, c.in_service) for c in compared],
+        "model STRING, training_rows BIGINT, rows BIGINT, rmse DOUBLE, mae DOUBLE, in_service BOOLEAN",
+    )
+
+
 def score_saved_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train and save the forest from the export, then load it and score every
     distinct request, rejects to their own table."""
