@@ -342,7 +342,8 @@ def validation_error_by_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Held-out error per state; the state comes along from the listings row."""
     complete = prepare.complete_cases(_listings(spark, sf_dir), extra=["state"])
     train, validation = prepare.split(complete)
-    chain = models.fit_forest_chain(train)
+    # A forest depends on every column of its training rows, so the state stays out.
+    chain = models.fit_forest_chain(train.drop("state"))
     return evaluate.error_by_group(chain.score(validation), "state")
 
 

@@ -284,6 +284,69 @@ def test_forest_does_not_depend_on_how_its_rows_are_partitioned(spark, sf001):
     assert rules[0] == rules[1]
 
 
+def test_larger_training_sets_are_dealt_to_more_tasks(spark, sf001):
+    train = prepare.training_rows(read_listings(spark, sf001))
+    for per_part, parts in ((1_000_000, 16), (20, -(-train.count() // 20))):
+        dealt, rows = models._dealt(train, models.ForestSettings(rows_per_part=per_part))
+        assert (dealt.rdd.getNumPartitions(), rows) == (parts, train.count())
+        dealt.unpersist()
+
+
+def test_linear_model_fits_thousands_of_labels(spark):
+    # Made-up listings: only the room type varies, so least squares gives each label's mean price.
+    labels = spark.range(15_000).selectExpr("id % 5000 AS label", "id")
+    price = ((F.col("label") * 37) % 400 + F.col("id") % 7 + 50.0).cast("double")
+    fixed = {c: F.lit(1.0) for c in CONTINUOUS + CATEGORICAL}
+    train = labels.select("id", *[v.alias(c) for c, v in fixed.items() if c != "room_type"], F.format_string("type %04d", "label").alias("room_type"), price.alias("price"))
+    terms = dict(models.linear_terms(models.fit_linear_chain(train)))
+    means = {r["room_type"]: r["m"] for r in train.groupBy("room_type").agg(F.avg("price").alias("m")).collect()}
+    assert len([t for t in terms if t.startswith("room_type=")]) == 4999
+    assert terms["intercept"] == pytest.approx(means["type 4999"], abs=0.01)
+    assert max(abs(terms["intercept"] + terms[f"room_type={label}"] - m) for label, m in means.items() if label != "type 4999") < 0.01
+
+
+def test_saved_stages_in_order(spark, sf001):
+    rows = [tuple(r) for r in queries.save_model(spark, sf001).orderBy("position").collect()]
+    continuous = ["bathrooms", "bedrooms", "security_deposit", "cleaning_fee", "extra_people", "number_of_reviews", "review_scores_rating"]
+    flags = ["room_type", "host_is_superhost", "cancellation_policy", "instant_bookable"]
+    assert rows == [
+        (0, "assemble", continuous, "unscaled_continuous_features"),
+        (1, "scale", ["unscaled_continuous_features"], "scaled_continuous_features"),
+        *[(i, "index", [c], f"{c}_index") for i, c in enumerate(flags, 2)],
+        (6, "assemble", [*[f"{c}_index" for c in flags], "scaled_continuous_features"], "features"),
+        (7, "regress", ["features"], "price_prediction"),
+    ]
+
+
+def test_display_leaves_out_scored_rows_without_rooms(spark, sf001):
+    scored = {(r["id"], r["price"], r[PREDICTION]) for r in queries.score_validation(spark, sf001).collect()}
+    shown = queries.filter_scored(spark, sf001).collect()
+    assert all(r["bedrooms"] > 0 and r["bathrooms"] > 0 for r in shown)
+    kept = {(r["id"], r["price"], r[PREDICTION]) for r in shown}
+    rooms = {r["id"] for r in read_listings(spark, sf001).where("bedrooms > 0 AND bathrooms > 0").collect()}
+    assert kept < scored and all(r[0] not in rooms for r in scored - kept)
+
+
+def test_held_out_reports_follow_from_the_scored_rows(spark, sf001):
+    scored = [tuple(r) for r in queries.score_validation(spark, sf001).select("id", "price", PREDICTION).collect()]
+    rmse = (sum((p - y) ** 2 for _, y, p in scored) / len(scored)) ** 0.5
+    outliers = queries.residual_outliers(spark, sf001).collect()
+    assert sorted((r["id"], r["residual"]) for r in outliers) == sorted((i, y - p) for i, y, p in scored if abs(y - p) > 3 * rmse)
+    by_state = queries.validation_error_by_state(spark, sf001).collect()
+    assert sum(r["n"] for r in by_state) == len(scored)
+    assert sum(r["n"] * r["rmse"] ** 2 for r in by_state) == pytest.approx(len(scored) * rmse**2)
+    compared = {r["model"]: r for r in queries.compare_regressors(spark, sf001).collect()}
+    assert set(compared) == {"constant", "linear", "forest"} and {r["rows"] for r in compared.values()} == {len(scored)}
+    assert compared["forest"]["rmse"] == pytest.approx(rmse)
+
+
+def test_every_complete_listing_with_known_labels_gets_a_price(spark, sf001):
+    complete = prepare.complete_cases(read_listings(spark, sf001))
+    known = features.learn_vocabularies(prepare.split(complete)[0])
+    expected = complete.where(" AND ".join(f"{c} IN ({', '.join(repr(v) for v in known[c])})" for c in ("room_type", "cancellation_policy")))
+    assert queries.suggest_listing_prices(spark, sf001).where(F.col(PREDICTION) > 0).count() == expected.count()
+
+
 def test_linear_model_takes_an_input_with_a_single_label(spark, sf001):
     train = prepare.training_rows(read_listings(spark, sf001)).withColumn("room_type", F.lit("Private room"))
     terms = [t for t, _ in models.linear_terms(models.fit_linear_chain(train))]

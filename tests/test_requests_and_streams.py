@@ -60,6 +60,17 @@ def test_assessing_names_reason_and_first_failing_input(spark):
     assert [r["request_id"] for r in requests.scorable(df, vocab).collect()] == [1]
 
 
+def test_a_request_delivered_twice_gets_one_prediction(spark, chain):
+    deliveries = spark.createDataFrame([_request(1, 5), _request(1, 2), _request(2, 1, bedrooms=4.0), _request(3, 1, bedrooms=None)], REQUEST_SCHEMA)
+    scored = requests.score_requests(chain, deliveries)
+    assert scored.count() == 3
+    # The prediction is found by name, wherever it stands.
+    table = requests.prediction_table(scored.select(PREDICTION, *[c for c in scored.columns if c != PREDICTION]))
+    assert table.columns == ["request_id", PREDICTION]
+    assert {r["request_id"]: r[PREDICTION] for r in table.collect()} == {r["request_id"]: r[PREDICTION] for r in scored.collect()}
+    assert table.count() == 2
+
+
 def test_stream_scoring_equals_batch_across_a_restart(spark, sf01, chain):
     deliveries = read_requests(spark, sf01)
     root = new_run_dir(spark, "test-stream")
