@@ -7,18 +7,19 @@ other quote is literal.  Nothing is trimmed.  An empty unquoted field is null, a
 quoted empty field is the empty string in a text column and null in a number
 column.
 
-Parsing is a narrow projection of built-in regular-expression functions, so it
-runs inside whole-stage code generation with no shuffle and no Python worker:
-one pattern over the whole line decides whether every field reads as its type,
-a line without quotes splits on its commas while a quoted line is split by a
-field pattern, and only lines that fail get the shape test and the per-column
-checks that name the first bad column.  Lines are checked independently, so the
-job scales with the number of lines and any partitioning of them.
+Spark's own CSV parser reads the fields.  It is lenient where an export must not be, so
+one pattern over the whole line first decides whether every field reads as its type.
+Both are column expressions: there is no shuffle and no Python worker, and only lines
+that fail get the shape test and the per-column checks that name the first bad column.
+Lines are checked independently, so the job scales with the number of lines and any
+partitioning of them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,18 @@ _TOKEN = r',(' + _QUOTED + r'|[^,]*+)'
 _DECIMAL = r'[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|[+-]?Infinity|NaN'
 _INTEGER = r'[+-]?[0-9]++'
 
+# Quotes are doubled inside quotes.  An unquoted empty field is told from a quoted one by
+# standing for a text that no export holds.
+_FAILED = "_failed"
+_DIALECT = {
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "\x01",
+    "positiveInf": "Infinity",
+    "negativeInf": "-Infinity",
+    "columnNameOfCorruptRecord": _FAILED,
+}
+
 FIELD_COUNT = "field_count"
 BAD_VALUE = "bad_value"
 
@@ -64,29 +77,13 @@ def without_cr(line: Column) -> Column:
     return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - F.lit(1))).otherwise(line)
 
 
-def _text_value(raw: Column) -> Column:
-    """Field text as data: null when empty, outer quotes and doubling removed."""
-    inner = F.regexp_replace(raw.substr(F.lit(2), F.length(raw) - F.lit(2)), '""', '"')
-    return (
-        F.when(raw == F.lit(""), F.lit(None).cast(T.StringType()))
-        .when(raw.startswith('"'), inner)
-        .otherwise(raw)
-    )
+def _raw_fields(text: Column) -> Column:
+    """The fields of a line as written, quotes included."""
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_TOKEN), 1)
 
 
-def _number_value(raw: Column, data_type: T.DataType) -> Column:
-    """A number field whose text already matched its pattern; quotes dropped.
-
-    An empty field, bare or quoted, becomes null without reaching the cast, so
-    the cast only sees text that reads as a number (a failed cast is costly).
-    """
-    return F.when(F.length(raw) > F.lit(0), F.btrim(raw, F.lit('"')).try_cast(data_type))
-
-
-def _value(raw: Column, data_type: T.DataType) -> Column:
-    if isinstance(data_type, T.StringType):
-        return _text_value(raw)
-    return _number_value(raw, data_type)
+def _is_empty(raw: Column) -> Column:
+    return raw.isin("", '""')
 
 
 @dataclass(frozen=True)
@@ -109,23 +106,23 @@ class ParsedLines:
 
         The per-column checks run only over rejected lines.
         """
-        bad = self.assessed.where(F.col("kind") == "reject")
+        bad = self.assessed.where(F.col("kind") == "reject").select("file", "line_no", "line", without_cr(F.col("line")).alias("_text"))
+        split = bad.select("*", F.inline(F.array(F.struct(_raw_fields(F.col("_text")).alias("_raw")))))
         checks = []
         for i, (name, data_type) in enumerate(self.fields):
             if isinstance(data_type, T.StringType):
                 continue
             raw = F.get(F.col("_raw"), i)
-            shaped = raw.rlike(r'\A' + _typed_field(data_type) + r'\z')
-            empty = (raw == F.lit("")) | (raw == F.lit('""'))
-            fails = ~shaped | (~empty & _number_value(raw, data_type).isNull())
-            checks.append(F.when(fails, F.lit(name)))
-        first_bad = F.coalesce(*checks)
-        return bad.select(
+            fails = ~raw.rlike(r'\A' + _typed_field(data_type) + r'\z')
+            value = F.when(~_is_empty(raw), F.btrim(raw, F.lit('"')).try_cast(data_type))
+            checks.append(F.when(fails | (~_is_empty(raw) & value.isNull()), F.lit(name)))
+        shaped = F.col("_text").rlike(record_pattern(len(self.fields)))
+        return split.select(
             "file",
             "line_no",
             "line",
-            F.when(F.col("_shaped"), F.lit(BAD_VALUE)).otherwise(F.lit(FIELD_COUNT)).alias("reason"),
-            F.when(F.col("_shaped"), first_bad).alias("column"),
+            F.when(shaped, F.lit(BAD_VALUE)).otherwise(F.lit(FIELD_COUNT)).alias("reason"),
+            F.when(shaped, F.coalesce(*checks)).alias("column"),
         )
 
 
@@ -144,41 +141,26 @@ def parse_export_lines(
     """
     text = F.col("_text")
     stripped = lines.select("file", "line_no", "line", without_cr(F.col("line")).alias("_text"))
-    typed = text.rlike(typed_record_pattern(fields))
-    # A line whose fields all read as their types has the right shape; only the
-    # others need the shape test.  A line without quotes splits on every comma.
-    shaped = F.when(typed, F.lit(True)).otherwise(text.rlike(record_pattern(len(fields))))
-    raw = F.when(~text.contains('"'), F.split(text, ",", -1)).otherwise(
-        F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_TOKEN), 1)
-    )
+    columns = T.StructType([*[T.StructField(n, t) for n, t in fields], T.StructField(_FAILED, T.StringType())])
     # The costly per-line results come out of a one-row generator.  Filters on
     # what is derived from them, such as the row kind or a later null test,
-    # then stay above it instead of being pushed down with the patterns inlined
-    # into every condition, so each line is matched once.
-    outcome = F.inline(F.array(F.struct(typed.alias("_typed"), shaped.alias("_shaped"), raw.alias("_raw"))))
-    checked = stripped.select("file", "line_no", "line", "_text", outcome)
-    values = [_value(F.get(F.col("_raw"), i), t) for i, (_, t) in enumerate(fields)]
-    # A count that matches its pattern can still overflow its type.
-    good = F.col("_typed")
-    for i, (_, t) in enumerate(fields):
-        if isinstance(t, T.IntegerType):
-            good = good & (values[i].isNotNull() | (F.get(F.col("_raw"), i).isin("", '""')))
+    # then stay above it instead of being pushed down with the parser inlined
+    # into every condition, so each line is parsed once.
+    outcome = F.struct(text.rlike(typed_record_pattern(fields)).alias("_typed"), F.from_csv(text, columns.toDDL(), _DIALECT).alias("_fields"))
+    checked = stripped.select("file", "line_no", "line", "_text", F.inline(F.array(outcome)))
+    # A line whose fields all match can still hold a count beyond its type.  The parser
+    # reports that, and quoted empty numbers too, which are plain nulls.
+    counts = [i for i, (_, t) in enumerate(fields) if isinstance(t, T.IntegerType)]
+    too_large = [F.col(f"_fields.{fields[i][0]}").isNull() & ~_is_empty(F.get(_raw_fields(text), i)) for i in counts]
+    good = F.col("_typed") & F.when(F.col(f"_fields.{_FAILED}").isNull(), True).otherwise(~reduce(or_, too_large, F.lit(False)))
     kind = (
         F.when(text == F.lit(header), F.lit("header"))
         .when(text == F.lit(""), F.lit("blank"))
         .when(good, F.lit("row"))
         .otherwise(F.lit("reject"))
     )
-    assessed = checked.select(
-        "file",
-        "line_no",
-        "line",
-        "_shaped",
-        "_raw",
-        kind.alias("kind"),
-        # Values are read only through rows(), which keeps lines of kind row.
-        *[v.alias(name) for v, (name, _) in zip(values, fields)],
-    )
+    # Values are read only through rows(), which keeps lines of kind row.
+    assessed = checked.select("file", "line_no", "line", kind.alias("kind"), *[F.col(f"_fields.{n}").alias(n) for n, _ in fields])
     return ParsedLines(assessed, list(fields))
 
 
@@ -204,7 +186,8 @@ def header_report(lines: DataFrame, header: str = EXPORT_HEADER) -> DataFrame:
 def read_listing_files(spark: SparkSession, path: str) -> DataFrame:
     """Listing rows of the CSV export at ``path``, one file or a folder of them.
 
-    Header, empty and unreadable lines give no row; a missing path fails by name.
+    Header, empty and unreadable lines give no row; a missing path and a folder
+    without files fail by name.
     """
     return parse_export_lines(read_listing_lines(spark, path)).rows().select(*LISTING_COLUMNS)
 
@@ -212,4 +195,6 @@ def read_listing_files(spark: SparkSession, path: str) -> DataFrame:
 def read_listing_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file``, ``line_no`` and ``line`` of CSV export files; numbers ascend within a file."""
     text = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(path)
+    if not text.inputFiles():
+        raise FileNotFoundError(f"no export files at {path}")
     return text.select(F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))

@@ -8,7 +8,8 @@ load id) the manifest holds.  So
 * loading a file already in the manifest adds nothing (it is skipped),
 * a load stopped before its manifest entry leaves rows no reader sees, and a
   rerun loads those files again under a new id,
-* loading files in any order or grouping gives the same table.
+* loading files in any order or grouping gives the same table, also when two loads
+  take the same file at the same time: only one of them counts for it.
 
 Nothing is deleted: invisible leftovers of a stopped load stay where they are.
 """
@@ -53,7 +54,9 @@ class ListingStore:
         manifest = self.loaded_files(spark)
         if data is None or manifest is None:
             return None
-        return data.join(manifest.select("file", LOAD), ["file", LOAD], "left_semi").drop(LOAD)
+        # Loads that overlap in time may both have taken a file; one of them counts.
+        counted = manifest.groupBy("file").agg(F.min(LOAD).alias(LOAD))
+        return data.join(counted, ["file", LOAD], "left_semi").drop(LOAD)
 
     def rows(self, spark: SparkSession) -> DataFrame | None:
         """The table's committed contents: file, line_no and the 17 columns."""

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from tablefit.schema import EXPORT_HEADER
-from tablefit.sources.csv_lines import header_report, parse_export_lines
+from tablefit.sources.csv_lines import header_report, parse_export_lines, read_listing_files
 
 # Made-up export lines for the tests; values are invented.
 GOOD = "7,Cozy room,85.0,1.0,1.0,Private room,,0.0,CA,flexible,0.0,10.0,5.0,12,85.0,95.0,1.0"
@@ -117,3 +120,28 @@ def test_every_assessed_line_can_be_materialised(spark):
     # as when the parsed lines are cached for several reports.
     parsed = parse_export_lines(_lines(spark, [EXPORT_HEADER, GOOD, "14,Cut short,85.0", GOOD + ",extra,fields", ""]))
     assert len(parsed.assessed.collect()) == 5
+
+
+def test_counts_beyond_their_type_and_quoted_empty_numbers(spark):
+    line = '7,"x",85.0,"",1.0,Private room,"",0.0,CA,flexible,0.0,10.0,5.0,{},85.0,95.0,1.0'
+    rows, rejects = _parse(spark, [line.format(12), line.format('""'), line.format('"12"'), line.format(2**31)])
+    assert [rows[i]["number_of_reviews"] for i in (1, 2, 3)] == [12, None, 12]
+    assert rows[1]["bedrooms"] is None and rows[1]["square_feet"] is None
+    assert rejects == {4: ("bad_value", "number_of_reviews")}
+
+
+def test_files_are_read_from_a_folder_or_one_by_one(spark, tmp_path):
+    folder = tmp_path / "exports"
+    (folder / "later").mkdir(parents=True)
+    (folder / "a.csv").write_text(f"{EXPORT_HEADER}\r\n{GOOD}\r\n{GOOD}\r\n\r\n", newline="")
+    (folder / "later" / "b.csv").write_text(f'{EXPORT_HEADER}\n8,"a, b",90.0{"," * 14}\nshort,1.0\n', newline="")
+    together = sorted(map(repr, read_listing_files(spark, str(folder)).collect()))
+    apart = [r for f in ("a.csv", "later/b.csv") for r in read_listing_files(spark, str(folder / f)).collect()]
+    assert together == sorted(map(repr, apart)) and sorted(r["id"] for r in apart) == ["7", "7", "8"]
+
+
+def test_a_path_without_files_is_named(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match=str(tmp_path)):
+        read_listing_files(spark, str(tmp_path))
+    with pytest.raises(AnalysisException, match="missing.csv"):
+        read_listing_files(spark, str(tmp_path / "missing.csv"))

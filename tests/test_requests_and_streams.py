@@ -155,6 +155,19 @@ def test_ingest_stopped_before_commit_leaves_nothing_visible(spark, sf01):
     assert paths.rows(spark).count() == parse_export_lines(lines).rows().count()
 
 
+def test_loads_that_overlap_count_each_file_once(spark, sf001, monkeypatch):
+    root = new_run_dir(spark, "test-ingest")
+    store = ingest.ListingStore(f"{root}/t", f"{root}/q", f"{root}/m")
+    lines = read_export_lines(spark, sf001)
+    ingest.ingest_exports(spark, lines, store)
+    with monkeypatch.context() as patched:  # a second load that started before the first one ended
+        patched.setattr(ingest.ListingStore, "loaded_files", lambda *_: None)
+        ingest.ingest_exports(spark, lines, store)
+    assert store.loaded_files(spark).count() == 2 * lines.select("file").distinct().count()
+    assert store.rows(spark).exceptAll(ingest.parse_export_lines(lines).rows()).count() == 0
+    assert store.rows(spark).count() == ingest.parse_export_lines(lines).rows().count()
+
+
 def test_request_lateness_per_day(spark):
     df = spark.createDataFrame([
         _request(1, 1), _request(1, 1), _request(2, 90), _request(3, 60 * 50), _request(3, 60 * 51),
