@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from tablefit.llm.batches import numbers, ranges, runs
 from tablefit.llm.related_shards import Projection, ShardTree, TermWeights
 from tablefit.llm.stored import stored
-from tablefit.llm.token_cache import CachedTokenizer
+from tablefit.llm.token_cache import worker_tokenizer
 
 WINDOW = 4096
 SHARD_TOKENS = 4_000_000
@@ -110,7 +110,7 @@ def _token_ids(tokenizer: str, end_id: int, terms: int, kind: str):
     """Each document's ids; a task's last row counts the documents that hold each term, and all ids."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, counts = CachedTokenizer(tokenizer, spaces_count=False), np.zeros(terms + 1, np.int64)
+        encoder, counts = worker_tokenizer(tokenizer, spaces_count=False), np.zeros(terms + 1, np.int64)
         schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary()), ("counts", pa.list_(pa.int64()))])
         for batch in batches:
             for start in range(0, batch.num_rows, _BATCH):

@@ -10,6 +10,7 @@ library.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -125,3 +126,9 @@ class CachedTokenizer:
             else:
                 found.append(self._ids[ranges(self._begins[own], sizes)])
         return found
+
+
+@lru_cache(1)
+def worker_tokenizer(path: str, spaces_count: bool) -> CachedTokenizer:
+    """The tokenizer of this Python process, which keeps its words from one task to the next."""
+    return CachedTokenizer(path, spaces_count)

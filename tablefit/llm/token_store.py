@@ -21,10 +21,11 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tablefit.llm.batches import runs
 from tablefit.llm.hashing import mix
-from tablefit.llm.token_cache import CachedTokenizer
+from tablefit.llm.token_cache import worker_tokenizer
 
 _BATCH = 64
 _SPREAD = 1.5
@@ -87,7 +88,7 @@ def _write_shard(folder: str, tokenizer: str, end_id: int, width: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder = CachedTokenizer(tokenizer, spaces_count=True)
+        encoder = worker_tokenizer(tokenizer, spaces_count=True)
         shard = TaskContext.get().partitionId()
         path = f"{folder}/{shard:06d}-{uuid.uuid4().hex}"
         store, local = fs.FileSystem.from_uri(path)
@@ -120,15 +121,15 @@ def _write_shard(folder: str, tokenizer: str, end_id: int, width: int):
     return rows
 
 
-def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0, vocabulary: int = 50_257) -> None:
+def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0) -> None:
     """Encode every text and write the store to ``folder``, a new shared folder.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  ``tokenizer``
-    is a byte-level ``tokenizers`` file that every executor can open.  Each
+    is a byte-level ``tokenizers`` file that the driver and every executor can open.  Each
     document ends with ``end_id``; a null text counts as empty.  Rows without an
     id have no key and are left out.
     """
-    width = 2 if vocabulary <= 1 << 16 else 4
+    width = 2 if max(Tokenizer.from_file(tokenizer).get_vocab_size(), end_id + 1) <= 1 << 16 else 4
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     shards = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     store, local = fs.FileSystem.from_uri(folder)
@@ -167,7 +168,11 @@ def _read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts, lengths = shard.find(document_keys(shard.doc_ids))
             for at in range(0, len(starts), _BATCH):
                 part = slice(at, at + _BATCH)
-                ids = [shard.read(s, n).astype("<u4").tobytes() for s, n in zip(starts[part].tolist(), lengths[part].tolist(), strict=True)]
+                # Neighbouring documents lie side by side and come with one request.
+                begins, ends = starts[part], starts[part] + lengths[part]
+                low = begins.min()
+                stored = shard.read(int(low), int(ends.max() - low)).astype("<u4")
+                ids = [stored[a:b].tobytes() for a, b in zip(begins - low, ends - low, strict=True)]
                 yield pa.record_batch([shard.doc_ids[part], starts[part] + row["before"], pa.array(ids, pa.binary())], ["doc_id", "start", "ids"])
 
 
