@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -227,6 +228,44 @@ def test_page_text(spark):
     assert got == {1: "News & views\nFirst part goes on.\nSecond <part>.", 2: "", 3: ""}
 
 
+LONG = "Seven grey wolves sleep near the old mill while the river runs on and nobody in the village says a word about it all night long."
+
+
+@pytest.mark.parametrize(
+    ("page", "wanted"),
+    [
+        # Made-up pages without an element for the article.
+        (f"<div><a href=/>Home</a></div><div><a href=/n>News</a></div><h1>River town keeps its old mill open</h1><p>{LONG}</p>", ["River town keeps its old mill open", LONG]),
+        (f"<p>{LONG}</p><p>That is all.</p><div><a href=/i>Imprint</a></div>", [LONG, "That is all."]),
+        (f"<h1>Mill</h1><p>In short:</p><ul><li><a href=/1>One</a></li><li><a href=/2>Two</a></li></ul><p>{LONG}</p>", ["Mill", "In short:", LONG]),
+        # With one, its lists of links belong to it, and text outside does not.
+        (f"<div>Mill News</div><article><p>See:</p><ul><li><a href=/1>One</a></li></ul><p>{LONG}</p></article><div>All rights reserved</div>", ["See:", "One", LONG]),
+        # A part is set aside for its whole name only.
+        (f'<article><p class="share-price">{LONG}</p><div class="share buttons">Tell a friend</div><div class="commentList"><p>Nice!</p></div></article>', [LONG]),
+        (f"<article><div class=article-header><h2>Mill</h2></div><p title=it's>{LONG}</p><svg/><button-bar></button-bar><p>Done.</p></article>", ["Mill", LONG, "Done."]),
+        (f"<article><svg><text>x</text></svg><noscript>y</noscript><p>{LONG}<script>'<p>'</script></p><!-- <p>z</p> --></article>", [LONG]),
+        (f'<article><p>{LONG}</p><form class="x"><p>Your mail</p></form><p data-id="nav">1 &lt; 2</p></article><script>never closed <p>', [LONG, "1 < 2"]),
+    ],
+)
+def test_article_text_is_kept_and_the_rest_goes(page, wanted):
+    assert html_text.main_text(page, html_text.train_tree(html_text.labelled_blocks())) == "\n".join(wanted)
+
+
+def test_the_tree_tells_blocks_of_pages_it_has_not_seen():
+    rows = html_text.labelled_blocks(200)
+    learned = len(html_text.labelled_blocks(100))
+    tree = html_text.train_tree(rows[:learned])
+    right = [html_text._keeps(tree, r[:-1]) == r[-1] for r in rows[learned:]]
+    assert np.mean(right) > 0.95
+
+
+@pytest.mark.parametrize("part", ["<p title=\"a>x</p>", "<a b=\"x\" ", "<a b='x\" ", "<!", "<button>x", "<svg ", "<!-- ", "<div>", "<style", "= '"])
+def test_broken_markup_is_read_once(part):
+    page, start = (part * (1_000_000 // len(part)))[:1_000_000], time.process_time()
+    html_text.text_blocks(page)
+    assert time.process_time() - start < 5
+
+
 def test_language_of_held_out_and_odd_texts(spark):
     # Made-up sentences in two invented languages.
     draw = random.Random(3)
