@@ -10,6 +10,10 @@ anchors, each standing for the run of windows that selected it.
   may recur.  Open runs are gathered by gram, and a dedupe operator compares them.
 * A gram with more than ``crowd`` runs could overwhelm one task.  Its open runs
   are broken into single windows, which counting settles however many there are.
+
+One shuffle by gram brings together what must be counted.  Only the few grams that a
+sample finds in a large share of all runs are dealt by document instead; their runs
+are counted in each task first and then joined with the counts.
 """
 
 from __future__ import annotations
@@ -18,17 +22,18 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablefit.llm.batches import small
 from tablefit.llm.hashing import RangeHash, byte_units, word_units
 from tablefit.llm.stored import stored
-from tablefit.session import checkpointed
 
 _SEGMENT = 1 << 19
 _PLACE_BITS = 20
 CROWD = 20_000
+_SAMPLE = 64  # one document in so many shows which grams are frequent
+_SHARE, _SEEN = 1e-4, 8  # of the sample's runs, and runs at least
 
 ANCHORS = "doc_id long, gram long, content long, place long"
 OPEN = "gram long, doc_id long, place long, part binary"
@@ -89,13 +94,44 @@ def _classified(rows: DataFrame) -> DataFrame:
     Rows whose gram occurs once are left out.
     """
     grams = rows.groupBy("gram").agg(F.count(F.lit(1)).alias("crowded"), (F.min("content") != F.max("content")).alias("varied"))
-    shared = checkpointed(rows.join(stored(grams.where("crowded > 1")), "gram"))
+    shared = stored(rows.join(stored(grams.where("crowded > 1")), "gram"))
     contents = shared.groupBy("gram", "content").agg(
         F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("earliest"), F.min_by("place", "doc_id").alias("head")
     )
     return shared.join(stored(contents), ["gram", "content"])
 
 
+def _frequent(docs: DataFrame, anchor_rows: Callable) -> DataFrame:
+    """Grams with a ten-thousandth or more of a sample's runs, hence ten thousand at most."""
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(_SAMPLE)) == 0).mapInArrow(anchor_rows, ANCHORS)
+    counts = stored(sample.groupBy("gram").count())
+    runs = counts.agg(F.sum("count")).first()[0] or 0
+    return stored(counts.where(F.col("count") >= max(_SEEN, _SHARE * runs)).select("gram", F.lit(True).alias("frequent")))
+
+
+def _kept(docs: DataFrame, anchor_rows: Callable, settled: str, candidate: str, crowd: int) -> DataFrame:
+    """The runs that are settled or open, each with its gram and place."""
+    wanted = ["doc_id", "gram", "place", f"{settled} AS settled", f"{candidate} AS open", f"crowded > {crowd} AS crowded"]
+    frequent = _frequent(docs, anchor_rows)
+    rows = docs.mapInArrow(anchor_rows, ANCHORS).join(F.broadcast(frequent), "gram", "left")
+    dealt = rows.withColumn("key", F.when(F.col("frequent"), F.xxhash64("gram", "doc_id")).otherwise(F.col("gram")))
+    by_gram, by_content = Window.partitionBy("key"), Window.partitionBy("key", "content")
+    counted = (
+        dealt.withColumn("crowded", F.count(F.lit(1)).over(by_gram))
+        .withColumn("varied", F.min("content").over(by_gram) != F.max("content").over(by_gram))
+        .where("frequent OR crowded > 1")
+        .withColumn("copies", F.count(F.lit(1)).over(by_content))
+        .withColumn("first", F.min(F.struct("doc_id", "place")).over(by_content))
+        .withColumns({"earliest": F.col("first.doc_id"), "head": F.col("first.place")})
+    )
+    passed = stored(counted.selectExpr(*wanted, "content", "frequent").where("frequent OR settled OR open"))
+    rare = passed.where("frequent IS NULL").drop("content", "frequent")
+    if frequent.isEmpty():
+        return rare
+    often = _classified(passed.where("frequent").select("doc_id", "gram", "content", "place"))
+    return rare.unionByName(stored(often.selectExpr(*wanted).where("settled OR open")))
+
+
 def _single_windows(units: Callable, length: int) -> Callable:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small(batches):
@@ -159,12 +195,7 @@ def recurring_spans(
     units, cut = (word_units, cut_words) if by_word else (byte_units, cut_bytes)
     settled = "earliest < doc_id" if later_only else "copies > 1"
     candidate = "varied AND earliest = doc_id" if later_only else "varied AND earliest = doc_id AND head = place"
-    rows = docs.mapInArrow(_anchor_rows(units, length, gram), ANCHORS)
-    kept = checkpointed(
-        _classified(rows)
-        .selectExpr("doc_id", "gram", "place", f"{settled} AS settled", f"{candidate} AS open", f"crowded > {crowd} AS crowded")
-        .where("settled OR open")
-    )
+    kept = _kept(docs, _anchor_rows(units, length, gram), settled, candidate, crowd)
     first = F.shiftright("place", 24)
     done = kept.where("settled").select("doc_id", first.alias("first"), (first + F.shiftright("place", 12).bitwiseAND(0xFFF) + length).alias("end"))
 

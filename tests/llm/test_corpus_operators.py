@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import cut_repeated_strings
-from tablefit.llm import decontamination, html_text, jaccard_join, phrase_dedup, suffix_dedup, token_store, vector_search
+from tablefit.llm import decontamination, html_text, jaccard_join, phrase_dedup, recurring, suffix_dedup, token_store, vector_search
 from tablefit.llm.language_id import fit_languages, identify_language
 from tablefit.llm.quality import fit_quality, isotonic, measure_texts, score_quality
 from tablefit.llm.related_shards import TermWeights
@@ -54,8 +54,10 @@ def removed(units, length, repeats):
     return gone
 
 
-@pytest.mark.parametrize("crowd", [20_000, 3])
-def test_repeated_strings_are_cut_as_by_brute_force(spark, texts, crowd):
+@pytest.mark.parametrize(("crowd", "sample"), [(20_000, 64), (3, 64), (20_000, 1), (3, 1)])
+def test_repeated_strings_are_cut_as_by_brute_force(spark, texts, crowd, sample, monkeypatch):
+    monkeypatch.setattr(recurring, "_SAMPLE", sample)
+    monkeypatch.setattr(recurring, "_SEEN", 8 if sample > 1 else 3)
     raw = [(t or "").encode() for t in texts]
     seen = Counter(tuple(b[k : k + 60]) for b in raw for k in range(len(b) - 59))
     got = {r["doc_id"]: r for r in suffix_dedup.remove_repeated_strings(corpus(spark, texts), 60, 12, crowd).collect()}
@@ -74,8 +76,10 @@ def test_cuts_inside_characters_leave_the_other_text(spark):
     assert got == {0: ("before  after", 13), 1: ("Before  After", 13), 2: ("é alone", 7)}
 
 
-@pytest.mark.parametrize("crowd", [20_000, 3])
-def test_repeated_passages_are_cut_as_by_brute_force(spark, texts, crowd):
+@pytest.mark.parametrize(("crowd", "sample"), [(20_000, 64), (3, 64), (20_000, 1), (3, 1)])
+def test_repeated_passages_are_cut_as_by_brute_force(spark, texts, crowd, sample, monkeypatch):
+    monkeypatch.setattr(recurring, "_SAMPLE", sample)
+    monkeypatch.setattr(recurring, "_SEEN", 8 if sample > 1 else 3)
     split = [re.findall(rb"[^\x20\x09-\x0D]+", (t or "").encode()) for t in texts]
     first = {}
     for i, w in enumerate(split):
