@@ -115,4 +115,4 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, gram: int = GRAM
     """
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
     spans = recurring_spans(texts, length, gram, True, True, _located(length), crowd)
-    return texts.join(spans, "doc_id", "left").mapInArrow(_without_words, "doc_id long, n_words long, n_removed long, kept binary")
+    return texts.join(spans.hint("merge"), "doc_id", "left").mapInArrow(_without_words, "doc_id long, n_words long, n_removed long, kept binary")

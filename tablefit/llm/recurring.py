@@ -12,13 +12,14 @@ anchors, each standing for the run of windows that selected it.
   are broken into single windows, which counting settles however many there are.
 
 One shuffle by gram brings together what must be counted.  Only the few grams that a
-sample finds in a large share of all runs are dealt by document instead; their runs
-are counted in each task first and then joined with the counts.
+sample finds in a large share of all runs are dealt in more parts.  Texts are joined
+with their runs by sorting at every size, so small corpora show what large ones cost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -96,7 +97,7 @@ def _classified(rows: DataFrame) -> DataFrame:
     grams = rows.groupBy("gram").agg(F.count(F.lit(1)).alias("crowded"), (F.min("content") != F.max("content")).alias("varied"))
     shared = stored(rows.join(stored(grams.where("crowded > 1")), "gram"))
     contents = shared.groupBy("gram", "content").agg(
-        F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("earliest"), F.min_by("place", "doc_id").alias("head")
+        F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("earliest")
     )
     return shared.join(stored(contents), ["gram", "content"])
 
@@ -109,27 +110,50 @@ def _frequent(docs: DataFrame, anchor_rows: Callable) -> DataFrame:
     return stored(counts.where(F.col("count") >= max(_SEEN, _SHARE * runs)).select("gram", F.lit(True).alias("frequent")))
 
 
-def _kept(docs: DataFrame, anchor_rows: Callable, settled: str, candidate: str, crowd: int) -> DataFrame:
-    """The runs that are settled or open, each with its gram and place."""
-    wanted = ["doc_id", "gram", "place", f"{settled} AS settled", f"{candidate} AS open", f"crowded > {crowd} AS crowded"]
-    frequent = _frequent(docs, anchor_rows)
-    rows = docs.mapInArrow(anchor_rows, ANCHORS).join(F.broadcast(frequent), "gram", "left")
-    dealt = rows.withColumn("key", F.when(F.col("frequent"), F.xxhash64("gram", "doc_id")).otherwise(F.col("gram")))
-    by_gram, by_content = Window.partitionBy("key"), Window.partitionBy("key", "content")
+def _kept(docs: DataFrame, anchor_rows: Callable, later_only: bool, crowd: int) -> DataFrame:
+    """The runs that are settled or open, each with its gram and place.
+
+    A content's first run stands for it; with ``later_only``, all runs of its first
+    document do.  The others are settled.  The runs of a frequent gram are dealt by
+    content and document, so that each part settles all but its own first ones, and only
+    these meet by content.
+    """
+    stands = F.col("doc_id") == F.col("first.doc_id")
+    if not later_only:
+        stands &= F.col("place") == F.col("first.place")
+    recurs = F.col("first.doc_id") < F.col("doc_id") if later_only else F.col("copies") > 1
+    part = F.xxhash64("gram", "content", F.pmod(F.xxhash64("doc_id"), F.lit(_SAMPLE)))
+    rows = docs.mapInArrow(anchor_rows, ANCHORS).join(F.broadcast(_frequent(docs, anchor_rows)), "gram", "left")
+    dealt = rows.withColumn("key", F.when(F.col("frequent"), part).otherwise(F.col("gram")))
+    by_key, by_content = Window.partitionBy("key"), Window.partitionBy("key", "content")
     counted = (
-        dealt.withColumn("crowded", F.count(F.lit(1)).over(by_gram))
-        .withColumn("varied", F.min("content").over(by_gram) != F.max("content").over(by_gram))
-        .where("frequent OR crowded > 1")
+        dealt.withColumn("runs", F.count(F.lit(1)).over(by_key))
+        .withColumn("varied", F.min("content").over(by_key) != F.max("content").over(by_key))
+        .where("frequent OR runs > 1")
         .withColumn("copies", F.count(F.lit(1)).over(by_content))
         .withColumn("first", F.min(F.struct("doc_id", "place")).over(by_content))
-        .withColumns({"earliest": F.col("first.doc_id"), "head": F.col("first.place")})
     )
-    passed = stored(counted.selectExpr(*wanted, "content", "frequent").where("frequent OR settled OR open"))
-    rare = passed.where("frequent IS NULL").drop("content", "frequent")
-    if frequent.isEmpty():
-        return rare
-    often = _classified(passed.where("frequent").select("doc_id", "gram", "content", "place"))
-    return rare.unionByName(stored(often.selectExpr(*wanted).where("settled OR open")))
+    wanted = ["doc_id", "gram", "place", "settled", "open", "crowded"]
+    judged = counted.withColumns({"settled": recurs, "open": F.col("varied") & stands, "crowded": F.col("runs") > crowd, "stands": stands})
+    passed = stored(judged.select(*wanted, "stands", "content", "copies", "frequent").where("frequent OR settled OR open"))
+    gram, content = Window.partitionBy("gram"), Window.partitionBy("gram", "content")
+    met = (
+        passed.where("frequent AND stands")
+        .withColumn("copies", F.sum("copies").over(content))
+        .withColumn("first", F.min(F.struct("doc_id", "place")).over(content))
+        .withColumns({"settled": recurs, "stands": stands})
+    )
+    met = stored(met.drop("first"))
+    heads = met.where("stands").withColumns(
+        {"open": F.min("content").over(gram) != F.max("content").over(gram), "crowded": F.count(F.lit(1)).over(gram) > crowd}
+    )
+    parts = [
+        passed.where("frequent IS NULL"),
+        passed.where("frequent AND NOT stands").withColumns({"settled": F.lit(True), "open": F.lit(False)}),
+        met.where("NOT stands").withColumn("open", F.lit(False)),
+        heads.where("settled OR open"),
+    ]
+    return stored(reduce(DataFrame.unionByName, [p.select(*wanted) for p in parts]))
 
 
 def _single_windows(units: Callable, length: int) -> Callable:
@@ -194,14 +218,13 @@ def recurring_spans(
     """
     units, cut = (word_units, cut_words) if by_word else (byte_units, cut_bytes)
     settled = "earliest < doc_id" if later_only else "copies > 1"
-    candidate = "varied AND earliest = doc_id" if later_only else "varied AND earliest = doc_id AND head = place"
-    kept = _kept(docs, _anchor_rows(units, length, gram), settled, candidate, crowd)
+    kept = _kept(docs, _anchor_rows(units, length, gram), later_only, crowd)
     first = F.shiftright("place", 24)
     done = kept.where("settled").select("doc_id", first.alias("first"), (first + F.shiftright("place", 12).bitwiseAND(0xFFF) + length).alias("end"))
 
     def with_text(where: str) -> DataFrame:
         places = kept.where(where).groupBy("doc_id").agg(F.collect_list(F.struct("gram", "place")).alias("places"))
-        return docs.join(places, "doc_id")
+        return docs.join(places.hint("merge"), "doc_id")
 
     open_runs = with_text("open AND NOT crowded").mapInArrow(_parts(cut, length), OPEN)
     found = done.unionByName(

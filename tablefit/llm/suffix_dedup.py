@@ -194,6 +194,6 @@ def remove_repeated_strings(
     """
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
     spans = recurring_spans(texts, length, gram, False, False, _recurring_windows(length, gram), crowd)
-    return texts.join(spans, "doc_id", "left").mapInArrow(
+    return texts.join(spans.hint("merge"), "doc_id", "left").mapInArrow(
         _without_spans(whole_characters), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
