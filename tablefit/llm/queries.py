@@ -50,6 +50,8 @@ def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language; a fifth of the documents is held out of training."""
     docs = table(spark, folder, "documents")
+    if docs.isEmpty():  # nothing to learn from, and nothing to tell
+        return spark.createDataFrame([], "doc_id long, held_out boolean, lang_pred string, score double, ambiguous boolean")
     found = identify_language(docs, fit_languages(docs.where(fold(5) != 0)))
     return found.select("doc_id", (fold(5) == 0).alias("held_out"), "lang_pred", "score", "ambiguous")
 
@@ -99,7 +101,10 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality score; a third of the labelled documents is held out of training."""
-    measured = checkpointed(measure_texts(table(spark, folder, "documents")))
+    docs = table(spark, folder, "documents")
+    if docs.isEmpty():
+        return spark.createDataFrame([], "doc_id long, held_out boolean, score double, predicted int")
+    measured = checkpointed(measure_texts(docs))
     labels = table(spark, folder, "labels").select("doc_id", "quality")
     model = fit_quality(measured.where(fold(3) != 1).join(labels, "doc_id"))
     return score_quality(measured, model).select(
