@@ -133,7 +133,12 @@ def load_chain(spark: SparkSession, path: str) -> LoadedChain:
     }
     kind = "linear" if model.stages[-1].__class__.__name__ == "LinearRegressionModel" else "forest"
     types = {f: T.StringType() if t == "string" else T.DoubleType() for d, _, f, t in sorted(signature) if d == "input"}
-    rows = spark.read.parquet(f"{path}/{TRAINING}").first()["rows"]
+    try:
+        rows = spark.read.parquet(f"{path}/{TRAINING}").first()["rows"]
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        rows = None  # saved before the number was kept
     return LoadedChain(FittedChain(model, vocabularies, types, kind, rows), signature)
 
 
