@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablefit.llm.stored import stored
 from tablefit.session import checkpointed
 
 
+def _with_least(rows: DataFrame, edges: DataFrame) -> DataFrame:
+    """``rows`` with the smallest ``hub`` that ``edges`` has for their ``node``.
+
+    The minimum is taken before the shuffle and joined from a table of its own, so
+    that a node with very many neighbours is spread over tasks.
+    """
+    return rows.join(stored(edges.groupBy("node").agg(F.min("hub").alias("least"))), "node")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node reachable from each node of an undirected graph.
 
@@ -19,17 +29,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     stars = checkpointed(edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS hub").where("node > hub").distinct())
     state = None
-    around = Window.partitionBy("node")
     while True:
-        both = stars.unionByName(stars.selectExpr("hub AS node", "node AS hub"))
-        large = (
-            both.withColumn("least", F.least("node", F.min("hub").over(around)))
-            .where("hub > node")
-            .selectExpr("hub AS node", "least AS hub")
-            .distinct()
-        )
-        least = large.withColumn("least", F.min("hub").over(around))
-        small = least.selectExpr("hub AS node", "least AS hub").unionByName(least.selectExpr("node", "least AS hub"))
+        larger = stars.selectExpr("hub AS node", "node AS hub")
+        handed = _with_least(larger, stars.unionByName(larger)).selectExpr("hub AS node", "least(node, least) AS hub")
+        large = checkpointed(handed.distinct())
+        small = _with_least(large, large).select(F.explode(F.array("node", "hub")).alias("node"), F.col("least").alias("hub"))
         stars = checkpointed(small.where("node > hub").distinct())
         found = stars.agg(F.count(F.lit(1)), F.expr("sum(CAST(xxhash64(node, hub) AS decimal(38, 0)))")).first()
         if found == state:
