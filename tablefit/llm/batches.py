@@ -42,6 +42,21 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iter
         yield pa.Table.from_batches(held)
 
 
+def repeated(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The rows whose ``key`` occurs more than once; they must arrive sorted by it."""
+    before, held = None, None  # the last key, and its row unless that has been passed on
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = numbers(batch, key)
+        again = np.append(keys[0] == before, keys[1:] == keys[:-1])
+        if held is not None and again[0]:
+            yield held
+        keep = again | np.append(again[1:], False)
+        yield batch.filter(pa.array(keep))
+        before, held = keys[-1], None if keep[-1] else batch.slice(batch.num_rows - 1)
+
+
 def numbers(table: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
     """A column of numbers without nulls as a NumPy array."""
     return table.column(name).to_numpy(zero_copy_only=False) if isinstance(table, pa.RecordBatch) else table.column(name).to_numpy()

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablefit.llm.batches import numbers, runs, small, whole_groups
+from tablefit.llm.batches import numbers, repeated, runs, small, whole_groups
 from tablefit.llm.components import connected_components
 from tablefit.llm.hashing import RangeHash, mix, word_units
 from tablefit.llm.stored import stored
@@ -203,12 +203,16 @@ def link_similar_documents(docs: DataFrame, words: int = 5, least: float = 0.8,
     signed = checkpointed(texts.mapInArrow(_signatures(words, least), schema))
     sizes = signed.where("n_shingles IS NOT NULL").select("doc_id", "n_shingles", "content")
     heads = stored(sizes.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("head")))
-    sketches = signed.where("keys IS NOT NULL").drop("n_shingles", "content").join(heads.selectExpr("head AS doc_id"), "doc_id", "left_semi")
-    keyed = sketches.select(F.explode("keys").alias("key"), "doc_id", "band", *_SIFT)
-    near = keyed.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(_candidates(least), "a long, b long")
+    sketches = signed.where("keys IS NOT NULL").drop("n_shingles", "content")
+    keyed = sketches.join(heads.selectExpr("head AS doc_id"), "doc_id", "left_semi").select(F.explode("keys").alias("key"), "doc_id", "band")
+    # Few keys are shared, so only their rows are given the sifting sketch.
+    shared = keyed.repartition("key").sortWithinPartitions("key").mapInArrow(lambda rows: repeated(rows, "key"), "key long, doc_id long, band int")
+    met = shared.join(sketches.drop("keys"), ["doc_id", "band"])
+    near = met.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(_candidates(least), "a long, b long")
     blocks = checkpointed(connected_components(near).selectExpr("node AS doc_id", "component AS block"))
     parts = blocks.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("parts"))
-    sets = texts.join(blocks, "doc_id").mapInArrow(_sets(words), "doc_id long, block long, shingles binary").join(parts, "block")
+    # Texts are shuffled at every size: the candidates grow with them.
+    sets = texts.join(blocks.hint("shuffle_hash"), "doc_id").mapInArrow(_sets(words), "doc_id long, block long, shingles binary").join(parts, "block")
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
     dealt = sets.withColumn("part", part).withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
     task = F.xxhash64("block", F.least("part", "other"), F.greatest("part", "other"))
