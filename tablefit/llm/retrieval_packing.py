@@ -118,7 +118,7 @@ def _token_ids(tokenizer: str, end_id: int, terms: int, kind: str):
                 found = [np.append(ids, np.uint32(end_id)) for ids in encoder.encode(part.column("text").to_pylist())]
                 holds = np.zeros((len(found), terms), bool)
                 holds[np.repeat(np.arange(len(found)), [len(ids) for ids in found]), np.concatenate(found)] = True
-                counts[:-1] += np.count_nonzero(holds, axis=0)
+                counts[:-1] += np.add.reduce(holds, axis=0, dtype=np.uint8)  # a batch has fewer than 256 documents
                 counts[-1] += sum(map(len, found))
                 binary = pa.array([ids.astype(kind).tobytes() for ids in found], pa.binary())
                 yield pa.record_batch([part.column("doc_id"), binary, pa.nulls(len(found), schema.field("counts").type)], schema=schema)

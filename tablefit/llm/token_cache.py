@@ -43,6 +43,7 @@ class CachedTokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._joinable = not any(len(s.split()) > 1 for s in self._special)  # two words never make a special token
         self._spaces_count = spaces_count
         # Words with white space of their own begin with it.
         self._between = f" {_MARK}" if spaces_count else f" {_MARK} "
@@ -75,6 +76,21 @@ class CachedTokenizer:
         each = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         return np.array([i for ids in each for i in ids], np.uint32), np.array([len(ids) for ids in each], np.int64)
 
+    def _encode_joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words that bring their own separator or need none: each id's place in the text tells its word."""
+        between = "" if self._spaces_count else " "
+        parts = [words[i : i + _JOINED] for i in range(0, len(words), _JOINED)]
+        found = self._tokenizer.encode_batch([between.join(p) for p in parts], add_special_tokens=False)
+        sizes = []
+        for part, encoded in zip(parts, found, strict=True):
+            lengths = np.fromiter(map(len, part), np.int64, len(part)) + len(between)
+            places = np.array(encoded.offsets, np.int64).reshape(-1, 2)[:, 0]
+            own = np.searchsorted(np.cumsum(lengths) - lengths, places, "right") - 1
+            if (np.diff(own) < 0).any():
+                return self._encode_words(words)
+            sizes.append(np.bincount(own, minlength=len(part)))
+        return np.concatenate([np.array(e.ids, np.uint32) for e in found]), np.concatenate(sizes)
+
     def _learn(self) -> None:
         new, self._numbers.new = self._numbers.new, []
         if not new:
@@ -88,7 +104,7 @@ class CachedTokenizer:
         rare = [i for i, w in enumerate(new) if _MARK in w or w[:1] == first]
         for i in rare:
             texts[i] = ""
-        ids, sizes = self._encode_words(texts)
+        ids, sizes = self._encode_joined(texts) if self._joinable else self._encode_words(texts)
         if rare:
             own, own_sizes = self._encode_words([new[i].removeprefix("\0") if self._spaces_count else new[i] for i in rare])
             begins = np.cumsum(sizes) - sizes
