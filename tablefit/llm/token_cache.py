@@ -43,7 +43,7 @@ class CachedTokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._joinable = not any(len(s.split()) > 1 for s in self._special)  # two words never make a special token
+        self._joinable = not spaces_count and not any(len(s.split()) > 1 for s in self._special)  # two words never make a special token
         self._spaces_count = spaces_count
         # Words with white space of their own begin with it.
         self._between = f" {_MARK}" if spaces_count else f" {_MARK} "
@@ -77,13 +77,12 @@ class CachedTokenizer:
         return np.array([i for ids in each for i in ids], np.uint32), np.array([len(ids) for ids in each], np.int64)
 
     def _encode_joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The same for words that bring their own separator or need none: each id's place in the text tells its word."""
-        between = "" if self._spaces_count else " "
+        """The same where white space gets no ids: each id's place in the text tells its word."""
         parts = [words[i : i + _JOINED] for i in range(0, len(words), _JOINED)]
-        found = self._tokenizer.encode_batch([between.join(p) for p in parts], add_special_tokens=False)
+        found = self._tokenizer.encode_batch([" ".join(p) for p in parts], add_special_tokens=False)
         sizes = []
         for part, encoded in zip(parts, found, strict=True):
-            lengths = np.fromiter(map(len, part), np.int64, len(part)) + len(between)
+            lengths = np.fromiter(map(len, part), np.int64, len(part)) + 1
             places = np.array(encoded.offsets, np.int64).reshape(-1, 2)[:, 0]
             own = np.searchsorted(np.cumsum(lengths) - lengths, places, "right") - 1
             if (np.diff(own) < 0).any():
