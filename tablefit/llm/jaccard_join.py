@@ -115,7 +115,8 @@ def _candidates(least: float):
             if not many.any():
                 continue
             docs = numbers(table, "doc_id")[many]
-            sift = np.stack([numbers(table, c)[many] for c in _SIFT], axis=1)
+            # Unsigned: of a negative number, bitwise_count counts the bits of its absolute value.
+            sift = np.stack([numbers(table, c)[many] for c in _SIFT], axis=1).view(np.uint64)
             bands = numbers(table, "band")[many]
             limit = np.array([_allowed(b, least) for b in range(int(bands.max()) + 1)])[bands]
             starts, ends = runs(key[many])

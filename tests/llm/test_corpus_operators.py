@@ -106,6 +106,15 @@ def test_similar_documents_link_as_by_brute_force(spark, texts, block):
     assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_every_pair_of_near_copies_links(spark):
+    # Made-up texts: 60 unlike ones, then each again with one word changed.
+    draw = random.Random(12)
+    first = [[str(draw.randrange(10**6)) for _ in range(100)] for _ in range(60)]
+    again = [[*words[:50], "changed", *words[51:]] for words in first]
+    got = jaccard_join.link_similar_documents(corpus(spark, map(" ".join, first + again)), 4, 0.85).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == {i: (97, i % 60) for i in range(120)}
+
+
 def test_deep_shallow_sort_orders_suffixes_within_groups():
     draw = np.random.default_rng(1)
     rows = draw.integers(97, 99, (400, 70), dtype=np.uint8)
