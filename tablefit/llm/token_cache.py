@@ -14,11 +14,31 @@ from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tablefit.llm.batches import ranges
 
 _CACHED = 1 << 20
 _MARK, _JOINED = "~", 500
+_LATIN = "".join(map(chr, range(256)))
+
+
+def _ignores_case(tokenizer: Tokenizer) -> bool:
+    """Whether texts of Latin-1 characters have the ids of their lower case."""
+    normal = tokenizer.normalizer
+    return normal is not None and all(normal.normalize_str(c) == normal.normalize_str(c.lower()) for c in _LATIN)
+
+
+def _last_ids(tokenizer: Tokenizer) -> np.ndarray | None:
+    """For each id, whether it ends a run of letters or a mark after one, if the file has ids for that."""
+    suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+    if not suffix or not all(c + suffix in vocabulary for c in ByteLevel.alphabet()):
+        return None
+    if any(len(tokenizer.pre_tokenizer.pre_tokenize_str(c + end)) != 2 for c in _LATIN if c.isalpha() for end in ".,"):
+        return None
+    last = np.zeros(max(vocabulary.values()) + 1, bool)
+    last[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+    return last
 
 
 class _Numbers(dict):
@@ -42,9 +62,12 @@ class CachedTokenizer:
     def __init__(self, path: str, spaces_count: bool):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.model._resize_cache(0)  # each word is encoded once, so the model's own cache only costs time
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._joinable = not spaces_count and not any(len(s.split()) > 1 for s in self._special)  # two words never make a special token
         self._spaces_count = spaces_count
+        self._lower = self._joinable and _ignores_case(self._tokenizer)
+        self._last = _last_ids(self._tokenizer) if self._joinable else None
         # Words with white space of their own begin with it.
         self._between = f" {_MARK}" if spaces_count else f" {_MARK} "
         self._mark = self._tokenizer.encode(self._between, add_special_tokens=False).ids[0]
@@ -76,6 +99,29 @@ class CachedTokenizer:
         each = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         return np.array([i for ids in each for i in ids], np.uint32), np.array([len(ids) for ids in each], np.int64)
 
+    def _encode_by_ends(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same where ids tell where letters end, which spares most words their places in the text."""
+        # Runs of letters and marks that each word has at least; other words have none here.
+        parts = np.array([1 if w.isalpha() else 2 if w[-1:] in (".", ",") and w[:-1].isalpha() else 0 for w in words], np.int64)
+        simple = np.flatnonzero(parts)
+        joined = [words[i] for i in simple.tolist()]
+        texts = [" ".join(joined[i : i + _JOINED]) for i in range(0, len(joined), _JOINED)]
+        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.concatenate([np.zeros(0, np.uint32), *(np.array(e.ids, np.uint32) for e in found)])
+        ends = np.flatnonzero(self._last[ids]) + 1
+        if len(ends) != parts.sum():
+            return self._encode_joined(words)
+        others = np.flatnonzero(parts == 0)
+        sizes = np.zeros(len(words), np.int64)
+        sizes[simple] = np.diff(ends[np.cumsum(parts[simple]) - 1], prepend=0)
+        if not len(others):
+            return ids, sizes
+        other_ids, sizes[others] = self._encode_joined([words[i] for i in others.tolist()])
+        begins = np.zeros(len(words), np.int64)
+        for rows, first in ((simple, 0), (others, len(ids))):
+            begins[rows] = first + np.cumsum(sizes[rows]) - sizes[rows]
+        return np.concatenate([ids, other_ids])[ranges(begins, sizes)], sizes
+
     def _encode_joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The same where white space gets no ids: each id's place in the text tells its word."""
         parts = [words[i : i + _JOINED] for i in range(0, len(words), _JOINED)]
@@ -103,7 +149,8 @@ class CachedTokenizer:
         rare = [i for i, w in enumerate(new) if _MARK in w or w[:1] == first]
         for i in rare:
             texts[i] = ""
-        ids, sizes = self._encode_joined(texts) if self._joinable else self._encode_words(texts)
+        encode = self._encode_words if not self._joinable else self._encode_joined if self._last is None else self._encode_by_ends
+        ids, sizes = encode(texts)
         if rare:
             own, own_sizes = self._encode_words([new[i].removeprefix("\0") if self._spaces_count else new[i] for i in rare])
             begins = np.cumsum(sizes) - sizes
@@ -118,6 +165,14 @@ class CachedTokenizer:
         self._ids = np.concatenate([self._ids, ids])
         self._begins, self._sizes = np.append(self._begins, begins), np.append(self._sizes, sizes)
 
+    def _folded(self, text: str) -> str:
+        """The text in lower case if that surely has the same ids: words then differ less often."""
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return text
+        return text.lower()
+
     def _words(self, text: str) -> list[str]:
         if not self._spaces_count:
             return text.replace("\n", " ").split(" ")
@@ -129,8 +184,9 @@ class CachedTokenizer:
         if len(self._numbers) > _CACHED:
             self._reset()
         number = self._numbers.__getitem__
-        whole = [any(s in t for s in self._special) for t in texts]
-        words = [[] if w else self._words(t) for t, w in zip(texts, whole, strict=True)]
+        folded = [self._folded(t) for t in texts] if self._lower else texts
+        whole = [any(s in t or s in f for s in self._special) for t, f in zip(texts, folded, strict=True)]
+        words = [[] if w else self._words(f) for f, w in zip(folded, whole, strict=True)]
         numbers = [np.fromiter(map(number, w), np.int64, len(w)) for w in words]
         self._learn()
         found = []

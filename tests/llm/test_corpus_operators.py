@@ -186,6 +186,14 @@ def test_cached_ids_are_the_tokenizers(name, spaces):
         assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_words_that_differ_in_case_are_encoded_once():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    cached, tokenizer = CachedTokenizer(path, False), Tokenizer.from_file(path)
+    made = ["Street, and Été. street,", "STREET, AND été. x2", "And street, ÉTÉ. X2"]
+    assert [ids.tolist() for ids in cached.encode(made)] == [tokenizer.encode(t, add_special_tokens=False).ids for t in made]
+    assert len(cached._numbers) == 4
+
+
 def test_long_documents_are_ranked_by_all_their_terms():
     draw = np.random.default_rng(7)
     docs = [np.minimum(draw.zipf(1.3, draw.integers(5, 900)), 3000).astype(np.uint32) for _ in range(300)]
