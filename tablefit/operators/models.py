@@ -13,14 +13,15 @@ there are, and sorted, so that the same rows give the same forest on any cluster
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,6 +38,7 @@ from tablefit.schema import CATEGORICAL, CONTINUOUS, FEATURES, LABEL, PREDICTION
 
 FOREST_SEED = 42
 LEAST_PARTS = 16
+FITS_AT_ONCE = 2
 LINEAR_FEATURES = "linear_features"
 
 
@@ -70,6 +72,8 @@ class ForestSettings:
             subsamplingRate=self.subsampling_rate,
             featureSubsetStrategy=self.feature_subset,
             seed=self.seed,
+            # Deep trees would otherwise be walked from the root again for each level.
+            cacheNodeIds=self.max_depth > 5,
         )
 
 
@@ -116,6 +120,15 @@ def _dealt(train: DataFrame, settings: ForestSettings) -> tuple[DataFrame, int]:
     return dealt, rows
 
 
+def _fit_forests(ready: DataFrame, candidates: list[ForestSettings]) -> list[RandomForestRegressionModel]:
+    """Each candidate's forest, a few fitted at once so that one's tasks take the cores that another leaves idle."""
+    largest_first = sorted(range(len(candidates)), key=lambda i: -candidates[i].num_trees * candidates[i].max_depth)
+    inherit = inheritable_thread_target(ready.sparkSession)
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+        fits = {i: pool.submit(inherit(candidates[i].regressor().fit), ready) for i in largest_first}
+        return [fits[i].result() for i in range(len(candidates))]
+
+
 def fit_forest_chains(
     train: DataFrame,
     candidates: list[ForestSettings],
@@ -124,10 +137,12 @@ def fit_forest_chains(
 ) -> list[FittedChain]:
     """One chain per candidate, all with the same assembler, scaler and indexers.
 
-    These are learned once, and every forest learns from the same dealt rows; each chain
-    is the one that its settings would give alone.  The candidates must deal rows alike.
+    These are learned once, and every forest learns from the same dealt rows, whose features
+    are computed once; each chain is the one that its settings would give alone.  The
+    candidates must deal rows alike.
     """
     cached, rows = _dealt(train, candidates[0])
+    ready = None
     try:
         vocabularies = learn_vocabularies(cached, categorical, min(c.max_bins for c in candidates))
         stages = [
@@ -137,10 +152,14 @@ def fit_forest_chains(
             feature_assembler([f"{c}_index" for c in categorical]),
         ]
         features = Pipeline(stages=stages).fit(cached)
-        ready = features.transform(cached)
-        forests = [c.regressor().fit(ready) for c in candidates]
+        ready = features.transform(cached).select(FEATURES, LABEL).persist(StorageLevel.MEMORY_AND_DISK)
+        ready.count()
+        cached.unpersist()
+        forests = _fit_forests(ready, candidates)
     finally:
         cached.unpersist()
+        if ready is not None:
+            ready.unpersist()
     types = {f.name: f.dataType for f in train.schema.fields if f.name in (*continuous, *categorical)}
     return [FittedChain(PipelineModel([*features.stages, f]), vocabularies, types, "forest", rows) for f in forests]
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tablefit.functions.columns import is_training, split_bucket
 from tablefit.operators import evaluate, store, tuning
-from tablefit.operators.models import ForestSettings, fit_forest_chain
+from tablefit.operators.models import ForestSettings, fit_forest_chain, fit_forest_chains
 from tablefit.operators.prepare import training_rows
 from tablefit.plans import jobs
 from tablefit.session import new_run_dir, table_path
@@ -34,6 +35,16 @@ def test_error_is_the_mean_over_folds_fitted_apart(spark, sf001):
     assert trials[3].rmse == pytest.approx(sum(errors) / 3, rel=1e-9)
 
 
+def test_candidates_share_stored_features_and_fit_as_they_would_alone(spark, sf001, monkeypatch):
+    train = training_rows(read_listings(spark, sf001))
+    candidates = [SMALL[0], ForestSettings(num_trees=2, max_depth=7)]
+    alone = [rules(fit_forest_chain(train, c)) for c in candidates]
+    stored, fit = [], RandomForestRegressor.fit
+    monkeypatch.setattr(RandomForestRegressor, "fit", lambda self, rows: stored.append(rows.storageLevel.useMemory) or fit(self, rows))
+    assert [rules(c) for c in fit_forest_chains(train, candidates)] == alone
+    assert stored == [True, True]
+
+
 def test_a_fold_without_rows_is_left_out(spark, sf001):
     train = training_rows(read_listings(spark, sf001)).where(split_bucket() % 3 != 1)
     assert tuning.cross_validate(train, SMALL[:1])[0].rmse is not None
