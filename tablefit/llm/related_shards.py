@@ -35,9 +35,16 @@ class TermWeights:
     def postings(self, docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Term, document and weight of each pair that occurs, ordered by term and document."""
         sizes = np.array([len(d) for d in docs])
-        pairs = np.sort(np.repeat(np.arange(len(docs), dtype=np.uint64), sizes) | np.concatenate(docs).astype(np.uint64) << np.uint64(32))
+        # A shard has millions of ids, so the pairs are made and sorted in place.
+        pairs = np.concatenate(docs).astype(np.uint64)
+        pairs <<= np.uint64(32)
+        pairs |= np.repeat(np.arange(len(docs), dtype=np.uint32), sizes)
+        pairs.sort()
         starts, ends = runs(pairs)
-        own, terms = (pairs[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64), (pairs[starts] >> np.uint64(32)).astype(np.int64)
+        pairs = pairs[starts]
+        own = (pairs & np.uint64(0xFFFFFFFF)).view(np.int64)
+        pairs >>= np.uint64(32)
+        terms = pairs.view(np.int64)
         often = ends - starts
         return terms, own, often * (_K1 + 1) / (often + _K1 * (1 - _B + _B * sizes[own] / self.mean_size)) * self.rarity[terms]
 

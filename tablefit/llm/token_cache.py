@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -18,7 +19,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from tablefit.llm.batches import ranges
 
-_CACHED = 1 << 20
+# Beyond 699,050 words the dictionary would take twice the memory.
+_CACHED, _KEPT = 690_000, 1 << 18
 _MARK, _JOINED = "~", 500
 _LATIN = "".join(map(chr, range(256)))
 
@@ -53,6 +55,29 @@ class _Numbers(dict):
         return number
 
 
+class _Growing:
+    """An array with room for more, so that few additions copy it."""
+
+    def __init__(self, kind: type):
+        self._room, self._size = np.empty(1 << 10, kind), 0
+
+    @property
+    def held(self) -> np.ndarray:
+        return self._room[: self._size]
+
+    def extend(self, more: np.ndarray) -> None:
+        size = self._size + len(more)
+        if size > len(self._room):
+            room = np.empty(size * 3 // 2, self._room.dtype)
+            room[: self._size] = self.held
+            self._room = room
+        self._room[self._size : size] = more
+        self._size = size
+
+    def cut(self, size: int) -> None:
+        self._size = size
+
+
 class CachedTokenizer:
     """A tokenizer file, with the ids of the words met so far.
 
@@ -71,12 +96,16 @@ class CachedTokenizer:
         # Words with white space of their own begin with it.
         self._between = f" {_MARK}" if spaces_count else f" {_MARK} "
         self._mark = self._tokenizer.encode(self._between, add_special_tokens=False).ids[0]
-        self._reset()
-
-    def _reset(self) -> None:
         self._numbers = _Numbers()
-        self._ids = np.zeros(0, np.uint32)
-        self._begins, self._sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self._ids, self._begins, self._sizes = _Growing(np.uint32), _Growing(np.int64), _Growing(np.int64)
+
+    def _forget(self) -> None:
+        """Drop all words but the first ones met, among which are most of the frequent ones."""
+        known, self._numbers = self._numbers, _Numbers()
+        self._numbers.update(islice(known.items(), _KEPT))
+        self._begins.cut(_KEPT)
+        self._sizes.cut(_KEPT)
+        self._ids.cut(int((self._begins.held + self._sizes.held).max()))
 
     def _plain(self, word: str) -> bool:
         """Whether the word, led by its separator, can stand alone."""
@@ -159,11 +188,12 @@ class CachedTokenizer:
             ids = np.concatenate([ids, own])
         else:
             begins = np.cumsum(sizes) - sizes
-        begins += len(self._ids)
+        begins += len(self._ids.held)
         if self._spaces_count:
             sizes[~stand] = -1
-        self._ids = np.concatenate([self._ids, ids])
-        self._begins, self._sizes = np.append(self._begins, begins), np.append(self._sizes, sizes)
+        self._ids.extend(ids)
+        self._begins.extend(begins)
+        self._sizes.extend(sizes)
 
     def _folded(self, text: str) -> str:
         """The text in lower case if that surely has the same ids: words then differ less often."""
@@ -182,7 +212,7 @@ class CachedTokenizer:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, without special tokens."""
         if len(self._numbers) > _CACHED:
-            self._reset()
+            self._forget()
         number = self._numbers.__getitem__
         folded = [self._folded(t) for t in texts] if self._lower else texts
         whole = [any(s in t or s in f for s in self._special) for t, f in zip(texts, folded, strict=True)]
@@ -191,11 +221,11 @@ class CachedTokenizer:
         self._learn()
         found = []
         for text, own, alone in zip(texts, numbers, whole, strict=True):
-            sizes = self._sizes[own]
+            sizes = self._sizes.held[own]
             if alone or len(sizes) and sizes.min() < 0:
                 found.append(np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32))
             else:
-                found.append(self._ids[ranges(self._begins[own], sizes)])
+                found.append(self._ids.held[ranges(self._begins.held[own], sizes)])
         return found
 
 

@@ -6,6 +6,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import cut_repeated_strings
-from tablefit.llm import decontamination, html_text, jaccard_join, phrase_dedup, recurring, suffix_dedup, token_store, vector_search
+from tablefit.llm import decontamination, html_text, jaccard_join, phrase_dedup, recurring, suffix_dedup, token_cache, token_store, vector_search
 from tablefit.llm.language_id import fit_languages, identify_language
 from tablefit.llm.quality import fit_quality, isotonic, measure_texts, score_quality
 from tablefit.llm.related_shards import TermWeights
@@ -207,6 +208,32 @@ def test_long_documents_are_ranked_by_all_their_terms():
         assert np.allclose(scores[list(index.nearest(docs[seed], unused))], np.sort(scores[scores > 0])[::-1], rtol=1e-5)
 
 
+@pytest.mark.parametrize(("name", "spaces"), [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_full_cache_keeps_the_first_words(monkeypatch, name, spaces):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    monkeypatch.setattr(token_cache, "_CACHED", 300)
+    monkeypatch.setattr(token_cache, "_KEPT", 100)
+    cached, tokenizer = CachedTokenizer(path, spaces), Tokenizer.from_file(path)
+    # Words made up for the test; ~ and marks take the rarer ways of encoding.
+    made = [" ".join(f"w{i * 50 + j}{'~.'[: j % 3]}" for j in range(50)) + " the end" for i in range(40)]
+    cached.encode(made[:1])
+    first = dict(cached._numbers)
+    for text in made + made[::-1]:
+        assert cached.encode([text])[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(cached._numbers) <= 300 + 60
+    assert first.items() <= cached._numbers.items()
+
+
+def test_postings_of_a_shard_take_little_memory():
+    made = np.random.default_rng(0)
+    docs = [(made.zipf(1.3, 1000) % 49_000).astype("<u2") for _ in range(500)]
+    tracemalloc.start()
+    TermWeights(np.ones(49_000), 1000.0).postings(docs)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 * 500_000
+
+
 def test_packed_pieces_cover_every_id_once(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = pack_documents(corpus(spark, texts).where("doc_id IS NOT NULL").coalesce(1), path, window=64, shard_tokens=3000).collect()
