@@ -34,6 +34,7 @@ PIECES = 48
 BAND = 1.5
 _SAMPLE = 96  # shingles, about, in the sketch that sifts candidates
 _SIFT = ("sift0", "sift1", "sift2")  # its words of 64 bits
+_LEAST = ("least0", "least1", "least2")  # a sketch's smallest keys
 BLOCK = 20_000
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 63, PIECES, dtype=np.uint64)[:, None]
 
@@ -69,13 +70,13 @@ def _sketches(shingles: np.ndarray, least: float) -> Iterator[tuple[int, np.ndar
         if not len(starts):
             continue
         parity = np.bitwise_xor.reduceat(held, starts)
-        keys = mix(parity ^ mix((slot[starts] + (band + 1) * 4096).astype(np.uint64)))[parity != 0]
+        keys = np.sort(mix(parity ^ mix((slot[starts] + (band + 1) * 4096).astype(np.uint64)))[parity != 0].view(np.int64))
         share = min(1.0, _SAMPLE / BAND ** (band + 1))
         sifted = mix(shingles + np.uint64(band))
         sifted = sifted[(sifted >> np.uint64(11)).astype(np.float64) < share * 2.0**53]
         one, word = np.uint64(1) << (sifted & np.uint64(63)), (sifted >> np.uint64(6)) % np.uint64(len(_SIFT))
         sift = np.array([np.bitwise_xor.reduce(one[word == i], initial=0) for i in range(len(_SIFT))], np.uint64)
-        yield band, keys.view(np.int64), sift.view(np.int64).tolist()
+        yield band, keys, sift.view(np.int64).tolist()
 
 
 def _signatures(words: int, least: float):
@@ -105,7 +106,11 @@ def _allowed(band: int, least: float) -> int:
 
 
 def _candidates(least: float):
-    """Edges that connect, within each piece's documents, those whose sketches may link."""
+    """Edges that connect, within each piece's documents, those whose sketches may link.
+
+    Near copies share most of their pieces.  Two documents that both have a smaller
+    key among their least ones are connected there, so their edge is left out here.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "key", 50_000):
@@ -114,15 +119,16 @@ def _candidates(least: float):
             many = np.repeat(ends - starts > 1, ends - starts)
             if not many.any():
                 continue
-            docs = numbers(table, "doc_id")[many]
+            docs, key = numbers(table, "doc_id")[many], key[many]
             # Unsigned: of a negative number, bitwise_count counts the bits of its absolute value.
             sift = np.stack([numbers(table, c)[many] for c in _SIFT], axis=1).view(np.uint64)
+            least_keys = np.stack([numbers(table, c)[many] for c in _LEAST], axis=1)
             bands = numbers(table, "band")[many]
             limit = np.array([_allowed(b, least) for b in range(int(bands.max()) + 1)])[bands]
-            starts, ends = runs(key[many])
+            starts, ends = runs(key)
             hub = np.repeat(starts, ends - starts)
             near = np.bitwise_count(sift ^ sift[hub]).sum(axis=1) <= limit
-            a, b = [docs[hub[near]]], [docs[near]]
+            a, b = [hub[near]], [np.flatnonzero(near)]
             for s, e in zip(*(x[np.add.reduceat(~near, starts) > 0] for x in (starts, ends)), strict=True):
                 left = np.arange(s, e)
                 queue = [s]
@@ -131,11 +137,15 @@ def _candidates(least: float):
                     at = queue.pop() if queue else left[0]
                     close = np.bitwise_count(sift[left] ^ sift[at]).sum(axis=1) <= limit[at]
                     queue += left[close & (left != at)].tolist()
-                    a.append(np.full(np.count_nonzero(close), docs[at]))
-                    b.append(docs[left[close]])
+                    a.append(np.full(np.count_nonzero(close), at))
+                    b.append(left[close])
                     left = left[~close]
             a, b = np.concatenate(a), np.concatenate(b)
-            pairs = np.unique(np.stack([a, b])[:, a != b], axis=1)
+            theirs = least_keys[b]
+            met = np.zeros(len(a), bool)
+            for own in least_keys[a].T:
+                met |= (own < key[a]) & (theirs == own[:, None]).any(axis=1)
+            pairs = np.unique(docs[np.stack([a, b])[:, (a != b) & ~met]], axis=1)
             yield pa.record_batch([pairs[0], pairs[1]], ["a", "b"])
 
     return rows
@@ -208,7 +218,8 @@ def link_similar_documents(docs: DataFrame, words: int = 5, least: float = 0.8,
     keyed = sketches.join(heads.selectExpr("head AS doc_id"), "doc_id", "left_semi").select(F.explode("keys").alias("key"), "doc_id", "band")
     # Few keys are shared, so only their rows are given the sifting sketch.
     shared = keyed.repartition("key").sortWithinPartitions("key").mapInArrow(lambda rows: repeated(rows, "key"), "key long, doc_id long, band int")
-    met = shared.join(sketches.drop("keys"), ["doc_id", "band"])
+    least_keys = [F.coalesce(F.get("keys", F.lit(i)), F.get("keys", F.lit(0))).alias(c) for i, c in enumerate(_LEAST)]
+    met = shared.join(sketches.select("doc_id", "band", *_SIFT, *least_keys), ["doc_id", "band"])
     near = met.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(_candidates(least), "a long, b long")
     blocks = checkpointed(connected_components(near).selectExpr("node AS doc_id", "component AS block"))
     parts = blocks.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("parts"))
