@@ -27,6 +27,7 @@ SHARD_DOCS = 1 << 16
 _BATCH = 64
 _COMMON = 8
 _FIRST = 64
+_LEFT = 0.75  # share of an index's documents below which it drops the used ones
 _SAMPLE, _SAMPLE_SHARD = 1 << 18, 200
 _PIECES = "doc_id long, start long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -42,7 +43,7 @@ class InvertedIndex:
         terms, self._docs, self._weights = weights.postings(docs)
         first, last = runs(terms)
         self._terms, self._first, self._held = terms[first], first, last - first
-        self._n = len(docs)
+        self._left = np.arange(len(docs))
         common = np.flatnonzero(self._held * _COMMON > len(docs))
         self._row = np.full(len(self._terms), -1)
         self._row[common] = np.arange(len(common))
@@ -50,18 +51,33 @@ class InvertedIndex:
         at = ranges(self._first[common], self._held[common])
         self._rows[np.repeat(np.arange(len(common)), self._held[common]), self._docs[at]] = self._weights[at]
 
+    def _drop_used(self, unused: np.ndarray) -> None:
+        """Keep the weights of unused documents alone, so that later searches have fewer to add up."""
+        stay = unused[self._left]
+        kept = stay[self._docs]
+        before = np.append(0, np.cumsum(kept))
+        self._first, self._held = before[self._first], before[self._first + self._held] - before[self._first]
+        self._docs, self._weights = (np.cumsum(stay) - 1)[self._docs[kept]], self._weights[kept]
+        self._rows, self._left = np.compress(stay, self._rows, axis=1), self._left[stay]
+
     def nearest(self, query: np.ndarray, unused: np.ndarray) -> Iterator[int]:
-        """Unused documents that share a term with the query, one of the shard's documents, best first."""
+        """Unused documents that share a term with the query, one of the shard's documents, best first.
+
+        Documents once used must stay so.
+        """
+        if np.count_nonzero(unused) < _LEFT * len(self._left):
+            self._drop_used(unused)
+        left = self._left
         terms = np.searchsorted(self._terms, np.unique(query))
         rows = self._row[terms]
         terms = terms[rows < 0]
         at = ranges(self._first[terms], self._held[terms])
-        scores = (np.bincount(self._docs[at], self._weights[at], self._n) + self._rows[rows[rows >= 0]].sum(axis=0)) * unused
+        scores = (np.bincount(self._docs[at], self._weights[at], len(self._left)) + self._rows[rows[rows >= 0]].sum(axis=0)) * unused[self._left]
         # A window rarely takes more than the first few, so the others are sorted only when asked for.
-        last = np.partition(scores, -_FIRST)[-_FIRST] if self._n > _FIRST else 0
+        last = np.partition(scores, -_FIRST)[-_FIRST] if len(scores) > _FIRST else 0
         for part in (scores >= last, scores < last):
             found = np.flatnonzero(part & (scores > 0))
-            yield from found[np.argsort(-scores[found], kind="stable")].tolist()
+            yield from left[found[np.argsort(-scores[found], kind="stable")]].tolist()
 
 
 class _Packer:

@@ -15,7 +15,7 @@ from itertools import islice
 
 import numpy as np
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
+from tokenizers.pre_tokenizers import ByteLevel, WhitespaceSplit
 
 from tablefit.llm.batches import ranges
 
@@ -25,6 +25,14 @@ _MARK, _JOINED = "~", 500
 _LATIN = "".join(map(chr, range(256)))
 
 
+def _is_latin(text: str) -> bool:
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 def _ignores_case(tokenizer: Tokenizer) -> bool:
     """Whether texts of Latin-1 characters have the ids of their lower case."""
     normal = tokenizer.normalizer
@@ -43,6 +51,33 @@ def _last_ids(tokenizer: Tokenizer) -> np.ndarray | None:
     return last
 
 
+class _LetterRuns:
+    """Encodes texts of Latin-1 words in the model's own alphabet, which spares them the file's patterns.
+
+    The words must be letters, with a full stop or comma at their end at most.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        bytes_of = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        text = "".join(c for c in _LATIN if c.isalpha() and c == c.lower())
+        mapped = bytes_of(text)[0][0]
+        # Most bytes stand for themselves, as characters of Latin-1.
+        self._others = {own: other for own, other in zip(text.encode().decode("latin-1"), mapped, strict=True) if own != other}
+        found = tokenizer.pre_tokenizer.pre_tokenize_str(f"{text}.")
+        self.usable = tokenizer.normalizer.normalize_str(text) == text and [part for part, _ in found] == [mapped, "."]
+        self._tokenizer = Tokenizer(tokenizer.model)
+        self._tokenizer.pre_tokenizer = WhitespaceSplit()
+
+    def _mapped(self, text: str) -> str:
+        text = text.lower().encode().decode("latin-1")
+        for own, other in self._others.items():
+            text = text.replace(own, other)
+        return text.replace(".", " .").replace(",", " ,")
+
+    def encode(self, texts: list[str]) -> list:
+        return self._tokenizer.encode_batch_fast([self._mapped(t) for t in texts], add_special_tokens=False)
+
+
 class _Numbers(dict):
     """Numbers each new word and remembers it until it is encoded."""
 
@@ -93,6 +128,7 @@ class CachedTokenizer:
         self._spaces_count = spaces_count
         self._lower = self._joinable and _ignores_case(self._tokenizer)
         self._last = _last_ids(self._tokenizer) if self._joinable else None
+        self._letters = _LetterRuns(self._tokenizer) if self._lower and self._last is not None else None
         # Words with white space of their own begin with it.
         self._between = f" {_MARK}" if spaces_count else f" {_MARK} "
         self._mark = self._tokenizer.encode(self._between, add_special_tokens=False).ids[0]
@@ -135,7 +171,10 @@ class CachedTokenizer:
         simple = np.flatnonzero(parts)
         joined = [words[i] for i in simple.tolist()]
         texts = [" ".join(joined[i : i + _JOINED]) for i in range(0, len(joined), _JOINED)]
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        if self._letters and self._letters.usable and all(_is_latin(t) for t in texts):
+            found = self._letters.encode(texts)
+        else:
+            found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ids = np.concatenate([np.zeros(0, np.uint32), *(np.array(e.ids, np.uint32) for e in found)])
         ends = np.flatnonzero(self._last[ids]) + 1
         if len(ends) != parts.sum():
@@ -197,11 +236,7 @@ class CachedTokenizer:
 
     def _folded(self, text: str) -> str:
         """The text in lower case if that surely has the same ids: words then differ less often."""
-        try:
-            text.encode("latin-1")
-        except UnicodeEncodeError:
-            return text
-        return text.lower()
+        return text.lower() if _is_latin(text) else text
 
     def _words(self, text: str) -> list[str]:
         if not self._spaces_count:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import cut_repeated_strings
-from tablefit.llm import decontamination, html_text, jaccard_join, phrase_dedup, recurring, suffix_dedup, token_cache, token_store, vector_search
+from tablefit.llm import decontamination, html_text, jaccard_join, phrase_dedup, recurring, retrieval_packing, suffix_dedup, token_cache, token_store, vector_search
 from tablefit.llm.language_id import fit_languages, identify_language
 from tablefit.llm.quality import fit_quality, isotonic, measure_texts, score_quality
 from tablefit.llm.related_shards import TermWeights
@@ -195,6 +195,33 @@ def test_words_that_differ_in_case_are_encoded_once():
     assert len(cached._numbers) == 4
 
 
+def test_latin_words_skip_the_patterns_of_the_file():
+    path, draw = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), random.Random(8)
+    cached, tokenizer = CachedTokenizer(path, False), Tokenizer.from_file(path)
+    letters = [c for c in map(chr, range(256)) if c.isalpha()]
+    # Words made up for the test, with every letter of Latin-1.
+    made = [" ".join("".join(draw.choices(letters, k=draw.randint(1, 9))) + draw.choice(["", ".", ","]) for _ in range(400)) for _ in range(20)]
+    assert cached._letters.usable
+    for text, ids in zip(made, cached.encode(made), strict=True):
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_index_drops_used_documents_and_ranks_the_others_as_before(monkeypatch):
+    draw = np.random.default_rng(9)
+    docs = [np.minimum(draw.zipf(1.3, draw.integers(5, 900)), 3000).astype(np.uint32) for _ in range(300)]
+    weights = TermWeights.of(np.array([np.bincount(d, minlength=3001) > 0 for d in docs]).sum(axis=0), 300, sum(map(len, docs)))
+    order = draw.permutation(300)
+
+    def ranked(index: InvertedIndex) -> list[list[int]]:
+        return [list(index.nearest(docs[order[n]], ~np.isin(np.arange(300), order[: n + 1]))) for n in range(0, 300, 7)]
+
+    dropping = InvertedIndex(docs, weights)
+    found = ranked(dropping)
+    assert len(dropping._left) < 30
+    monkeypatch.setattr(retrieval_packing, "_LEFT", 0)
+    assert found == ranked(InvertedIndex(docs, weights))
+
+
 def test_long_documents_are_ranked_by_all_their_terms():
     draw = np.random.default_rng(7)
     docs = [np.minimum(draw.zipf(1.3, draw.integers(5, 900)), 3000).astype(np.uint32) for _ in range(300)]
